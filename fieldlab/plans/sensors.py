@@ -12,13 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlab.functions.thermistor import divider_resistance, thermistor_celsius
-from fieldlab.operators.blocks import (
-    block_average,
-    devices_of_kind,
-    distinct_reads,
-    peaks_with_holdoff,
-    record_peaks,
-)
+from fieldlab.operators import blocks as bl
+from fieldlab.operators.blocks import block_average, devices_of_kind, distinct_reads, peaks_with_holdoff
 from fieldlab.operators.scan import with_previous
 from fieldlab.sources.tables import read_table
 
@@ -119,10 +114,10 @@ ohms AS (
 THERMISTOR_TEMPERATURE_SQL = "WITH " + _TEMPERATURE_CTES + "\nSELECT * FROM temps\n"
 
 
-def record_peaks_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sound sensor, each block that sets a new all-time maximum above zero."""
     blocks = block_average(_reads_of_kind(spark, data_dir, "sound"), BLOCK_SIZE)
-    return record_peaks(blocks, 0.0).select("device_id", "block_no", "ts", "mean_level")
+    return bl.record_peaks(blocks, 0.0).select("device_id", "block_no", "ts", "mean_level")
 
 
 RECORD_PEAKS_SQL = "WITH " + _KIND_BLOCKS_CTES.format(kind="sound") + """,
