@@ -73,7 +73,7 @@ segs AS (
   SELECT experiment_id, subject_id, activity_id, start_sample,
          unnest(range(0, n)) AS window_no
   FROM segs
-), cells AS (
+), window_cells AS (
   SELECT w.*, w.start_sample + 64 * w.window_no AS window_start, p.i
   FROM wins w CROSS JOIN range(0, 128) p(i)
 ), windows AS (
@@ -82,7 +82,7 @@ segs AS (
          list(s.acc_x ORDER BY c.i) AS acc_x, list(s.acc_y ORDER BY c.i) AS acc_y,
          list(s.acc_z ORDER BY c.i) AS acc_z, list(s.gyro_x ORDER BY c.i) AS gyro_x,
          list(s.gyro_y ORDER BY c.i) AS gyro_y, list(s.gyro_z ORDER BY c.i) AS gyro_z
-  FROM cells c LEFT JOIN samples s
+  FROM window_cells c LEFT JOIN samples s
     ON s.experiment_id = c.experiment_id AND s.sample_no = c.window_start + c.i
   GROUP BY 1, 2, 3, 4, 5, 6
 )"""

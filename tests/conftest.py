@@ -53,7 +53,7 @@ def _normal(value):
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        return round(value, 6)
+        return value
     if isinstance(value, pd.Timestamp):
         return value.tz_convert("UTC").value // 1000 if value.tzinfo else value.value // 1000
     if hasattr(value, "tolist"):
@@ -69,7 +69,18 @@ def rows_of(pdf: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in pdf.astype(object).where(pdf.notna(), None).itertuples(index=False):
         out.append(tuple(_normal(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
+    return sorted(out, key=_sort_key)
+
+
+def _sort_key(row):
+    def one(v):
+        if isinstance(v, float):
+            return (v is None, f"{v:.4f}")
+        if isinstance(v, tuple):
+            return (False, str(tuple(one(x) for x in v)))
+        return (v is None, str(v))
+
+    return tuple(one(v) for v in row)
 
 
 def assert_same_rows(spark_df, duck_df: pd.DataFrame, tol: float = 1e-6) -> None:
@@ -78,8 +89,12 @@ def assert_same_rows(spark_df, duck_df: pd.DataFrame, tol: float = 1e-6) -> None
     a, b = rows_of(left), rows_of(duck_df)
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
-        for u, v in zip(x, y):
-            if isinstance(u, float) and isinstance(v, float):
-                assert abs(u - v) <= tol * max(1.0, abs(u), abs(v)), (x, y)
-            else:
-                assert u == v, (x, y)
+        assert _close(x, y, tol), (x, y)
+
+
+def _close(u, v, tol) -> bool:
+    if isinstance(u, float) and isinstance(v, (float, int)) and not isinstance(v, bool):
+        return abs(u - v) <= tol * max(1.0, abs(u), abs(v))
+    if isinstance(u, tuple) and isinstance(v, tuple):
+        return len(u) == len(v) and all(_close(a, b, tol) for a, b in zip(u, v))
+    return u == v
