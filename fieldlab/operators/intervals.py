@@ -10,6 +10,8 @@ own bucket.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,9 +62,11 @@ def segment_windows(
     size: int = WINDOW_SIZE,
     hop: int = WINDOW_HOP,
     bucket: int = SEGMENT_BUCKET,
+    columns: Sequence[str] = AXES,
 ) -> DataFrame:
-    """One row per full window of every segment with six arrays of ``size``
-    values in sample order; a missing sample or NULL value is a NULL element.
+    """One row per full window of every segment with an array of ``size``
+    values per signal column (the six axes by default) in sample order; a
+    missing sample or NULL value is a NULL element.
 
     Each labelled sample is sent to the (at most ``ceil(size / hop)``) windows
     that contain it, and a window's arrays are gathered from its own bounded
@@ -85,7 +89,7 @@ def segment_windows(
             F.collect_list(
                 F.struct(
                     (F.col("sample_no") - F.col("window_start")).cast("int"),
-                    F.struct(*AXES),
+                    F.struct(*columns),
                 )
             )
         ).alias("_m")
@@ -102,7 +106,7 @@ def segment_windows(
     def axis_array(axis: str):
         return F.transform(positions, lambda i: F.col("_m")[i][axis]).alias(axis)
 
-    arrays = [axis_array(a) for a in AXES]
+    arrays = [axis_array(a) for a in columns]
     return windows.join(gathered, ["experiment_id", "window_start"], "left").select(
         "experiment_id",
         "window_start",

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from fieldlab.functions import arrays as A
 from fieldlab.functions.filters import LinearFilter
 from fieldlab.functions.spectral import autoregression_udf, spectrum_udf
+from fieldlab.functions.window_features import BANDS
 from fieldlab.operators.intervals import AXES, distinct_samples
 from fieldlab.operators.scan import DEFAULT_WIDTH, with_previous
 
@@ -284,17 +285,8 @@ def spectral_shape(spectra: DataFrame, m: str = "magnitudes") -> DataFrame:
     ).drop("_mu", "_m2", "_m3", "_m4")
 
 
-# Frequency bands over bins 0..63, as (first, last) bins: eight of 8, four of
-# 16, two of 24.
-BANDS = (
-    [(8 * i, 8 * i + 7) for i in range(8)]
-    + [(16 * i, 16 * i + 15) for i in range(4)]
-    + [(0, 23), (24, 47)]
-)
-
-
 def band_energy(m):
-    """Mean of the squared magnitudes over each band of :data:`BANDS`."""
+    """Mean of the squared magnitudes over each of the fourteen fixed bands."""
     return F.array(
         *[A.energy(F.slice(m, lo + 1, hi - lo + 1)) for lo, hi in BANDS]
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlab.functions.filters import GRAVITY_03HZ, LOWPASS_20HZ
+from fieldlab.functions.window_features import BANDS
 from fieldlab.operators import signals as sg
 from fieldlab.operators.intervals import AXES, distinct_samples, segment_windows
 from fieldlab.plans.activity import _WINDOWS_CTES
@@ -291,7 +292,7 @@ def window_band_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WINDOW_BAND_ENERGY_SQL = "WITH " + _SPECTRUM_CTES + """
 SELECT experiment_id, window_start, axis, [""" + ", ".join(
-    f"list_avg(list_transform(magnitudes[{lo + 1}:{hi + 1}], lambda x: x * x))" for lo, hi in sg.BANDS
+    f"list_avg(list_transform(magnitudes[{lo + 1}:{hi + 1}], lambda x: x * x))" for lo, hi in BANDS
 ) + """] AS band_energy
 FROM spectra WHERE magnitudes IS NOT NULL
 """
