@@ -3,6 +3,7 @@ comparison helper."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -54,6 +55,8 @@ def _normal(value):
         if math.isnan(value):
             return None
         return value
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return (dt.datetime(value.year, value.month, value.day) - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
     if isinstance(value, pd.Timestamp):
         return value.tz_convert("UTC").value // 1000 if value.tzinfo else value.value // 1000
     if hasattr(value, "tolist"):
