@@ -1,7 +1,12 @@
 """Statistics of array columns, written with Spark's array functions so they run
-inside the JVM next to the data. Each takes and returns Columns; statistics
-that need a mean or a sum first are given it as a Column computed beforehand,
-so no element loop recomputes it."""
+inside the JVM next to the data. Each takes and returns Columns.
+
+Statistics that need a per-row scalar first (a mean, a median, a sum) never
+mention it inside a lambda: the optimizer may inline the scalar's definition
+there and evaluate it once per element. The scalar is instead repeated into an
+array outside the lambda (:func:`beside`) and zipped with the values, so it is
+evaluated once per row.
+"""
 
 from __future__ import annotations
 
@@ -22,8 +27,18 @@ def mean(v: Column) -> Column:
     return total(v) / F.size(v)
 
 
+def beside(v: Column, scalar: Column) -> Column:
+    """``scalar`` repeated once per element of ``v``."""
+    return F.array_repeat(scalar, F.size(v))
+
+
+def deviations(v: Column, centre: Column) -> Column:
+    """Element-wise v - centre."""
+    return F.zip_with(v, beside(v, centre), lambda x, c: x - c)
+
+
 def sum_squares_about(v: Column, centre: Column) -> Column:
-    return F.aggregate(v, F.lit(0.0), lambda acc, x: acc + (x - centre) * (x - centre))
+    return F.aggregate(deviations(v, centre), F.lit(0.0), lambda acc, d: acc + d * d)
 
 
 def sample_std(v: Column, centre: Column) -> Column:
@@ -49,17 +64,17 @@ def quantile_sorted(s: Column, q: float) -> Column:
 
 
 def median(v: Column) -> Column:
-    return quantile_sorted(F.array_sort(v), 0.5)
+    return quantile_sorted(F.sort_array(v), 0.5)
 
 
 def iqr(v: Column) -> Column:
-    s = F.array_sort(v)
+    s = F.sort_array(v)
     return quantile_sorted(s, 0.75) - quantile_sorted(s, 0.25)
 
 
 def mad(v: Column, centre: Column) -> Column:
     """Median absolute deviation from a precomputed median, unscaled."""
-    return median(F.transform(v, lambda x: F.abs(x - centre)))
+    return median(F.transform(deviations(v, centre), lambda d: F.abs(d)))
 
 
 def abs_total(v: Column) -> Column:
@@ -69,11 +84,9 @@ def abs_total(v: Column) -> Column:
 def entropy(v: Column, abs_sum: Column) -> Column:
     """Shannon entropy (natural log) of |v| / sum|v|, skipping zeros; NULL when
     all values are 0."""
+    shares = F.zip_with(v, beside(v, abs_sum), lambda x, s: F.abs(x) / s)
     plogp = F.aggregate(
-        v,
-        F.lit(0.0),
-        lambda acc, x: acc
-        + F.when(F.abs(x) > 0, (F.abs(x) / abs_sum) * F.log(F.abs(x) / abs_sum)).otherwise(F.lit(0.0)),
+        shares, F.lit(0.0), lambda acc, p: acc + F.when(p > 0, p * F.log(p)).otherwise(F.lit(0.0))
     )
     return F.when(abs_sum > 0, -plogp)
 
@@ -81,9 +94,8 @@ def entropy(v: Column, abs_sum: Column) -> Column:
 def pearson(x: Column, y: Column, mx: Column, my: Column) -> Column:
     """Pearson correlation of two equal-length arrays about precomputed means;
     NULL when either is constant."""
-    cov = F.aggregate(
-        F.zip_with(x, y, lambda a, b: (a - mx) * (b - my)), F.lit(0.0), lambda acc, t: acc + t
-    )
+    dx, dy = deviations(x, mx), deviations(y, my)
+    cov = F.aggregate(F.zip_with(dx, dy, lambda a, b: a * b), F.lit(0.0), lambda acc, t: acc + t)
     vx, vy = sum_squares_about(x, mx), sum_squares_about(y, my)
     r = cov / F.sqrt(vx * vy)
     return F.when((vx > 0) & (vy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))

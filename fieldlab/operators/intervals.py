@@ -85,14 +85,14 @@ def segment_windows(
         .withColumn("window_start", F.col("start_sample") + F.col("window_no") * F.lit(hop))
     )
     gathered = placed.groupBy("experiment_id", "window_start").agg(
-        F.map_from_entries(
+        F.sort_array(
             F.collect_list(
                 F.struct(
-                    (F.col("sample_no") - F.col("window_start")).cast("int"),
-                    F.struct(*columns),
+                    (F.col("sample_no") - F.col("window_start")).cast("int").alias("_pos"),
+                    *columns,
                 )
             )
-        ).alias("_m")
+        ).alias("_rows")
     )
     windows = (
         distinct_segments(segments)
@@ -102,9 +102,17 @@ def segment_windows(
         .withColumn("window_start", F.col("start_sample") + F.col("window_no") * F.lit(hop))
     )
     positions = F.sequence(F.lit(0), F.lit(size - 1))
+    by_position = F.map_from_entries(F.transform("_rows", lambda r: F.struct(r["_pos"], r)))
+    complete = F.size("_rows") == size
 
     def axis_array(axis: str):
-        return F.transform(positions, lambda i: F.col("_m")[i][axis]).alias(axis)
+        # A complete window is its sorted rows; a window with missing samples
+        # places each row at its position (map lookups, taken only then).
+        return (
+            F.when(complete, F.transform("_rows", lambda r: r[axis]))
+            .otherwise(F.transform(positions, lambda i: by_position[i][axis]))
+            .alias(axis)
+        )
 
     arrays = [axis_array(a) for a in columns]
     return windows.join(gathered, ["experiment_id", "window_start"], "left").select(

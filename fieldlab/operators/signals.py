@@ -272,17 +272,17 @@ def peak_and_mean_frequency(spectra: DataFrame, m: str = "magnitudes", hz_per_bi
 
 def spectral_shape(spectra: DataFrame, m: str = "magnitudes") -> DataFrame:
     """Add skewness and excess kurtosis of the magnitudes as population moments."""
-    centred = spectra.withColumn("_mu", A.mean(F.col(m)))
+    centred = spectra.withColumn("_d", A.deviations(F.col(m), A.mean(F.col(m))))
 
     def moment(p):
-        return F.aggregate(F.col(m), F.lit(0.0), lambda acc, x: acc + F.pow(x - F.col("_mu"), F.lit(p))) / F.size(m)
+        return F.aggregate(F.col("_d"), F.lit(0.0), lambda acc, d: acc + F.pow(d, F.lit(p))) / F.size(m)
 
     with_m = centred.withColumn("_m2", moment(2)).withColumn("_m3", moment(3)).withColumn("_m4", moment(4))
     return with_m.select(
         "*",
         F.when(F.col("_m2") > 0, F.col("_m3") / F.pow(F.col("_m2"), F.lit(1.5))).alias("skewness"),
         F.when(F.col("_m2") > 0, F.col("_m4") / (F.col("_m2") * F.col("_m2")) - 3).alias("kurtosis"),
-    ).drop("_mu", "_m2", "_m3", "_m4")
+    ).drop("_d", "_m2", "_m3", "_m4")
 
 
 def band_energy(m):
