@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldlab.operators.scan import DEFAULT_WIDTH, with_position, with_running_before
+from fieldlab.operators.scan import DEFAULT_WIDTH, ranged_distinct, with_position, with_running_before
 
 BLOCK_COLUMNS = ["device_id", "block_no", "first_seq", "last_seq", "ts", "mean_level"]
 
@@ -38,8 +38,9 @@ def block_average(reads: DataFrame, n: int = 10, width: int = DEFAULT_WIDTH) ->
     incomplete final block is dropped. A block carries its first and last seq,
     the ts of its last read and the mean level as double.
     """
-    valid = distinct_reads(
-        reads.where(F.col("level").isNotNull()).select("device_id", "seq", "ts", "level")
+    valid = ranged_distinct(
+        reads.where(F.col("level").isNotNull()).select("device_id", "seq", "ts", "level"),
+        ["device_id"], "seq", width,
     )
     positioned = with_position(valid, ["device_id"], "seq", "_pos", width)
     blocks = positioned.withColumn(

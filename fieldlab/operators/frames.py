@@ -13,7 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlab.operators.scan import DEFAULT_WIDTH, explode_id_range, with_position, with_previous
+from fieldlab.operators.scan import (
+    DEFAULT_WIDTH,
+    explode_id_range,
+    ranged_distinct,
+    with_position,
+    with_previous,
+)
 
 
 def distinct_frames(frames: DataFrame) -> DataFrame:
@@ -29,9 +35,10 @@ def announced(manifest: DataFrame) -> DataFrame:
 def replay(frames: DataFrame, manifest: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     """The frames a receiver reads, with the id it expected and whether it accepted
     them. Frames of unlisted or empty transfers are not read."""
-    listed = distinct_frames(frames).select(
-        "transfer_id", "arrival_no", "frame_id", "length"
-    ).join(announced(manifest), "transfer_id")
+    listed = ranged_distinct(
+        frames.select("transfer_id", "arrival_no", "frame_id", "length").join(announced(manifest), "transfer_id"),
+        ["transfer_id"], "arrival_no", width,
+    )
     stepped = with_previous(listed, ["transfer_id"], "arrival_no", ["frame_id"], width=width)
     stops = (
         listed.where(F.col("frame_id") >= F.col("total_frames"))
@@ -40,7 +47,7 @@ def replay(frames: DataFrame, manifest: DataFrame, width: int = DEFAULT_WIDTH) -
     )
     expected = F.coalesce(F.col("prev_frame_id") + 1, F.lit(1).cast("long"))
     return (
-        stepped.join(stops, "transfer_id", "left")
+        stepped.drop("_range").join(stops, "transfer_id", "left")
         .where(F.col("_stop").isNull() | (F.col("arrival_no") <= F.col("_stop")))
         .select(
             "transfer_id", "arrival_no", "frame_id", "length", "total_frames",

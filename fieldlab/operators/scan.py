@@ -23,9 +23,23 @@ _B = "_range"
 
 
 def _with_range(df: DataFrame, order: str, width: int) -> DataFrame:
+    if _B in df.columns:
+        return df
     return df.withColumn(_B, F.floor(F.col(order) / F.lit(width)).cast("long"))
 
 
+def ranged_distinct(df: DataFrame, keys: Sequence[str], order: str, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """One row per (keys, order), hash-partitioned by (keys, range of order).
+
+    The scans below partition by the same columns, so deduplicating here costs
+    the only full shuffle of the rows: the range summaries, the join with the
+    carried values and the per-range windows all reuse this partitioning.
+    """
+    keys = list(keys)
+    ranged = _with_range(df, order, width).repartition(*keys, _B)
+    return ranged.dropDuplicates([*keys, _B, order])
+
+
 def with_position(
     df: DataFrame,
     keys: Sequence[str],

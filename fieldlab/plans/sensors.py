@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from fieldlab.functions.thermistor import divider_resistance, thermistor_celsius
 from fieldlab.operators import blocks as bl
-from fieldlab.operators.blocks import block_average, devices_of_kind, distinct_reads, peaks_with_holdoff
-from fieldlab.operators.scan import with_previous
+from fieldlab.operators.blocks import block_average, devices_of_kind, peaks_with_holdoff
+from fieldlab.operators.scan import ranged_distinct, with_previous
 from fieldlab.sources.tables import read_table
 
 BLOCK_SIZE = 10
@@ -197,10 +197,10 @@ def device_read_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     reads, gaps in the read counter and the largest landing delay."""
     reads = read_table(spark, data_dir, "sensor_reads")
     landed = reads.groupBy("device_id").agg(F.count(F.lit(1)).alias("landed_rows"))
-    distinct = distinct_reads(reads)
+    distinct = ranged_distinct(reads.select("device_id", "seq", "level", "ts", "received_at"),
+                               ["device_id"], "seq")
     delay_us = F.unix_micros("received_at") - F.unix_micros("ts")
-    stepped = with_previous(distinct.select("device_id", "seq", "level", "ts", "received_at"),
-                            ["device_id"], "seq", [])
+    stepped = with_previous(distinct, ["device_id"], "seq", [])
     quality = stepped.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("distinct_reads"),
         F.count_if(F.col("level").isNull()).alias("failed_reads"),
