@@ -62,7 +62,7 @@ def area_under_roc_integral(
         "negatives",
         F.when(
             (F.col("positives") > 0) & (F.col("negatives") > 0),
-            F.col("_wins") / (F.col("positives") * F.col("negatives")),
+            F.col("_wins") / (F.col("positives").cast("double") * F.col("negatives")),
         ).alias("area_under_roc"),
     )
 

@@ -103,6 +103,15 @@ def _best_reg(cv_model: CrossValidatorModel) -> float:
     return float(pairs[0][0])
 
 
+def _refitted(cv_model: CrossValidatorModel, best: float, prepared: Prepared) -> LogisticRegressionModel:
+    """The winner refitted on all training rows: the cross-validator's own refit,
+    unless a tie made the smaller penalty the winner instead of its choice."""
+    model = cv_model.bestModel
+    if float(model.getRegParam()) == best:
+        return model
+    return logistic(best).fit(prepared.train)
+
+
 def _test_report(model: LogisticRegressionModel, test: DataFrame) -> tuple[int, float | None, float | None]:
     scored = model.transform(test)
     acc = accuracy(scored).collect()[0]
@@ -116,7 +125,7 @@ def census_income_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     base = logistic(BASE_REG).fit(prepared.train)
     cv_model = cross_validate(prepared)
     best = _best_reg(cv_model)
-    tuned = logistic(best).fit(prepared.train)
+    tuned = _refitted(cv_model, best, prepared)
     rows = []
     for name, reg, model in (("base", BASE_REG, base), ("tuned", best, tuned)):
         n, acc, auc = _test_report(model, prepared.test)
@@ -135,8 +144,9 @@ def train_income_classifier(spark: SparkSession, data_dir: str, out_dir: str) ->
     prepared.train.select("record_id", "fold").write.mode("overwrite").parquet(f"{out_dir}/folds")
     base = logistic(BASE_REG).fit(prepared.train)
     base.write().overwrite().save(f"{out_dir}/base_model")
-    best = _best_reg(cross_validate(prepared))
-    tuned = logistic(best).fit(prepared.train)
+    cv_model = cross_validate(prepared)
+    best = _best_reg(cv_model)
+    tuned = _refitted(cv_model, best, prepared)
     tuned.write().overwrite().save(f"{out_dir}/tuned_model")
     tuned.transform(prepared.test).select(
         "record_id", "label", "prediction", vector_to_array("probability")[1].alias("probability")
@@ -194,8 +204,9 @@ def census_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def census_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning penalty refitted on all training rows, with its test accuracy."""
     prepared = prepare(spark, data_dir)
-    best = _best_reg(cross_validate(prepared))
-    model = logistic(best).fit(prepared.train)
+    cv_model = cross_validate(prepared)
+    best = _best_reg(cv_model)
+    model = _refitted(cv_model, best, prepared)
     prepared.train.unpersist()
     acc = accuracy(model.transform(prepared.test)).collect()[0]
     return spark.createDataFrame(
