@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldlab.operators.scan import DEFAULT_WIDTH, ranged_distinct, with_position, with_running_before
+from fieldlab.session import materialize
 
 BLOCK_COLUMNS = ["device_id", "block_no", "first_seq", "last_seq", "ts", "mean_level"]
 
@@ -78,18 +79,19 @@ def _holdoff_lower_bound(blocks: DataFrame, holdoff_us: int, bucket_us: int) ->
     near a bucket's end are copied into the next bucket, so each window stays
     inside one bucket."""
     t = F.unix_micros("ts")
-    own = blocks.withColumn("_t", t).withColumn("_tb", F.floor(F.col("_t") / F.lit(bucket_us)).cast("long"))
-    spill = (
-        own.where(F.col("_t") > (F.col("_tb") + 1) * F.lit(bucket_us) - F.lit(holdoff_us))
-        .withColumn("_tb", F.col("_tb") + 1)
-        .withColumn("_own", F.lit(False))
+    with_bucket = blocks.withColumn("_t", t).withColumn(
+        "_tb0", F.floor(F.col("_t") / F.lit(bucket_us)).cast("long")
+    )
+    near_end = F.col("_t") > (F.col("_tb0") + 1) * F.lit(bucket_us) - F.lit(holdoff_us)
+    copies = F.when(near_end, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    both = with_bucket.withColumn("_shift", F.explode(copies)).withColumn(
+        "_tb", F.col("_tb0") + F.col("_shift")
     )
-    both = own.withColumn("_own", F.lit(True)).unionByName(spill)
     frame = Window.partitionBy("device_id", "_tb").orderBy("_t").rangeBetween(-(holdoff_us - 1), 0)
     return (
         both.withColumn("_low", F.min("mean_level").over(frame))
-        .where(F.col("_own"))
-        .drop("_tb", "_own")
+        .where(F.col("_shift") == 0)
+        .drop("_tb", "_tb0", "_shift")
     )
 
 
@@ -152,7 +154,7 @@ def peaks_with_holdoff(
     """
     holdoff_us = int(holdoff_ms) * 1000
     bucket_us = max(holdoff_us, 3_600_000_000)
-    bounded = _holdoff_lower_bound(blocks, holdoff_us, bucket_us)
+    bounded = _holdoff_lower_bound(materialize(blocks), holdoff_us, bucket_us)
     bounded = with_running_before(bounded, ["device_id"], "block_no", "_low", "max", "_bound", width)
     candidates = bounded.where(
         (F.col("mean_level") > F.lit(floor))

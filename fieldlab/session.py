@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
@@ -16,17 +16,37 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     does not lose them. Only a local-mode session without that setting gets a
     private temporary folder, which is then registered as its checkpoint directory.
     """
+    base = ensure_checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint directory, set to a private temporary folder only
+    for a local session that has none."""
     sc = spark.sparkContext
     base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if base and not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
     if not base:
         if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a folder shared by the cluster"
-            )
-        base = tempfile.mkdtemp(prefix="fieldlab-")
-        sc.setCheckpointDir(base)
-        base = sc.getCheckpointDir() or base
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="fieldlab-"))
+    return sc.getCheckpointDir()
+
+
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint directory and read it back.
+
+    Used where one intermediate result feeds several branches of a plan (for
+    example the block table feeding both halves of a range-split scan): the
+    branches then read the written rows instead of each recomputing the whole
+    pipeline. The table is computed once, kept columnar, and lives in the shared
+    folder, so it survives the loss of executors.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
