@@ -24,17 +24,17 @@ def test_feature_names_follow_catalogue(spark, sf01):
     assert wf.feature_names() == catalogue
 
 
-def _by_key(df, value_cols):
+def _by_key(df):
     return {(r.experiment_id, r.window_start, r.axis): r for r in df.collect()}
 
 
 def test_numpy_statistics_match_spark_columns(spark, sf01):
     windows = signals._windows(spark, sf01).toPandas()
-    moments = _by_key(signals.window_moments(spark, sf01), None)
-    spreads = _by_key(signals.window_mad_iqr(spark, sf01), None)
-    entropy = _by_key(signals.window_entropy(spark, sf01), None)
-    shape = _by_key(signals.spectral_shape(spark, sf01), None)
-    peaks = _by_key(signals.spectral_peak_mean_freq(spark, sf01), None)
+    moments = _by_key(signals.window_moments(spark, sf01))
+    spreads = _by_key(signals.window_mad_iqr(spark, sf01))
+    entropy = _by_key(signals.window_entropy(spark, sf01))
+    shape = _by_key(signals.spectral_shape(spark, sf01))
+    peaks = _by_key(signals.spectral_peak_mean_freq(spark, sf01))
     checked = 0
     for axis in ("acc_x", "gyro_z"):
         m = np.vstack([np.asarray(v, dtype=float) for v in windows[axis]])
