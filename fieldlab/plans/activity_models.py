@@ -71,6 +71,14 @@ def activity_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_predictions(model, data)
 
 
+def activity_tree_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out windows per true and predicted activity of the fitted tree."""
+    model, data = fit_activity_tree(_points(spark, data_dir))
+    return tree_predictions(model, data).groupBy("activity_id", "predicted_id").agg(
+        F.count(F.lit(1)).alias("windows")
+    )
+
+
 def _rules(spark: SparkSession, data_dir: str, model) -> DataFrame:
     names = read_table(spark, data_dir, "feature_names").select(
         "feature_no", F.trim("name").alias("feature_name")

@@ -214,3 +214,32 @@ def census_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "reg_param double, max_iter int, test_rows bigint, correct bigint, accuracy double, "
         "accuracy_percent double",
     )
+
+
+def census_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per split and income class: the records with that label and, for the test
+    split, how many the tuned model predicts as that class."""
+    prepared = prepare(spark, data_dir)
+    cv_model = cross_validate(prepared)
+    tuned = _refitted(cv_model, _best_reg(cv_model), prepared)
+    prepared.train.unpersist()
+    labels = (
+        prepared.train.select(F.lit("train").alias("split"), "label")
+        .unionByName(prepared.test.select(F.lit("test").alias("split"), "label"))
+        .groupBy("split", "label")
+        .agg(F.count(F.lit(1)).alias("records"))
+    )
+    predicted = (
+        tuned.transform(prepared.test)
+        .groupBy(F.col("prediction").alias("label"))
+        .agg(F.count(F.lit(1)).alias("predicted"))
+        .withColumn("split", F.lit("test"))
+    )
+    grid = spark.createDataFrame(
+        [(s, c) for s in ("train", "test") for c in (0.0, 1.0)], "split string, label double"
+    )
+    zero = F.lit(0).cast("long")
+    return grid.join(labels, ["split", "label"], "left").join(predicted, ["split", "label"], "left").select(
+        "split", "label", F.coalesce("records", zero).alias("records"),
+        F.when(F.col("split") == "test", F.coalesce("predicted", zero)).alias("predicted"),
+    )

@@ -78,3 +78,16 @@ def test_logistic_scores_laws(spark):
         assert r.prediction == (1.0 if r.probability > 0.5 else 0.0)
     coefs = census_models.census_logistic_coefficients(spark, data_dir).collect()
     assert sorted(r.position for r in coefs) == list(range(-1, len(coefs) - 1))
+
+
+def test_confusion_and_class_balance_laws(spark):
+    folder = os.path.join(data_root(), "sf0.1")
+    summary = activity_models.activity_tree_classifier(spark, folder).collect()[0]
+    cells = activity_models.activity_tree_confusion(spark, folder).collect()
+    total = sum(c.windows for c in cells)
+    wrong = sum(c.windows for c in cells if c.activity_id != c.predicted_id)
+    assert total == summary.test_rows and wrong / total == pytest.approx(summary.test_error)
+    balance = census_models.census_class_balance(spark, os.path.join(data_root(), "sf0.01")).collect()
+    test = [r for r in balance if r.split == "test"]
+    assert sum(r.records for r in test) == sum(r.predicted for r in test)
+    assert all(r.predicted is None for r in balance if r.split == "train")
