@@ -21,11 +21,6 @@ from fieldlab.session import materialize
 BLOCK_COLUMNS = ["device_id", "block_no", "first_seq", "last_seq", "ts", "mean_level"]
 
 
-def distinct_reads(reads: DataFrame) -> DataFrame:
-    """One row per (device_id, seq): repeated deliveries of a read count once."""
-    return reads.dropDuplicates(["device_id", "seq"])
-
-
 def devices_of_kind(devices: DataFrame, kind: str) -> DataFrame:
     """Device ids whose hand-typed kind, trimmed and case-folded, equals ``kind``."""
     return devices.where(F.lower(F.trim(F.col("kind"))) == kind.lower()).select("device_id")

@@ -62,7 +62,7 @@ def write_activity_windows(spark: SparkSession, data_dir: str, out_dir: str) ->
     activity_windowing(spark, data_dir).write.mode("overwrite").parquet(out_dir)
 
 
-_WINDOWS_CTES = """
+WINDOWS_CTES = """
 samples AS (SELECT DISTINCT ON (experiment_id, sample_no) * FROM activity_samples),
 segs AS (
   SELECT DISTINCT ON (experiment_id, start_sample) *,
@@ -87,7 +87,7 @@ segs AS (
   GROUP BY 1, 2, 3, 4, 5, 6
 )"""
 
-ACTIVITY_WINDOWING_SQL = "WITH " + _WINDOWS_CTES + "\nSELECT * FROM windows\n"
+ACTIVITY_WINDOWING_SQL = "WITH " + WINDOWS_CTES + "\nSELECT * FROM windows\n"
 
 
 def segments_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +271,8 @@ def training_points(labels: DataFrame, features: DataFrame) -> DataFrame:
     )
 
 
-def _points(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled windows of the tables with their split, label and features."""
     return training_points(
         read_table(spark, data_dir, "window_labels"), read_table(spark, data_dir, "window_features")
     )
@@ -279,7 +280,7 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_training_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled windows as (window_id, split, label, features)."""
-    return _points(spark, data_dir).select("window_id", "split", "label", "features")
+    return labelled_points(spark, data_dir).select("window_id", "split", "label", "features")
 
 
 def write_training_points(points: DataFrame, out_dir: str) -> None:
@@ -299,7 +300,7 @@ def window_points_text_roundtrip(spark: SparkSession, data_dir: str) -> DataFram
     """Write the points as dense text, then read the training split back with the
     label taken from the last value of each line."""
     folder = scratch_dir(spark, "dense-points")
-    write_training_points(_points(spark, data_dir), folder)
+    write_training_points(labelled_points(spark, data_dir), folder)
     return read_dense_points(spark, f"{folder}/split=train", label_at="last")
 
 
@@ -315,7 +316,7 @@ def window_points_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the points as LIBSVM lines (label activity_id - 1) and read them back
     with 561 features as dense vectors."""
     folder = scratch_dir(spark, "libsvm-points")
-    points = _points(spark, data_dir).select(
+    points = labelled_points(spark, data_dir).select(
         (F.col("activity_id") - 1).cast("double").alias("label"), F.col("_float_features").alias("features")
     )
     write_libsvm_points(points, folder)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldlab.operators import linear, trees
 from fieldlab.operators.evaluate import error_rate, regression_metrics
-from fieldlab.plans.activity import FEATURE_COUNT, _points
+from fieldlab.plans.activity import FEATURE_COUNT, labelled_points
 from fieldlab.sources.tables import read_table
 
 TREE_DEPTH = 5
@@ -45,7 +45,7 @@ def tree_predictions(model, data: DataFrame) -> DataFrame:
 
 def activity_tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test the 12-class tree; report split sizes, test error and size."""
-    points = _points(spark, data_dir).cache()
+    points = labelled_points(spark, data_dir).cache()
     model, data = fit_activity_tree(points)
     counts = {r.split: r["count"] for r in points.groupBy("split").count().collect()}
     err = error_rate(tree_predictions(model, data), "activity_id", "predicted_id").collect()[0]
@@ -58,7 +58,7 @@ def activity_tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_activity_tree(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Fit the tree and write the model, the test predictions and the rules."""
-    points = _points(spark, data_dir)
+    points = labelled_points(spark, data_dir)
     model, data = fit_activity_tree(points)
     model.write().overwrite().save(f"{out_dir}/model")
     tree_predictions(model, data).write.mode("overwrite").parquet(f"{out_dir}/predictions")
@@ -67,13 +67,13 @@ def train_activity_tree(spark: SparkSession, data_dir: str, out_dir: str) -> Non
 
 def activity_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted activity of every held-out window."""
-    model, data = fit_activity_tree(_points(spark, data_dir))
+    model, data = fit_activity_tree(labelled_points(spark, data_dir))
     return tree_predictions(model, data)
 
 
 def activity_tree_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out windows per true and predicted activity of the fitted tree."""
-    model, data = fit_activity_tree(_points(spark, data_dir))
+    model, data = fit_activity_tree(labelled_points(spark, data_dir))
     return tree_predictions(model, data).groupBy("activity_id", "predicted_id").agg(
         F.count(F.lit(1)).alias("windows")
     )
@@ -91,7 +91,7 @@ def _rules(spark: SparkSession, data_dir: str, model) -> DataFrame:
 
 def activity_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted tree, one row per node."""
-    model, _ = fit_activity_tree(_points(spark, data_dir))
+    model, _ = fit_activity_tree(labelled_points(spark, data_dir))
     return _rules(spark, data_dir, model)
 
 
@@ -109,14 +109,14 @@ def _weights_table(spark: SparkSession, data_dir: str, weights) -> DataFrame:
 
 def window_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum-norm least-squares weights of the label on the 561 features."""
-    weights = linear.least_squares(_linear_factor(_points(spark, data_dir)), FEATURE_COUNT)
+    weights = linear.least_squares(_linear_factor(labelled_points(spark, data_dir)), FEATURE_COUNT)
     return _weights_table(spark, data_dir, weights)
 
 
 def window_linear_gd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights by full-batch gradient descent with a decaying step (1e-8)."""
     weights, iterations = linear.gradient_descent(
-        _linear_factor(_points(spark, data_dir)), FEATURE_COUNT, GD_STEP, GD_ITERATIONS
+        _linear_factor(labelled_points(spark, data_dir)), FEATURE_COUNT, GD_STEP, GD_ITERATIONS
     )
     rows = [(i + 1, float(w), int(iterations)) for i, w in enumerate(weights)]
     return spark.createDataFrame(rows, "feature_no int, weight double, iterations int")
@@ -132,7 +132,7 @@ def _scores(points: DataFrame, weights) -> DataFrame:
 
 def window_linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out windows scored with the least-squares weights."""
-    points = _points(spark, data_dir)
+    points = labelled_points(spark, data_dir)
     weights = linear.least_squares(_linear_factor(points), FEATURE_COUNT)
     return _scores(points, weights)
 
@@ -144,7 +144,7 @@ def activity_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_activity_regression(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Fit the weights, write them and the test predictions."""
-    points = _points(spark, data_dir)
+    points = labelled_points(spark, data_dir)
     weights = linear.least_squares(_linear_factor(points), FEATURE_COUNT)
     _weights_table(spark, data_dir, weights).write.mode("overwrite").parquet(f"{out_dir}/weights")
     _scores(points, weights).write.mode("overwrite").parquet(f"{out_dir}/predictions")

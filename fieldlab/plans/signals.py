@@ -11,7 +11,7 @@ from fieldlab.functions.filters import GRAVITY_03HZ, LOWPASS_20HZ
 from fieldlab.functions.window_features import BANDS
 from fieldlab.operators import signals as sg
 from fieldlab.operators.intervals import AXES, distinct_samples, segment_windows
-from fieldlab.plans.activity import _WINDOWS_CTES
+from fieldlab.plans.activity import WINDOWS_CTES
 from fieldlab.sources.tables import read_table
 
 ACC = ["acc_x", "acc_y", "acc_z"]
@@ -89,7 +89,7 @@ def samples_gravity_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- window statistics ------------------------------------------------------
 
-_AXES_CTES = _WINDOWS_CTES + """,
+_AXES_CTES = WINDOWS_CTES + """,
 axes AS (
   UNPIVOT (SELECT experiment_id, window_start, acc_x, acc_y, acc_z, gyro_x, gyro_y, gyro_z
            FROM windows)
@@ -168,7 +168,7 @@ def window_sma(spark: SparkSession, data_dir: str) -> DataFrame:
     return sg.signal_magnitude_area(_windows(spark, data_dir))
 
 
-WINDOW_SMA_SQL = "WITH " + _WINDOWS_CTES + """,
+WINDOW_SMA_SQL = "WITH " + WINDOWS_CTES + """,
 cells AS (
   SELECT experiment_id, window_start,
          list_count(acc_x) = len(acc_x) AND list_count(acc_y) = len(acc_y)
@@ -212,7 +212,7 @@ def window_axis_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return sg.axis_correlation(_windows(spark, data_dir))
 
 
-WINDOW_AXIS_CORRELATION_SQL = "WITH " + _WINDOWS_CTES + """,
+WINDOW_AXIS_CORRELATION_SQL = "WITH " + WINDOWS_CTES + """,
 sensors AS (
   SELECT experiment_id, window_start, 'acc' AS sensor, acc_x AS x, acc_y AS y, acc_z AS z FROM windows
   UNION ALL

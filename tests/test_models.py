@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from fieldlab.operators import linear
 from fieldlab.plans import activity_models, census_models
-from fieldlab.plans.activity import _points
+from fieldlab.plans.activity import labelled_points
 
 
 def _points_df(spark, xs, ys):
@@ -44,7 +44,7 @@ def test_minimum_norm_solution_when_underdetermined(spark):
 
 def test_linear_fit_matches_numpy_on_tables(spark):
     data_dir = os.path.join(data_root(), "sf0.01")
-    points = _points(spark, data_dir).where(F.col("split") == "train").toPandas()
+    points = labelled_points(spark, data_dir).where(F.col("split") == "train").toPandas()
     x = np.vstack(points.features.to_list())
     want = np.linalg.lstsq(x, points.label.to_numpy(), rcond=None)[0]
     got = activity_models.window_linear_fit(spark, data_dir).orderBy("feature_no").toPandas()
