@@ -2,11 +2,16 @@
 device, and per-transfer receive accounting.
 
 Device monitors keep, per device, the reads not yet cut into blocks (sorted by
-seq), the number of blocks emitted and, for sound sensors, the running maximum
-and the end of the hold-off. A block of ten reads is emitted once the event-time
-watermark has passed its last read: every read with a smaller seq is older
-still, so Spark would drop it as too late, and the block can never change. The
-watermark's delay (``allowed_lateness``) must cover how late reads land.
+seq; failed reads are kept as seq markers), the number of blocks emitted and,
+for sound sensors, the running maximum and the end of the hold-off. The next
+block of ten valid reads is final, and is emitted, as soon as either
+- every seq from the last one consumed up to its tenth read has arrived, so no
+  read can still fall inside it, or
+- the event-time watermark has passed its tenth read: a missing read would be
+  older still, so Spark would drop it as too late.
+Most blocks are cut on arrival; only reads after a real gap in the counter
+wait for the watermark, which keeps the state small. The watermark's delay
+(``allowed_lateness``) must cover how late reads land.
 
 When the input ends, the reads still held are less than one lateness interval
 old. :func:`finish_device_stream` completes the output from the landed input
@@ -81,19 +86,27 @@ def _device_step(n: int, mode: str, floor: float, holdoff_us: int):
             pending = pending.drop_duplicates("seq").sort_values("seq").reset_index(drop=True)
         watermark_us = state.getCurrentWatermarkMs() * 1000
         out = []
-        while len(pending) >= n and int(pending["ts_us"].iloc[n - 1]) < watermark_us:
-            block = pending.iloc[:n]
-            mean = float(np.mean(block["level"].to_numpy(dtype=float)))
+        while True:
+            valid = pending[~np.isnan(pending["level"].to_numpy(dtype=float))] if len(pending) else pending
+            if len(valid) < n:
+                break
+            block = valid.iloc[:n]
+            tenth_seq = int(block["seq"].iloc[-1])
             ts_last = int(block["ts_us"].iloc[-1])
+            covered = int((pending["seq"] <= tenth_seq).sum())
+            contiguous = last_seq is not None and covered == tenth_seq - last_seq
+            if not (contiguous or ts_last < watermark_us):
+                break
+            mean = float(np.mean(block["level"].to_numpy(dtype=float)))
             if mode == "blocks":
                 out.append((device, next_block, ts_last, mean))
             elif hold_until is None or ts_last >= hold_until:
                 if mean > maximum:
                     out.append((device, next_block, ts_last, mean))
                     maximum, hold_until = mean, ts_last + holdoff_us
-            last_seq = int(block["seq"].iloc[-1])
+            last_seq = tenth_seq
             next_block += 1
-            pending = pending.iloc[n:].reset_index(drop=True)
+            pending = pending[pending["seq"] > last_seq].reset_index(drop=True)
         state.update(
             (
                 next_block, last_seq,
@@ -103,8 +116,9 @@ def _device_step(n: int, mode: str, floor: float, holdoff_us: int):
                 float(maximum), hold_until,
             )
         )
-        if len(pending) >= n:
-            state.setTimeoutTimestamp(max(int(pending["ts_us"].iloc[n - 1]) // 1000 + 1,
+        valid = pending[~np.isnan(pending["level"].to_numpy(dtype=float))] if len(pending) else pending
+        if len(valid) >= n:
+            state.setTimeoutTimestamp(max(int(valid["ts_us"].iloc[n - 1]) // 1000 + 1,
                                           state.getCurrentWatermarkMs() + 1))
         yield pd.DataFrame(out, columns=["device_id", "block_no", "ts_us", "mean_level"])
 
@@ -119,12 +133,12 @@ def _valid_reads_stream(spark: SparkSession, source_dir: str, data_dir: str, kin
         .parquet(source_dir)
     )
     devices = devices_of_kind(read_table(spark, data_dir, "devices"), kind)
+    # Failed reads stay in the stream (level NaN) as markers of their seq.
     return (
-        reads.where(F.col("level").isNotNull())
-        .join(devices, "device_id", "left_semi")
+        reads.join(devices, "device_id", "left_semi")
         .withWatermark("ts", allowed_lateness)
         .select("device_id", "seq", "ts", F.unix_micros("ts").alias("ts_us"),
-                F.col("level").cast("double").alias("level"))
+                F.coalesce(F.col("level").cast("double"), F.lit(float("nan"))).alias("level"))
     )
 
 
