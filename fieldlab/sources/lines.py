@@ -1,6 +1,6 @@
-"""Text sources of the activity data set's original formats, and CSV.
+"""Text sources for the activity data set's plain-text files, and CSV.
 
-The original files carry no keys: line i of the feature file, the label file
+Those files carry no keys: line i of the feature file, the label file
 and the subject file describe the same window. :func:`scan_lines` gives every
 line its 1-based position across a file or a folder of part files (in path
 order) without sending the lines through one task, and :func:`zip_by_position`

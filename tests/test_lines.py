@@ -1,5 +1,5 @@
 """Line numbering across splits and files, positional pairing, and the text
-formats of the original activity files."""
+formats of the activity data set's text files."""
 
 from __future__ import annotations
 
@@ -51,7 +51,7 @@ def test_zip_by_position_label_side_drives(spark):
         zip_by_position(labels, short).collect()
 
 
-def test_original_text_formats(spark):
+def test_activity_text_formats(spark):
     folder = tempfile.mkdtemp(prefix="orig-")
     _write_lines(folder, "labels.txt", ["1 1 5 250 1232", "1 1 7 1233 1392"])
     _write_lines(folder, "activity_labels.txt", ["1 WALKING_LEVEL ", "12 RECLINED_TO_UPRIGHT "])
