@@ -34,7 +34,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from fieldlab.functions.thermistor import divider_resistance, thermistor_celsius
 from fieldlab.operators.blocks import devices_of_kind
 from fieldlab.sources.tables import SCHEMAS, read_table
-from fieldlab.streaming.ingest import write_batch
+from fieldlab.streaming.ingest import start_with_partitions, write_batch
 
 BLOCK_SIZE = 10
 HOLDOFF_MS = 3000
@@ -152,6 +152,7 @@ def start_device_stream(
     files_per_batch: int = 1,
     allowed_lateness: str = ALLOWED_LATENESS,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the thermistor (``mode='blocks'``) or sound (``mode='alerts'``)
     monitor; blocks or alerts are appended to ``out_dir`` as Parquet."""
@@ -171,7 +172,7 @@ def start_device_stream(
         "checkpointLocation", checkpoint_dir
     ).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_with_partitions(spark, writer, state_partitions)
 
 
 def with_stream_temperature(blocks: DataFrame) -> DataFrame:
@@ -283,6 +284,7 @@ def start_frame_monitor(
     checkpoint_dir: str,
     files_per_batch: int = 1,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the per-transfer receive accounting. Each batch writes the updated
     summaries of the transfers it touched to ``out_dir/summaries`` and the new
@@ -316,7 +318,7 @@ def start_frame_monitor(
         "update"
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_with_partitions(spark, writer, state_partitions)
 
 
 def frame_monitor_table(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
