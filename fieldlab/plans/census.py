@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldlab.operators import encode, profile
 from fieldlab.operators.evaluate import area_under_roc_integral
+from fieldlab.session import materialize
 from fieldlab.sources.tables import read_table
 
 # The census text features, in encoding order, and the continuous features.
@@ -311,29 +312,39 @@ def feature_vectors(raw: DataFrame) -> DataFrame:
     """Records with a usable label and all continuous values, as a 0/1 label and
     one dense vector: the drop-last indicators of the text features in order (a
     NULL value gives zeros), then the continuous values. Indexes come from the
-    whole table."""
-    long, index = _index(raw)
-    coded = encode.one_hot_long(long, index)
-    zeros = F.array_repeat(F.lit(0.0), (F.col("k") - 1).cast("int"))
-    per_record = coded.groupBy("record_id").agg(
-        F.sort_array(
-            F.collect_list(F.struct("column_order", F.coalesce("indicator", zeros).alias("v")))
-        ).alias("_parts")
-    )
+    whole table.
+
+    Each text column is joined with its own slice of the category index, which
+    has one row per category; adaptive execution broadcasts it when its runtime
+    size allows, so the records themselves are not shuffled. The eight widths
+    are an eight-row aggregate read on the driver. The index is written once
+    (it has one row per category) so the slices do not recompute it.
+    """
+    _, index = _index(raw)
+    index = materialize(index.select("column_name", "category", "category_index", "k"), "category-index")
+    widths = {r.column_name: int(r.k) for r in index.groupBy("column_name").agg(F.max("k").alias("k")).collect()}
     income = normalized_income()
     usable = raw.where(income.isin(LOW_INCOME, HIGH_INCOME))
     for c in CONTINUOUS_FEATURES:
         usable = usable.where(F.col(c).isNotNull())
-    labelled = usable.select(
+    coded = usable.select(
         "record_id",
         F.when(income == HIGH_INCOME, 1.0).otherwise(0.0).alias("label"),
-        F.array(*[F.col(c).cast("double") for c in CONTINUOUS_FEATURES]).alias("_cont"),
-    )
-    return labelled.join(per_record, "record_id").select(
-        "record_id",
-        "label",
-        F.concat(F.flatten(F.transform("_parts", lambda p: p["v"])), F.col("_cont")).alias("features"),
+        *[F.trim(F.col(c)).alias(f"_v_{c}") for c in TEXT_FEATURES],
+        *CONTINUOUS_FEATURES,
     )
+    parts = []
+    for c in TEXT_FEATURES:
+        slice_c = index.where(F.col("column_name") == c).select(
+            F.col("category").alias(f"_v_{c}"), F.col("category_index").alias(f"_i_{c}")
+        )
+        coded = coded.join(slice_c, f"_v_{c}", "left")
+        width = max(widths.get(c, 0) - 1, 0)
+        parts.append(
+            F.coalesce(encode.indicator(F.col(f"_i_{c}"), F.lit(width)), F.array_repeat(F.lit(0.0), width))
+        )
+    parts.append(F.array(*[F.col(c).cast("double") for c in CONTINUOUS_FEATURES]))
+    return coded.select("record_id", "label", F.concat(*parts).alias("features"))
 
 
 def census_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
