@@ -189,10 +189,15 @@ def reassemble(merged: DataFrame, manifest: DataFrame, frames_per_chunk: int = 6
 def validate_frames(frames: DataFrame, manifest: DataFrame) -> DataFrame:
     """Frames a receiver cannot use as they are, each with its first reason:
     unknown_transfer, out_of_range, repeat, padded or short."""
-    f = distinct_frames(frames)
+    # Only the payload's size is reported, so it is taken before any shuffle
+    # and the payload bytes never move.
+    f = distinct_frames(
+        frames.select("transfer_id", "arrival_no", "frame_id", "length",
+                      F.octet_length("payload").cast("long").alias("payload_bytes"))
+    )
     first = f.groupBy("transfer_id", "frame_id").agg(F.min("arrival_no").alias("_first"))
     listed = manifest.select("transfer_id", "total_frames", F.lit(True).alias("_listed"))
-    size = F.octet_length("payload").cast("long")
+    size = F.col("payload_bytes")
     reason = (
         F.when(F.col("_listed").isNull(), "unknown_transfer")
         .when((F.col("frame_id") < 1) | (F.col("frame_id") > F.col("total_frames")), "out_of_range")
@@ -204,8 +209,7 @@ def validate_frames(frames: DataFrame, manifest: DataFrame) -> DataFrame:
         f.join(listed, "transfer_id", "left")
         .join(first, ["transfer_id", "frame_id"])
         .select(
-            "transfer_id", "arrival_no", "frame_id", "length",
-            size.alias("payload_bytes"), reason.alias("reason"),
+            "transfer_id", "arrival_no", "frame_id", "length", "payload_bytes", reason.alias("reason"),
         )
         .where(F.col("reason").isNotNull())
     )
