@@ -35,13 +35,16 @@ def _bucket(col: str, bucket: int):
     return F.floor(F.col(col) / F.lit(bucket)).cast("long")
 
 
-def label_samples(samples: DataFrame, segments: DataFrame, bucket: int = SEGMENT_BUCKET) -> DataFrame:
+def label_samples(samples: DataFrame, segments: DataFrame, bucket: int = SEGMENT_BUCKET,
+                  distinct: bool = True) -> DataFrame:
     """Samples inside a segment of their experiment (bounds inclusive) with the
-    segment's subject, activity and bounds; samples in gaps are dropped."""
+    segment's subject, activity and bounds; samples in gaps are dropped. With
+    ``distinct=False`` repeated samples are kept, for callers that drop them
+    later inside a smaller group."""
     segs = distinct_segments(segments).withColumn(
         "_b", F.explode(F.sequence(_bucket("start_sample", bucket), _bucket("end_sample", bucket)))
     )
-    samp = distinct_samples(samples).withColumn("_b", _bucket("sample_no", bucket))
+    samp = (distinct_samples(samples) if distinct else samples).withColumn("_b", _bucket("sample_no", bucket))
     return (
         samp.join(segs, ["experiment_id", "_b"])
         .where(F.col("sample_no").between(F.col("start_sample"), F.col("end_sample")))
@@ -70,9 +73,10 @@ def segment_windows(
 
     Each labelled sample is sent to the (at most ``ceil(size / hop)``) windows
     that contain it, and a window's arrays are gathered from its own bounded
-    group of rows.
+    group of rows. Repeated samples (exact copies) are dropped inside those
+    groups, so the samples are shuffled only once.
     """
-    labelled = label_samples(samples, segments, bucket)
+    labelled = label_samples(samples, segments, bucket, distinct=False)
     offset = F.col("sample_no") - F.col("start_sample")
     n = window_count(F.col("end_sample") - F.col("start_sample") + 1, size, hop)
     first = F.greatest(F.floor((offset - F.lit(size)) / F.lit(hop)).cast("int") + 1, F.lit(0))
@@ -86,7 +90,7 @@ def segment_windows(
     )
     gathered = placed.groupBy("experiment_id", "window_start").agg(
         F.sort_array(
-            F.collect_list(
+            F.collect_set(
                 F.struct(
                     (F.col("sample_no") - F.col("window_start")).cast("int").alias("_pos"),
                     *columns,
