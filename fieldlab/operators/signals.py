@@ -100,12 +100,13 @@ def apply_filters(
     Three passes keep each task bounded by ``chunk`` samples: (1) filter every
     chunk from a zero state and keep only its final state, (2) per recording,
     scan the chunk summaries to get each chunk's inherited state, and (3) filter
-    every chunk again from that state.
+    every chunk again from that state. Repeated samples (exact copies) are
+    dropped inside each chunk, which needs no shuffle of its own.
     """
     filters, sizes = _filter_specs(specs)
     inputs = [c for _, c, _ in specs]
     outputs = [o for _, _, o in specs]
-    base = distinct_samples(samples).select(*KEY, ORDER, *sorted(set(inputs) | set(keep)))
+    base = samples.select(*KEY, ORDER, *sorted(set(inputs) | set(keep)))
     ranged = base.withColumn("_c", F.floor(F.col(ORDER) / F.lit(chunk)).cast("long"))
     state_len = int(sum(sizes))
 
@@ -119,7 +120,7 @@ def apply_filters(
     )
 
     def zero_state_exit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(ORDER)
+        pdf = pdf.drop_duplicates(ORDER).sort_values(ORDER)
         states = [f.run(x)[1] for f, x in zip(filters, inputs_of(pdf))]
         row = {k: [pdf[k].iloc[0]] for k in KEY}
         row.update({"_c": [pdf["_c"].iloc[0]], "_n": [len(pdf)], "_s": [np.concatenate(states).tolist()]})
@@ -149,7 +150,7 @@ def apply_filters(
     def finish(pdf: pd.DataFrame, entry: pd.DataFrame) -> pd.DataFrame:
         if pdf.empty:
             return pd.DataFrame({f.name: [] for f in out_fields})
-        pdf = pdf.sort_values(ORDER)
+        pdf = pdf.drop_duplicates(ORDER).sort_values(ORDER)
         s = np.zeros(state_len) if entry.empty else np.asarray(entry["_s"].iloc[0], dtype=float)
         parts = np.split(s, np.cumsum(sizes)[:-1])
         result = pdf[keep_cols].reset_index(drop=True)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from fieldlab.functions.filters import GRAVITY_03HZ, LOWPASS_20HZ
 from fieldlab.functions.window_features import BANDS
 from fieldlab.operators import signals as sg
-from fieldlab.operators.intervals import AXES, distinct_samples, segment_windows
+from fieldlab.operators.intervals import AXES, segment_windows
+from fieldlab.operators.scan import ranged_distinct
 from fieldlab.plans.activity import WINDOWS_CTES
 from fieldlab.sources.tables import read_table
 
@@ -40,7 +41,8 @@ FROM (SELECT DISTINCT ON (experiment_id, sample_no) * FROM activity_samples)
 
 def samples_jerk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backward-difference derivative of each axis per recording, times 50 Hz."""
-    base = distinct_samples(_samples(spark, data_dir)).select("experiment_id", "sample_no", *AXES)
+    base = ranged_distinct(_samples(spark, data_dir).select("experiment_id", "sample_no", *AXES),
+                           ["experiment_id"], "sample_no")
     return sg.backward_difference(base, AXES).select("experiment_id", "sample_no", *AXES)
 
 
