@@ -89,6 +89,35 @@ def with_previous(
     return out.drop(_B, "_carry")
 
 
+def with_next(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    cols: Sequence[str],
+    prefix: str = "next_",
+    width: int = DEFAULT_WIDTH,
+) -> DataFrame:
+    """Add ``prefix + c`` for ``order`` and each of ``cols``: the values of the row
+    with the next larger ``order`` in the same key, NULL on the key's last row."""
+    keys = list(keys)
+    carried = [order, *[c for c in cols if c != order]]
+    ranged = _with_range(df, order, width)
+    first = ranged.groupBy(*keys, _B).agg(
+        F.min_by(F.struct(*carried), F.col(order)).alias("_first")
+    )
+    by_range = Window.partitionBy(*keys).orderBy(_B)
+    carry = first.select(*keys, _B, F.lead("_first").over(by_range).alias("_carry"))
+    inside = Window.partitionBy(*keys, _B).orderBy(F.col(order).desc())
+    last = F.row_number().over(inside) == 1
+    ahead = Window.partitionBy(*keys, _B).orderBy(order)
+    out = ranged.join(carry, [*keys, _B])
+    for c in carried:
+        out = out.withColumn(
+            prefix + c, F.when(last, F.col("_carry")[c]).otherwise(F.lead(c).over(ahead))
+        )
+    return out.drop(_B, "_carry")
+
+
 def with_running_before(
     df: DataFrame,
     keys: Sequence[str],

@@ -65,30 +65,20 @@ def running_median3(samples: DataFrame, columns: Sequence[str] = AXES, width: in
 
     Ranges of ``width`` sample numbers are processed separately; the first and
     last sample of each range are copied into the neighbouring range as context.
-    Repeated samples are handled inside the same partitioning: the median reads
-    a set of (sample_no, value) pairs, and one output row per sample is kept.
     """
-    d = samples.select(*KEY, ORDER, *columns)
+    d = distinct_samples(samples).select(*KEY, ORDER, *columns)
     rng = F.floor(F.col(ORDER) / F.lit(width)).cast("long")
     own = d.withColumn("_r", rng).withColumn("_own", F.lit(True))
     pos = F.col(ORDER) - F.col("_r") * F.lit(width)
     after = own.where(pos == width - 1).withColumn("_r", F.col("_r") + 1).withColumn("_own", F.lit(False))
     before = own.where(pos == 0).withColumn("_r", F.col("_r") - 1).withColumn("_own", F.lit(False))
     frame = Window.partitionBy(*KEY, "_r").orderBy(ORDER).rangeBetween(-1, 1)
-    copies = Window.partitionBy(*KEY, "_r", ORDER).orderBy("_own")
     both = own.unionByName(after).unionByName(before)
-
-    def median_of(c: str):
-        near = F.collect_set(F.struct(F.col(ORDER), F.col(c))).over(frame)
-        values = F.filter(F.transform(near, lambda p: p[c]), lambda v: v.isNotNull())
-        return F.when(F.size(values) > 0, A.median(values)).alias(c)
-
-    return (
-        both.select(*KEY, ORDER, "_own", F.row_number().over(copies).alias("_copy"),
-                    *[median_of(c) for c in columns])
-        .where(F.col("_own") & (F.col("_copy") == 1))
-        .drop("_own", "_copy")
-    )
+    medians = [
+        F.when(F.size(F.collect_list(c).over(frame)) > 0, A.median(F.collect_list(c).over(frame))).alias(c)
+        for c in columns
+    ]
+    return both.select(*KEY, ORDER, "_own", *medians).where("_own").drop("_own")
 
 
 def _filter_specs(specs: Sequence[tuple[LinearFilter, str, str]]):

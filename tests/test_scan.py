@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldlab.operators.scan import (
     explode_id_range,
+    with_next,
     with_position,
     with_previous,
     with_running_before,
@@ -36,18 +37,23 @@ def test_scans_match_plain_windows(spark):
         F.row_number().over(w).alias("pos"),
         F.lag("o").over(w).alias("prev_o"),
         F.lag("v").over(w).alias("prev_v"),
+        F.lead("o").over(w).alias("next_o"),
+        F.lead("v").over(w).alias("next_v"),
         F.max("v").over(before).alias("mx"),
         F.sum("v").over(before).alias("sm"),
     ).orderBy("k", "o").collect()
     for width in (3, 16, 1 << 16):
         got = with_position(df, ["k"], "o", "pos", width)
         got = with_previous(got, ["k"], "o", ["v"], width=width)
+        got = with_next(got, ["k"], "o", ["v"], width=width)
         got = with_running_before(got, ["k"], "o", "v", "max", "mx", width)
         got = with_running_before(got, ["k"], "o", "v", "sum", "sm", width)
-        rows = got.select("k", "o", "pos", "prev_o", "prev_v", "mx", "sm").orderBy("k", "o").collect()
+        rows = got.select("k", "o", "pos", "prev_o", "prev_v", "next_o", "next_v", "mx", "sm").orderBy(
+            "k", "o"
+        ).collect()
         assert len(rows) == len(expected)
         for a, b in zip(rows, expected):
-            assert a[:5] == b[:5]
+            assert a[:7] == b[:7]
             assert a["mx"] == b["mx"]
             assert (a["sm"] is None and b["sm"] is None) or abs(a["sm"] - b["sm"]) < 1e-9
 
