@@ -86,27 +86,35 @@ def _device_step(n: int, mode: str, floor: float, holdoff_us: int):
             pending = pending.drop_duplicates("seq").sort_values("seq").reset_index(drop=True)
         watermark_us = state.getCurrentWatermarkMs() * 1000
         out = []
-        while True:
-            valid = pending[~np.isnan(pending["level"].to_numpy(dtype=float))] if len(pending) else pending
-            if len(valid) < n:
-                break
-            block = valid.iloc[:n]
-            tenth_seq = int(block["seq"].iloc[-1])
-            ts_last = int(block["ts_us"].iloc[-1])
-            covered = int((pending["seq"] <= tenth_seq).sum())
-            contiguous = last_seq is not None and covered == tenth_seq - last_seq
-            if not (contiguous or ts_last < watermark_us):
-                break
-            mean = float(np.mean(block["level"].to_numpy(dtype=float)))
-            if mode == "blocks":
-                out.append((device, next_block, ts_last, mean))
-            elif hold_until is None or ts_last >= hold_until:
-                if mean > maximum:
-                    out.append((device, next_block, ts_last, mean))
-                    maximum, hold_until = mean, ts_last + holdoff_us
-            last_seq = tenth_seq
-            next_block += 1
-            pending = pending[pending["seq"] > last_seq].reset_index(drop=True)
+        if len(pending):
+            seq_all = pending["seq"].to_numpy(dtype=np.int64)
+            level_all = pending["level"].to_numpy(dtype=float)
+            ts_all = pending["ts_us"].to_numpy(dtype=np.int64)
+            ok = ~np.isnan(level_all)
+            v_seq, v_ts, v_level = seq_all[ok], ts_all[ok], level_all[ok]
+            blocks = len(v_seq) // n
+            tenth_seq = v_seq[n - 1:blocks * n:n]
+            tenth_ts = v_ts[n - 1:blocks * n:n]
+            # A block is final when every seq since the last consumed one up to
+            # its tenth read is present, or when the watermark has passed it;
+            # blocks become final in order.
+            covered = np.searchsorted(seq_all, tenth_seq, side="right")
+            contiguous = (covered == tenth_seq - last_seq) if last_seq is not None else np.zeros(blocks, bool)
+            final = contiguous | (tenth_ts < watermark_us)
+            count = int(np.argmin(final)) if not final.all() else blocks
+            means = v_level[: count * n].reshape(count, n).mean(axis=1) if count else np.zeros(0)
+            for j in range(count):
+                ts_last, mean = int(tenth_ts[j]), float(means[j])
+                if mode == "blocks":
+                    out.append((device, next_block + j, ts_last, mean))
+                elif hold_until is None or ts_last >= hold_until:
+                    if mean > maximum:
+                        out.append((device, next_block + j, ts_last, mean))
+                        maximum, hold_until = mean, ts_last + holdoff_us
+            if count:
+                last_seq = int(tenth_seq[count - 1])
+                next_block += count
+                pending = pending[pending["seq"] > last_seq].reset_index(drop=True)
         state.update(
             (
                 next_block, last_seq,
