@@ -61,6 +61,7 @@ def test_accuracy_plus_error_is_one(spark):
 
 
 def test_crosstab_orders_keys_as_text(spark):
+    # Made-up census rows for the test.
     df = spark.createDataFrame([(100, "<=50K"), (17, ">50K"), (None, "x"), (9, "<=50K")], "age long, income string")
     got = profile.crosstab_counts(df, F.col("age"), F.col("income"), ["<=50K", ">50K"],
                                   ["low_count", "high_count"], "age_income", other="other_count").collect()

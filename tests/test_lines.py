@@ -52,6 +52,7 @@ def test_zip_by_position_label_side_drives(spark):
 
 
 def test_activity_text_formats(spark):
+    # The file contents below are made up for the test.
     folder = tempfile.mkdtemp(prefix="orig-")
     _write_lines(folder, "labels.txt", ["1 1 5 250 1232", "1 1 7 1233 1392"])
     _write_lines(folder, "activity_labels.txt", ["1 WALKING_LEVEL ", "12 RECLINED_TO_UPRIGHT "])

@@ -15,6 +15,7 @@ EPOCH = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
 
 def _blocks(spark, points, device=1):
+    """Made-up block rows for the test, one per (milliseconds, level) point."""
     rows = [(device, i + 1, EPOCH + dt.timedelta(milliseconds=ms), float(v)) for i, (ms, v) in enumerate(points)]
     return spark.createDataFrame(rows, "device_id long, block_no long, ts timestamp, mean_level double")
 

@@ -9,6 +9,7 @@ MANIFEST_SCHEMA = "transfer_id long, file_name string, total_frames long, client
 
 
 def _frames(spark, transfer, ids, size=100):
+    """Made-up frames for the test: one byte value repeated per frame."""
     return spark.createDataFrame(
         [(transfer, i + 1, f, size, bytes([f % 256]) * size) for i, f in enumerate(ids)], FRAME_SCHEMA
     )
