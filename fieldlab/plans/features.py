@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from fieldlab.functions import arrays as A
 from fieldlab.functions import window_features as wf
 from fieldlab.functions.filters import GRAVITY_03HZ, LOWPASS_20HZ, cascade
-from fieldlab.functions.window_features import ANGLE_NAMES, MOTION_COLUMNS, TIME_SIGNALS, XYZ
+from fieldlab.functions.window_features import MOTION_COLUMNS, XYZ
 from fieldlab.operators import signals as sg
 from fieldlab.operators import trees
 from fieldlab.operators.evaluate import error_rate
