@@ -68,3 +68,58 @@ def test_scratch_folders_live_under_the_checkpoint_dir(spark):
     base = spark.sparkContext.getCheckpointDir()
     assert first.startswith(base.rstrip("/")) and second.startswith(base.rstrip("/"))
     assert first != second
+
+
+FRAME_SCHEMA = "transfer_id long, arrival_no long, frame_id long, length long, payload binary"
+MANIFEST_SCHEMA = "transfer_id long, file_name string, total_frames long, client_host string, requested_at timestamp"
+
+# Made-up transfers: announced totals and the frame ids as they arrive.
+transfers_strategy = st.lists(
+    st.tuples(st.integers(-1, 12), st.lists(st.integers(0, 14), max_size=25)),
+    min_size=1,
+    max_size=4,
+)
+
+
+def _direct_replay(total, ids):
+    expected, reads, breaks, accepted, log = 1, 0, 0, 0, []
+    if total <= 0:
+        return 0, 0, 0, []
+    for arrival, frame in enumerate(ids, start=1):
+        reads += 1
+        if frame == expected:
+            accepted += 1
+        else:
+            breaks += 1
+            log.append((breaks, arrival, expected, frame))
+        expected = frame + 1
+        if expected > total:
+            break
+    return reads, breaks, accepted, log
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(transfers=transfers_strategy, width=st.sampled_from([2, 5, 1 << 16]))
+def test_replay_matches_direct(spark, transfers, width):
+    from fieldlab.operators import frames as fr
+
+    frames, manifest = [], []
+    for t, (total, ids) in enumerate(transfers, start=1):
+        manifest.append((t, f"f{t}", total, "h", None))
+        frames += [(t, i + 1, f, 10, bytes(10)) for i, f in enumerate(ids)]
+    fdf = spark.createDataFrame(frames, FRAME_SCHEMA).repartition(3)
+    mdf = spark.createDataFrame(manifest, MANIFEST_SCHEMA)
+    report = {r.transfer_id: r for r in fr.transfer_report(fdf, mdf, width).collect()}
+    breaks = sorted(tuple(r) for r in fr.sequence_breaks(fdf, mdf, width).collect())
+    missing = sorted(tuple(r) for r in fr.missing_frames(fdf, mdf).collect())
+    want_breaks, want_missing = [], []
+    for t, (total, ids) in enumerate(transfers, start=1):
+        reads, n_breaks, accepted, log = _direct_replay(total, ids)
+        gone = [f for f in range(1, total + 1) if f not in set(ids)] if total > 0 else []
+        r = report[t]
+        assert (r.frames_read, r.breaks, r.bytes_received, r.missing_count) == (reads, n_breaks, 10 * accepted, len(gone))
+        assert r.status == ("empty" if total <= 0 else "complete" if not gone else "incomplete")
+        want_breaks += [(t, *entry) for entry in log]
+        want_missing += [(t, f) for f in gone]
+    assert breaks == sorted(want_breaks)
+    assert missing == sorted(want_missing)
