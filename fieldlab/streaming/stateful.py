@@ -95,11 +95,16 @@ def _device_step(n: int, mode: str, floor: float, holdoff_us: int):
             blocks = len(v_seq) // n
             tenth_seq = v_seq[n - 1:blocks * n:n]
             tenth_ts = v_ts[n - 1:blocks * n:n]
-            # A block is final when every seq since the last consumed one up to
-            # its tenth read is present, or when the watermark has passed it;
-            # blocks become final in order.
+            # A block is final when every seq after the previous block's last
+            # one up to its own tenth read is present, or when the watermark
+            # has passed it; blocks become final in order, so each block is
+            # measured from the block before it.
             covered = np.searchsorted(seq_all, tenth_seq, side="right")
-            contiguous = (covered == tenth_seq - last_seq) if last_seq is not None else np.zeros(blocks, bool)
+            prev_seq = np.concatenate([[last_seq if last_seq is not None else -1], tenth_seq[:-1]])
+            prev_covered = np.concatenate([[0], covered[:-1]])
+            contiguous = (covered - prev_covered) == (tenth_seq - prev_seq)
+            if last_seq is None and blocks:
+                contiguous[0] = False
             final = contiguous | (tenth_ts < watermark_us)
             count = int(np.argmin(final)) if not final.all() else blocks
             means = v_level[: count * n].reshape(count, n).mean(axis=1) if count else np.zeros(0)
