@@ -64,20 +64,21 @@ def kept_lines(text: Column) -> Column:
     return bound(mentioned, lambda suspect: F.filter(F.split(text, "\n", -1), lambda line: passes(line, suspect)))
 
 
-def apply_quality_rules(documents: DataFrame, least_words: int = 10, most_repeated: float = 0.2, least_kept: float = 0.5) -> DataFrame:
+def apply_quality_rules(documents: DataFrame, least_words: int = 10, most_repeated: float = 0.2, least_kept: float = 0.5, carried: tuple[str, ...] = ()) -> DataFrame:
     """Add counts, ``cleaned`` text and the verdict ``kept`` to ``documents`` (doc_id, text).
 
     ``base_failed`` marks texts of fewer than ``least_words`` words or with over
     ``most_repeated`` of their words in repeated five-word windows. Of the others, those
     are kept that still have ``least_kept`` of their characters after the failing lines
-    are gone. A null or empty text has no words and fails. Columns of the input other
-    than doc_id and text are not returned; repeated rows are judged one by one.
+    are gone. A null or empty text has no words and fails. Other columns of
+    the input are returned only if ``carried`` names them; repeated rows are judged one by one.
     """
     text = F.coalesce("text", F.lit(""))
     return (
-        documents.select("doc_id", text.alias("text"), words(text).alias("tokens"))
+        documents.select("doc_id", *carried, text.alias("text"), words(text).alias("tokens"))
         .select(
             "doc_id",
+            *carried,
             "text",
             F.size("tokens").cast("long").alias("n_words"),
             F.length(F.array_join("tokens", "")).cast("long").alias("word_chars"),

@@ -10,10 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlab.llm.bpe import decode_column, encode_column
+from fieldlab.llm.language_model import score_corpus
 from fieldlab.llm.packing import pack_documents
 from fieldlab.llm.personal_data import find_personal_data
+from fieldlab.llm.quality_classifier import classify_quality
 from fieldlab.llm.quality_rules import apply_quality_rules
+from fieldlab.llm.search import search
 from fieldlab.llm.similarity_join import similar_documents
+from fieldlab.llm.toxicity import score_toxicity
+from fieldlab.llm.training import fold
 from fieldlab.llm.url_filter import judge_urls
 
 
@@ -66,3 +71,27 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, fitting site rule and verdict for the URL of every page."""
     return judge_urls(_table(spark, data_dir, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learnt from the labels of four fifths of them."""
+    part = fold("doc_id", 5)
+    scored = score_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), part)
+    return scored.select("doc_id", (part == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is good, learnt from the labels of four fifths."""
+    held_out = fold("doc_id", 5) == 0
+    scored = classify_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "text_score", "page_score", "score", (F.col("score") >= 0.5).alias("kept"))
+
+
+def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match the whole text of every fiftieth document."""
+    return search(_table(spark, data_dir, "documents"), F.col("doc_id") % 50 == 0)
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every text under a model of nine tenths of them."""
+    return score_corpus(_table(spark, data_dir, "documents"), fold("doc_id", 10) == 0)

@@ -66,3 +66,12 @@ def shingle_sets(texts: list[str], width: int) -> list[np.ndarray]:
                     out.append(mixed(np.array([whole % (1 << 64)][: high - low], np.uint64)))
             some, size = [], 0
     return out
+
+
+def word_codes(texts: list[str | None]) -> list[np.ndarray]:
+    """The codes of each text's words, in order."""
+    out = []
+    for text in texts:
+        data = (text or "").encode("utf-8", "surrogatepass").lower()
+        out.append(_word_codes(data)[0] if data else np.zeros(0, np.uint64))
+    return out

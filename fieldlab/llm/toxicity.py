@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from fieldlab.llm.training import TRAINING_ROWS, boosted_margin, bounded_sample
 from fieldlab.session import materialize
 
-#: Stems are the first bytes of words; the lexicon keeps the most telling ones.
-STEM_BYTES = 5
+#: Stems are beginnings of words of these lengths in bytes, which endings may follow; the
+#: lexicon keeps the most telling ones.
+STEMS = range(4, 11)
 LEXICON_STEMS = 5_000
 #: Second-person words in English, German, French and Spanish.
 SECOND_PERSON = {b"you", b"your", b"yours", b"u", b"du", b"dich", b"dir", b"dein", b"ihr", b"tu", b"toi", b"te", b"vous", b"votre", b"ti", b"usted", b"tus"}
 #: Digits and signs that stand for letters, and marks that enclose words.
-PLAIN = bytes.maketrans(b"013457@$\"'()[]*_-", b"oleastas" + b" " * 9)
+PLAIN = bytes.maketrans(b"013457@$\"'()[]*_-.,;:!?", b"oleastas" + b" " * 15)
 DISGUISED = re.compile(rb"[0-9@$*](?<=[a-z].)(?=[a-z])")
 CAPITALS = bytes(range(65, 91))
 NOT_CAPITALS = bytes(i for i in range(256) if i not in CAPITALS)
@@ -36,36 +37,50 @@ NOT_LOUD = bytes(i for i in range(256) if i not in b"!?")
 FEATURES = ["stems", "stem_density", "most_telling", "telling_density", "near_second_person", "capitals", "loudness", "disguised", "log_words"]
 
 
+class Lexicon:
+    """Weights of stems; ``starts`` holds how words begin that may have one."""
+
+    def __init__(self, weights: dict[bytes, float]) -> None:
+        self.weights = weights
+        self.starts = frozenset(stem[: STEMS[0]] for stem in weights)
+
+    def weight(self, word: bytes) -> float:
+        """The largest weight of the word's stems, or 0."""
+        return max(self.weights.get(word[:n], 0.0) for n in STEMS)
+
+
 def words(text: str | None) -> list[bytes]:
     """The words of a text in plain lower-case spelling."""
     return (text or "").encode("utf-8", "surrogatepass").lower().translate(PLAIN).split()
 
 
-def learn_lexicon(labelled: DataFrame, most: int = LEXICON_STEMS) -> dict[bytes, float]:
+def learn_lexicon(labelled: DataFrame, most: int = LEXICON_STEMS) -> Lexicon:
     """The stems whose documents, of (text, label), are most often toxic, with log odds."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             seen = Counter(), Counter()
             for text, label in zip(batch["text"], batch["label"]):
-                seen[int(label)].update({w[:STEM_BYTES] for w in words(text)})
+                seen[int(label)].update({w[:n] for w in set(words(text)) for n in STEMS if n <= len(w)})
             yield pd.DataFrame([(s, seen[1][s], n + seen[1][s]) for s, n in (seen[0] | Counter(dict.fromkeys(seen[1], 0))).items()] + [(s, n, n) for s, n in seen[1].items() if s not in seen[0]], columns=["stem", "toxic", "documents"])
 
     totals = labelled.agg(F.sum("label"), F.count("label")).first()
     if not totals[0]:
-        return {}
+        return Lexicon({})
     odds = math.log(totals[0] / (totals[1] - totals[0] + 1))
     stems = labelled.select("text", "label").mapInPandas(count, "stem binary, toxic long, documents long").groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents"))
-    telling = F.log((F.col("toxic") + 0.25) / (F.col("documents") - F.col("toxic") + 0.25)) - odds
-    best = stems.where("toxic >= 2").withColumn("weight", telling).where("weight > 2").orderBy(F.desc(F.col("weight") * F.log1p("toxic")), "stem").limit(most)
-    return {bytes(r["stem"]): r["weight"] for r in best.collect()}
+    telling = F.log(F.col("toxic") / (F.col("documents") - F.col("toxic") + 0.5)) - odds
+    # A few occurrences must be almost all toxic; more of them prove a weaker link.
+    best = stems.where("toxic >= 3").withColumn("weight", telling).where("weight > 2 and weight * toxic > 14").orderBy(F.desc(F.col("weight") * F.col("toxic")), "stem").limit(most)
+    return Lexicon({bytes(r["stem"]): r["weight"] for r in best.collect()})
 
 
-def measures(text: str | None, lexicon: dict[bytes, float]) -> list[float]:
+def measures(text: str | None, lexicon: Lexicon) -> list[float]:
     """The features of one text."""
     data, tokens = (text or "").encode("utf-8", "surrogatepass"), words(text)
     n, size = len(tokens) or 1, len(data) or 1
-    hits = [(i, weight) for i, w in enumerate(tokens) if (weight := lexicon.get(w[:STEM_BYTES]))]
+    starts = lexicon.starts
+    hits = [(i, weight) for i, w in enumerate(tokens) if w[: STEMS[0]] in starts and (weight := lexicon.weight(w))]
     near = sum(any(w in SECOND_PERSON for w in tokens[max(0, i - 3) : i + 4]) for i, _ in hits)
     total = sum(w for _, w in hits)
     return [
@@ -74,7 +89,7 @@ def measures(text: str | None, lexicon: dict[bytes, float]) -> list[float]:
     ]
 
 
-def measures_column(text: Column | str, lexicon: dict[bytes, float]) -> Column:
+def measures_column(text: Column | str, lexicon: Lexicon) -> Column:
     """`measures` as an array column."""
 
     @F.pandas_udf("array<double>")
