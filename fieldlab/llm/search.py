@@ -68,7 +68,7 @@ class Shard:
                 break
             opened = np.zeros(len(order), bool)
             opened[order[low : low + step]] = True
-            chosen = opened[documents // BLOCK_DOCUMENTS] if step < len(order) else slice(None)
+            chosen = opened[documents // BLOCK_DOCUMENTS]
             scores += np.bincount(documents[chosen], weights[chosen], n)
             low, step = low + step, len(order)
         best = np.lexsort((self.doc_ids, -scores))[:k]
