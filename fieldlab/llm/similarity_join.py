@@ -6,8 +6,8 @@ under any fixed order. How common a shingle is comes from a count sketch over al
 documents, so passages that many documents quote are looked up last.
 
 Similar documents then form groups of bounded size, by a rare shingle that they share. A
-matrix of shingles and groups bounds how much a member of one group can have in common
-with one of another, and only pairs of groups that pass are opened. Where they meet, each document's overlap with the other group's union of shingles bounds
+matrix of shingles and groups bounds how much a document can have in common with any
+member of a group, and groups are opened only to documents that pass. Where they meet, each document's overlap with the other group's union of shingles bounds
 its similarity to every member; members are compared, by one matrix product, only with
 documents that pass the bound. A pair of groups passes on a spanning forest of its
 links, never all of them.
@@ -32,6 +32,9 @@ from fieldlab.session import materialize
 SKETCH_BITS = 20
 SLICE = 1 << 14
 GROUP_DOCUMENTS = 400
+#: Documents that are compared are marked in a table of this many slots, by their id's
+#: hash, so that the others' shingles needn't be kept.
+SLOTS = 1 << 22
 #: Rare shingles that two similar documents must share to be compared.
 SHARED = 5
 
@@ -83,6 +86,25 @@ def signatures(documents: DataFrame, width: int, percent: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInPandas(sign, "n_shingles long, digest_a long, digest_b long, least int, rare array<long>, doc_id long")
 
 
+def marked(slots: DataFrame) -> np.ndarray:
+    """Which slots occur."""
+    found = np.zeros(SLOTS, bool)
+    found[slots.distinct().toPandas()["slot"].to_numpy()] = True
+    return found
+
+
+def packed(codes: np.ndarray) -> bytes:
+    """The highest 48 bits of each code, which tell the shingles of two documents apart."""
+    return np.unique(codes >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """What `packed` has packed."""
+    wide = np.zeros((len(data) // 6, 8), np.uint8)
+    wide[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return wide.view("<u8").reshape(-1)
+
+
 def linked(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
     """Which sets of ``left`` and ``right`` are similar enough, as a matrix of booleans."""
     sizes = [np.array([len(s) for s in side]) for side in (left, right)]
@@ -132,12 +154,14 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     both. Null and empty texts have no shingles and are alone. Rows with equal doc_ids
     are returned as often as they occur. Other columns are ignored.
     """
+    spark = documents.sparkSession
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).cast("int").alias("slot")
     signed = materialize(signatures(documents, width, percent), "signatures")
     digest = ["n_shingles", "digest_a", "digest_b"]
     firsts = signed.where("n_shingles > 0").groupBy(digest).agg(F.min("doc_id").alias("first"))
     copies = materialize(signed.select("doc_id", *digest).join(firsts, digest, "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")), "copies")
 
-    looked_up = materialize(signed.join(copies.where("n_shingles > 0").select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi").select("doc_id", "least", F.explode("rare").alias("shingle")).distinct(), "lookups")
+    looked_up = materialize(signed.join(copies.where("n_shingles > 0").select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi").select("doc_id", "least", F.explode("rare").alias("shingle")), "lookups")
     shared = looked_up.groupBy("shingle").agg(F.count("*").alias("often")).where("often > 1")
     shared = materialize(looked_up.join(shared, "shingle"), "shared")
     # Near copies share most of their rare shingles about equally often: the key is the
@@ -150,23 +174,24 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / GROUP_DOCUMENTS))
     groups = materialize(keys.join(sizes, "key").select("doc_id", "least", F.xxhash64("key", part).alias("group")), "groups")
 
-    matrix = shared.select("doc_id", "shingle").join(groups, "doc_id").groupBy("shingle", "group").agg(F.count("*").alias("members"), F.min("least").alias("least"))
-    matrix = materialize(matrix, "matrix")
-    others = matrix.select("shingle", F.col("group").alias("other"), F.col("least").alias("other_least"))
-    met = matrix.join(others, "shingle").where("group < other or group = other and members > 1")
-    met = met.groupBy("group", "other").agg(F.count("*").alias("common"), F.min(F.least("least", "other_least")).alias("least"))
-    pairs = materialize(met.where("common >= least").select("group", "other"), "pairs")
-    groups = groups.join(pairs.select("group").union(pairs.select("other")).distinct(), "group", "left_semi").select("doc_id", "group")
+    own = materialize(shared.select("doc_id", "shingle").join(groups, "doc_id"), "own")
+    matrix = own.groupBy("shingle", F.col("group").alias("other")).agg(F.count("*").alias("members"), F.min("least").alias("other_least"))
+    met = own.join(matrix, "shingle").where("group != other or members > 1").groupBy("doc_id", "group", "other")
+    met = met.agg(F.count("*").alias("common"), F.min(F.least("least", "other_least")).alias("least")).where("common >= least")
+    visits = materialize(met.select("doc_id", F.least("group", "other").alias("group"), F.greatest("group", "other").alias("other"), (F.col("group") > F.col("other")).cast("int").alias("side")), "visits")
+    # A visit without a host, or the other way round, finds nothing.
+    both = visits.groupBy("group", "other").agg(F.min("side").alias("low"), F.max("side").alias("high")).where("low < high or group = other")
+    visits = visits.join(both.select("group", "other"), ["group", "other"], "left_semi")
+    wanted = spark.sparkContext.broadcast(marked(visits.select(slot)))
 
     def codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "group": batch["group"], "codes": [s.tobytes() for s in shingle_sets(batch["text"].tolist(), width)]})
+            some = batch[wanted.value[batch["slot"].to_numpy()]]
+            yield pd.DataFrame({"doc_id": some["doc_id"], "codes": [packed(s) for s in shingle_sets(some["text"].tolist(), width)]})
 
-    texts = documents.select("doc_id", "text").where("text is not null").join(groups, "doc_id")
-    sets = materialize(texts.mapInPandas(codes, "doc_id long, group long, codes binary"), "sets")
-    sides = sets.join(pairs, "group").select("group", "other", F.lit(0).alias("side"), "doc_id", "codes").union(
-        sets.withColumnRenamed("group", "other").join(pairs.where("group < other"), "other").select("group", "other", F.lit(1).alias("side"), "doc_id", "codes")
-    )
+    texts = documents.where("text is not null and doc_id is not null").select("doc_id", "text", slot)
+    sets = materialize(texts.mapInPandas(codes, "doc_id long, codes binary"), "sets")
+    sides = visits.join(sets, "doc_id").select("group", "other", "side", "doc_id", "codes")
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         for batch in batches:
@@ -176,10 +201,12 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
         edges = []
         for (group, other), members in groupby(rows(batches), key=lambda r: r[:2]):
             ids, held = ([], []), ([], [])
-            for _, _, side, doc, packed in members:
+            for _, _, side, doc, data in members:
                 ids[side].append(doc)
-                held[side].append(np.frombuffer(packed, np.uint64))
+                held[side].append(unpacked(data))
             k = int(group != other)
+            if not ids[0] or not ids[k]:
+                continue
             edges += forest(linked(held[0], held[k], percent), ids[0], ids[k])
             if len(edges) > 10_000:
                 yield pd.DataFrame(edges, columns=["a", "b"])
