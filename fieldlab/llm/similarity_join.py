@@ -161,7 +161,7 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     firsts = signed.where("n_shingles > 0").groupBy(digest).agg(F.min("doc_id").alias("first"))
     copies = materialize(signed.select("doc_id", *digest).join(firsts, digest, "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")), "copies")
 
-    looked_up = materialize(signed.join(copies.where("n_shingles > 0").select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi").select("doc_id", "least", F.explode("rare").alias("shingle")), "lookups")
+    looked_up = materialize(signed.join(copies.where("n_shingles > 0").select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi").select("doc_id", "least", "n_shingles", F.explode("rare").alias("shingle")), "lookups")
     shared = looked_up.groupBy("shingle").agg(F.count("*").alias("often")).where("often > 1")
     shared = materialize(looked_up.join(shared, "shingle"), "shared")
     # Near copies share most of their rare shingles about equally often: the key is the
@@ -169,14 +169,16 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     held = F.sort_array(F.collect_list(F.struct("often", "shingle")))
     usual = lambda h: 2 * F.get(h, F.floor(F.size(h) / 2).cast("int"))["often"]
     key = lambda h: F.element_at(F.filter(h, lambda x: x["often"] <= usual(h)), -1)["shingle"]
-    keys = shared.groupBy("doc_id").agg(held.alias("held"), F.min("least").alias("least")).select("doc_id", "least", bound(F.col("held"), key).alias("key"))
-    sizes = keys.groupBy("key").agg(F.count("*").alias("size"))
-    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / GROUP_DOCUMENTS))
-    groups = materialize(keys.join(sizes, "key").select("doc_id", "least", F.xxhash64("key", part).alias("group")), "groups")
+    keys = shared.groupBy("doc_id").agg(held.alias("held"), F.min("least").alias("least"), F.min("n_shingles").alias("size")).select("doc_id", "least", "size", bound(F.col("held"), key).alias("key"))
+    members = keys.groupBy("key").agg(F.count("*").alias("members"))
+    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("members") / GROUP_DOCUMENTS))
+    groups = materialize(keys.join(members, "key").select("doc_id", "least", "size", F.xxhash64("key", part).alias("group")), "groups")
 
     own = materialize(shared.select("doc_id", "shingle").join(groups, "doc_id"), "own")
-    matrix = own.groupBy("shingle", F.col("group").alias("other")).agg(F.count("*").alias("members"), F.min("least").alias("other_least"))
-    met = own.join(matrix, "shingle").where("group != other or members > 1").groupBy("doc_id", "group", "other")
+    matrix = own.groupBy("shingle", F.col("group").alias("other")).agg(F.count("*").alias("members"), F.min("least").alias("other_least"), F.min("size").alias("smallest"), F.max("size").alias("largest"))
+    # Sets of too different sizes cannot be similar.
+    alike = f"100 * size >= {percent} * smallest and 100 * largest >= {percent} * size"
+    met = own.join(matrix, "shingle").where(alike).where("group != other or members > 1").groupBy("doc_id", "group", "other")
     met = met.agg(F.count("*").alias("common"), F.min(F.least("least", "other_least")).alias("least")).where("common >= least")
     visits = materialize(met.select("doc_id", F.least("group", "other").alias("group"), F.greatest("group", "other").alias("other"), (F.col("group") > F.col("other")).cast("int").alias("side")), "visits")
     # A visit without a host, or the other way round, finds nothing.
