@@ -137,7 +137,7 @@ def graph(texts: list[str], bases: list[list[Span]]) -> Graph:
                 last[key] = me
             end = stop
     pairs = lambda x: np.array(x, np.int64).reshape(-1, 2)
-    return Graph(tokens, np.array(labels, np.int64), np.array(shapes).reshape(len(tokens), -1), pairs(chain), pairs(skip))
+    return Graph(tokens, np.array(labels, np.int64), np.array(shapes, float).reshape(len(tokens), len(shape("0"))), pairs(chain), pairs(skip))
 
 
 @dataclass
