@@ -96,17 +96,13 @@ def pearson(x: Column, y: Column, mx: Column, my: Column) -> Column:
     NULL when either is constant."""
     dx, dy = deviations(x, mx), deviations(y, my)
     cov = F.aggregate(F.zip_with(dx, dy, lambda a, b: a * b), F.lit(0.0), lambda acc, t: acc + t)
-    vx, vy = sum_squares_about(x, mx), sum_squares_about(y, my)
-    r = cov / F.sqrt(vx * vy)
-    return F.when((vx > 0) & (vy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    r = cov / F.sqrt(sum_squares_about(x, mx) * sum_squares_about(y, my))
+    # A constant such as 0.1 has a rounded mean, so its deviations need not be 0.
+    varies = (F.array_max(x) > F.array_min(x)) & (F.array_max(y) > F.array_min(y))
+    return F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def magnitude_area(x: Column, y: Column, z: Column) -> Column:
     """Mean over positions of |x| + |y| + |z|."""
     s = F.zip_with(F.zip_with(x, y, lambda a, b: F.abs(a) + F.abs(b)), z, lambda ab, c: ab + F.abs(c))
     return total(s) / F.size(x)
-
-
-def norm3(x: Column, y: Column, z: Column) -> Column:
-    """Element-wise Euclidean norm of three equal-length arrays."""
-    return F.zip_with(F.zip_with(x, y, lambda a, b: a * a + b * b), z, lambda ab, c: F.sqrt(ab + c * c))

@@ -56,6 +56,8 @@ def area_under_roc_integral(
         F.sum("_neg").alias("negatives"),
         F.sum(wins).alias("_wins"),
     )
+    if keys:  # a key without any score has no positives and no negatives
+        agg = scored.select(*keys).distinct().join(agg, keys, "left").fillna(0, ["positives", "negatives"])
     return agg.select(
         *keys,
         "positives",

@@ -1,8 +1,8 @@
 """No-intercept least squares over a distributed table of points.
 
 Each task reduces its rows of [X | y] to the triangular factor R of a QR
-decomposition (tall-skinny QR), and the factors are merged in a few rounds of
-coalesced partitions. Only the (p + 1) x (p + 1) factor reaches the driver: it
+decomposition (tall-skinny QR), and the factors are merged in two further rounds
+of fewer tasks. Only the (p + 1) x (p + 1) factor reaches the driver: it
 holds everything the least-squares solution and the gradient descent need,
 since [X | y]' [X | y] = R' R.
 """
@@ -27,6 +27,9 @@ _R_SCHEMA = T.StructType(
     ]
 )
 
+#: Tasks of the successive rounds that merge the partitions' factors.
+MERGING_TASKS = (32, 4)
+
 
 def _qr_r(a: np.ndarray) -> np.ndarray:
     return np.linalg.qr(a, mode="r")
@@ -77,16 +80,17 @@ class Factor:
         return self.r[:, -1]
 
 
-def qr_factor(points: DataFrame, features: str, label: str, dims: int, fan_in: int = 16) -> Factor:
-    """The R factor of [X | y] over all rows of ``points``."""
+def qr_factor(points: DataFrame, features: str, label: str, dims: int) -> Factor:
+    """The R factor of [X | y] over all rows of ``points``.
+
+    Each partition is factored where it lies; only the small factors are shuffled.
+    """
     width = dims + 1
     parts = points.select(F.col(features).alias("_x"), F.col(label).cast("double").alias("_y")).mapInPandas(
         _partition_factor(width), _R_SCHEMA
     )
-    count = parts.rdd.getNumPartitions()
-    while count > 1:
-        count = max(1, count // fan_in)
-        parts = parts.coalesce(count).mapInPandas(_merge_factors, _R_SCHEMA)
+    for tasks in MERGING_TASKS:
+        parts = parts.repartition(tasks).mapInPandas(_merge_factors, _R_SCHEMA)
     rows = parts.collect()
     stack = [np.asarray(r.r, dtype=float).reshape(r.rows, r.cols) for r in rows if r.rows]
     n = int(sum(r.n for r in rows))

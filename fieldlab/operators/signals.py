@@ -74,11 +74,9 @@ def running_median3(samples: DataFrame, columns: Sequence[str] = AXES, width: in
     before = own.where(pos == 0).withColumn("_r", F.col("_r") - 1).withColumn("_own", F.lit(False))
     frame = Window.partitionBy(*KEY, "_r").orderBy(ORDER).rangeBetween(-1, 1)
     both = own.unionByName(after).unionByName(before)
-    medians = [
-        F.when(F.size(F.collect_list(c).over(frame)) > 0, A.median(F.collect_list(c).over(frame))).alias(c)
-        for c in columns
-    ]
-    return both.select(*KEY, ORDER, "_own", *medians).where("_own").drop("_own")
+    near = both.select(*KEY, ORDER, "_own", *(F.sort_array(F.collect_list(c).over(frame)).alias(c) for c in columns))
+    medians = [F.when(F.size(c) > 0, A.quantile_sorted(F.col(c), 0.5)).alias(c) for c in columns]
+    return near.where("_own").select(*KEY, ORDER, *medians)
 
 
 def _filter_specs(specs: Sequence[tuple[LinearFilter, str, str]]):
@@ -193,12 +191,13 @@ def moments(long: DataFrame, v: str = "v") -> DataFrame:
 def mad_iqr(long: DataFrame, v: str = "v") -> DataFrame:
     """Add the median absolute deviation and interquartile range of ``v``."""
     ok = ~A.has_null(F.col(v))
-    with_median = long.withColumn("_med", F.when(ok, A.median(F.col(v))))
-    return with_median.select(
+    ordered = long.withColumn("_s", F.when(ok, F.sort_array(v))).withColumn("_med", A.quantile_sorted(F.col("_s"), 0.5))
+    away = F.transform(A.deviations(F.col(v), F.col("_med")), lambda d: F.abs(d))
+    return ordered.withColumn("_d", F.when(ok, F.sort_array(away))).select(
         "*",
-        F.when(ok, A.mad(F.col(v), F.col("_med"))).alias("mad"),
-        F.when(ok, A.iqr(F.col(v))).alias("iqr"),
-    ).drop("_med")
+        A.quantile_sorted(F.col("_d"), 0.5).alias("mad"),
+        (A.quantile_sorted(F.col("_s"), 0.75) - A.quantile_sorted(F.col("_s"), 0.25)).alias("iqr"),
+    ).drop("_s", "_med", "_d")
 
 
 def entropy(long: DataFrame, v: str = "v") -> DataFrame:

@@ -96,8 +96,7 @@ def segments_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
     names = read_table(spark, data_dir, "activity_names").select(
         "activity_id", F.trim("name").alias("activity_name")
     )
-    # activity_names is a fixed twelve-row dictionary, so broadcasting it is safe.
-    return segments.join(F.broadcast(names), "activity_id", "left").select(
+    return segments.join(names, "activity_id", "left").select(
         "experiment_id", "start_sample", "end_sample", "subject_id", "activity_id", "activity_name",
         (F.col("end_sample") - F.col("start_sample") + 1).alias("sample_count"),
     )

@@ -55,7 +55,7 @@ def encoder() -> Pipeline:
         stages=[
             StringIndexer(inputCols=TEXT_FEATURES, outputCols=idx, handleInvalid="keep",
                           stringOrderType="frequencyDesc"),
-            OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True, handleInvalid="keep"),
+            OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True),
             VectorAssembler(inputCols=vec + CONTINUOUS_FEATURES, outputCol="features"),
         ]
     )
@@ -174,7 +174,7 @@ def census_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFram
     prepared.train.unpersist()
     names = feature_names(prepared.encoder)
     weights = model.coefficients.toArray().tolist()
-    rows = [(i, names[i] if i < len(names) else f"f{i}", float(w)) for i, w in enumerate(weights)]
+    rows = [(i, name, float(w)) for i, (name, w) in enumerate(zip(names, weights, strict=True))]
     rows.append((-1, "intercept", float(model.intercept)))
     return spark.createDataFrame(rows, "position int, feature string, weight double")
 

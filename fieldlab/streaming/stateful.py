@@ -4,18 +4,15 @@ device, and per-transfer receive accounting.
 Device monitors keep, per device, the reads not yet cut into blocks (sorted by
 seq; failed reads are kept as seq markers), the number of blocks emitted and,
 for sound sensors, the running maximum and the end of the hold-off. The next
-block of ten valid reads is final, and is emitted, as soon as either
-- every seq from the last one consumed up to its tenth read has arrived, so no
-  read can still fall inside it, or
-- the event-time watermark has passed its tenth read: a missing read would be
-  older still, so Spark would drop it as too late.
-Most blocks are cut on arrival; only reads after a real gap in the counter
-wait for the watermark, which keeps the state small. The watermark's delay
-(``allowed_lateness``) must cover how late reads land.
-
-When the input ends, the reads still held are less than one lateness interval
-old. :func:`finish_device_stream` completes the output from the landed input
-with the batch jobs, appending exactly the blocks the stream had not emitted.
+block of ten valid reads is final, and is emitted, as soon as every seq from the
+last one consumed up to its tenth read has arrived, so that no read can still fall
+inside it. No read is ever too late: blocks after a gap in the counter wait, however
+long, until the missing reads land or the input ends. The state of a device with a
+gap grows until then.
+
+When the input ends, :func:`finish_device_stream` completes the output from the
+landed input with the batch jobs, appending exactly the blocks the stream had not
+emitted.
 """
 
 from __future__ import annotations
@@ -38,7 +35,7 @@ from fieldlab.streaming.ingest import start_with_partitions, write_batch
 
 BLOCK_SIZE = 10
 HOLDOFF_MS = 3000
-ALLOWED_LATENESS = "12 hours"
+FIRST_SEQ = 1
 
 _DEVICE_STATE = T.StructType(
     [
@@ -73,18 +70,16 @@ def _device_step(n: int, mode: str, floor: float, holdoff_us: int):
             seqs, ts_us, levels = list(seqs), list(ts_us), list(levels)
         else:
             next_block, last_seq, seqs, ts_us, levels, maximum, hold_until = 1, None, [], [], [], floor, None
-        if not state.hasTimedOut:
-            for pdf in batches:
-                seqs.extend(pdf["seq"].tolist())
-                ts_us.extend(pdf["ts_us"].tolist())
-                levels.extend(pdf["level"].tolist())
+        for pdf in batches:
+            seqs.extend(pdf["seq"].tolist())
+            ts_us.extend(pdf["ts_us"].tolist())
+            levels.extend(pdf["level"].tolist())
         pending = pd.DataFrame({"seq": seqs, "ts_us": ts_us, "level": levels}, dtype=object)
         if len(pending):
             pending = pending.astype({"seq": "int64", "ts_us": "int64", "level": "float64"})
             if last_seq is not None:
                 pending = pending[pending["seq"] > last_seq]
             pending = pending.drop_duplicates("seq").sort_values("seq").reset_index(drop=True)
-        watermark_us = state.getCurrentWatermarkMs() * 1000
         out = []
         if len(pending):
             seq_all = pending["seq"].to_numpy(dtype=np.int64)
@@ -96,16 +91,13 @@ def _device_step(n: int, mode: str, floor: float, holdoff_us: int):
             tenth_seq = v_seq[n - 1:blocks * n:n]
             tenth_ts = v_ts[n - 1:blocks * n:n]
             # A block is final when every seq after the previous block's last
-            # one up to its own tenth read is present, or when the watermark
-            # has passed it; blocks become final in order, so each block is
-            # measured from the block before it.
+            # one up to its own tenth read is present, however late the reads
+            # land; blocks become final in order, so each block is measured
+            # from the block before it.
             covered = np.searchsorted(seq_all, tenth_seq, side="right")
-            prev_seq = np.concatenate([[last_seq if last_seq is not None else -1], tenth_seq[:-1]])
+            prev_seq = np.concatenate([[last_seq if last_seq is not None else FIRST_SEQ - 1], tenth_seq[:-1]])
             prev_covered = np.concatenate([[0], covered[:-1]])
-            contiguous = (covered - prev_covered) == (tenth_seq - prev_seq)
-            if last_seq is None and blocks:
-                contiguous[0] = False
-            final = contiguous | (tenth_ts < watermark_us)
+            final = (covered - prev_covered) == (tenth_seq - prev_seq)
             count = int(np.argmin(final)) if not final.all() else blocks
             means = v_level[: count * n].reshape(count, n).mean(axis=1) if count else np.zeros(0)
             for j in range(count):
@@ -129,17 +121,13 @@ def _device_step(n: int, mode: str, floor: float, holdoff_us: int):
                 float(maximum), hold_until,
             )
         )
-        valid = pending[~np.isnan(pending["level"].to_numpy(dtype=float))] if len(pending) else pending
-        if len(valid) >= n:
-            state.setTimeoutTimestamp(max(int(valid["ts_us"].iloc[n - 1]) // 1000 + 1,
-                                          state.getCurrentWatermarkMs() + 1))
         yield pd.DataFrame(out, columns=["device_id", "block_no", "ts_us", "mean_level"])
 
     return step
 
 
 def _valid_reads_stream(spark: SparkSession, source_dir: str, data_dir: str, kind: str,
-                        files_per_batch: int, allowed_lateness: str) -> DataFrame:
+                        files_per_batch: int) -> DataFrame:
     reads = (
         spark.readStream.schema(SCHEMAS["sensor_reads"])
         .option("maxFilesPerTrigger", files_per_batch)
@@ -149,8 +137,7 @@ def _valid_reads_stream(spark: SparkSession, source_dir: str, data_dir: str, kin
     # Failed reads stay in the stream (level NaN) as markers of their seq.
     return (
         reads.join(devices, "device_id", "left_semi")
-        .withWatermark("ts", allowed_lateness)
-        .select("device_id", "seq", "ts", F.unix_micros("ts").alias("ts_us"),
+        .select("device_id", "seq", F.unix_micros("ts").alias("ts_us"),
                 F.coalesce(F.col("level").cast("double"), F.lit(float("nan"))).alias("level"))
     )
 
@@ -163,20 +150,19 @@ def start_device_stream(
     checkpoint_dir: str,
     mode: str,
     files_per_batch: int = 1,
-    allowed_lateness: str = ALLOWED_LATENESS,
     available_now: bool = True,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the thermistor (``mode='blocks'``) or sound (``mode='alerts'``)
     monitor; blocks or alerts are appended to ``out_dir`` as Parquet."""
     kind = "thermistor" if mode == "blocks" else "sound"
-    reads = _valid_reads_stream(spark, source_dir, data_dir, kind, files_per_batch, allowed_lateness)
+    reads = _valid_reads_stream(spark, source_dir, data_dir, kind, files_per_batch)
     emitted = reads.groupBy("device_id").applyInPandasWithState(
         _device_step(BLOCK_SIZE, mode, 0.0, HOLDOFF_MS * 1000),
         outputStructType=_BLOCK_OUT,
         stateStructType=_DEVICE_STATE,
         outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )
     rows = emitted.select("device_id", "block_no", F.timestamp_micros("ts_us").alias("ts"), "mean_level")
     if mode == "blocks":

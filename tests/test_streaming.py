@@ -125,21 +125,22 @@ def test_ingest_drops_late_repeats_and_quarantines_once(spark):
     assert quarantine.count() == 1 + len({(r[0], r[1]) for r in rows if r[3] is None})
 
 
-def test_contiguous_blocks_are_cut_before_the_watermark(spark):
-    tmp = _folder("stream-contig-")
+def test_reads_landing_days_late_are_not_lost(spark):
+    tmp = _folder("stream-late-")
     _tables(spark, tmp)
     schema = SCHEMAS["sensor_reads"]
-    start = EPOCH + dt.timedelta(hours=13)
-    # Made-up reads: ten early reads of the thermistor, and a sound read 13 h
-    # later that moves the watermark past them.
-    early = [(1, s, EPOCH + dt.timedelta(seconds=s), 0.5, EPOCH + dt.timedelta(seconds=s)) for s in range(1, 11)]
-    marker = [(2, 1, start, 0.1, start)]
-    later = [(1, s, start + dt.timedelta(seconds=s), 0.25, start + dt.timedelta(seconds=s)) for s in range(11, 201)]
+    # Made-up reads: read 25 of 60 lands 40 hours after all others.
+    reads = [(1, s, EPOCH + dt.timedelta(seconds=s), s / 100, EPOCH + dt.timedelta(seconds=s)) for s in range(1, 61)]
+    late = reads.pop(24)
     src, out, ckpt = _folder("src-"), _folder("out-") + "/o", _folder("ck-")
-    _land(spark, early + marker, schema, src)
-    _land(spark, later, schema, src)
+    _land(spark, reads, schema, src)
     stateful.start_device_stream(spark, src, tmp, out, ckpt, "blocks").awaitTermination()
-    blocks = sorted(r.block_no for r in spark.read.parquet(out).collect())
-    # The watermark (13 h behind the newest read) only covers block 1; blocks
-    # 2..20 are cut because their seqs follow block 1 without a gap.
-    assert blocks == list(range(1, 21))
+    assert sorted(r.block_no for r in spark.read.parquet(out).collect()) == [1, 2]
+    newer = (1, 61, EPOCH + dt.timedelta(hours=40), 0.5, EPOCH + dt.timedelta(hours=40))
+    _land(spark, [newer], schema, src)
+    _land(spark, [late], schema, src)
+    stateful.start_device_stream(spark, src, tmp, out, ckpt, "blocks").awaitTermination()
+    means = {r.block_no: r.mean_level for r in spark.read.parquet(out).collect()}
+    assert means.keys() == set(range(1, 7))
+    for block, mean in means.items():
+        assert abs(mean - (10 * block - 4.5) / 100) < 1e-6
