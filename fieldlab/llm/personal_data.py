@@ -186,8 +186,10 @@ def fit_field(documents: DataFrame, most: int = TRAINING_DOCUMENTS) -> Field:
         for batch in batches:
             texts = batch["text"].dropna().tolist()
             g = graph(texts, [base_spans(t) for t in texts])
+            # The patterns confirm a repeat but don't refute one that they miss.
+            known = g.skip[(g.labels[g.skip] > 0).sum(1) != 1]
             rows = [(None, float(y), x) for y, x in zip(g.labels, g.shapes.tolist())]
-            rows += [(link, float(n * g.labels[a] + g.labels[b]), None) for link, pairs in (("chain", g.chain), ("skip", g.skip)) for a, b in pairs]
+            rows += [(link, float(n * g.labels[a] + g.labels[b]), None) for link, pairs in (("chain", g.chain), ("skip", known)) for a, b in pairs]
             yield pd.DataFrame(rows, columns=["link", "label", "shape"])
 
     seen = bounded_sample(documents.select("doc_id", "text"), "doc_id", most).mapInPandas(observed, "link string, label double, shape array<double>").persist()
