@@ -187,8 +187,9 @@ def fit_field(documents: DataFrame, most: int = TRAINING_DOCUMENTS) -> Field:
             texts = batch["text"].dropna().tolist()
             g = graph(texts, [base_spans(t) for t in texts])
             # The patterns confirm a repeat but don't refute one that they miss.
-            known = g.skip[(g.labels[g.skip] > 0).sum(1) != 1]
-            rows = [(None, float(y), x) for y, x in zip(g.labels, g.shapes.tolist())]
+            mixed = (g.labels[g.skip] > 0).sum(1) == 1
+            known, unsure = g.skip[~mixed], set(g.skip[mixed].ravel()[g.labels[g.skip[mixed].ravel()] == 0].tolist())
+            rows = [(None, float(y), x) for i, (y, x) in enumerate(zip(g.labels, g.shapes.tolist())) if i not in unsure]
             rows += [(link, float(n * g.labels[a] + g.labels[b]), None) for link, pairs in (("chain", g.chain), ("skip", known)) for a, b in pairs]
             yield pd.DataFrame(rows, columns=["link", "label", "shape"])
 
