@@ -32,10 +32,10 @@ from fieldlab.llm.quality_rules import SPACE
 from fieldlab.session import materialize
 
 #: Words whose probabilities are sent to every task.
-FREQUENT_WORDS = 200_000
+FREQUENT_WORDS = 100_000
 DISCOUNT, STRENGTH = 0.6, 1.0
 #: Contexts of three bytes that have a restaurant; rarer ones use their parents'.
-CONTEXTS = 1 << 14
+CONTEXTS = 1 << 12
 SWEEPS = 3
 #: Added to every count of the smoothed unigram base.
 BASE_COUNT = 0.1
