@@ -1,11 +1,16 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
-Words are dishes of one restaurant whose customers are the corpus's tokens. A new table
+Words are dishes. Each word has a restaurant for the words that follow it, and all of
+these share one parent, whose customers are the corpus's tokens. A new table there
 draws its word from a spelling model: restaurants for three preceding bytes whose parents
 are the restaurants for two, one and none, down to equal chances. How many tables
 serve a dish is sampled by Gibbs sweeps of the Chinese restaurant process, and the
 predictive probabilities of several sweeps are averaged.
 
+A pair of words has its own table count if it makes up a certain share of all tokens,
+which bounds the number of such pairs at every size of the corpus; the customers of
+rarer pairs are served by the parent.
+
 Word counts cover all training texts. Spark counts and seats the words; only the
 spelling statistics, whose number the 256 byte values bound, pass through the driver.
 For scoring, the most frequent words (a bounded number) are sent to all tasks, and the
@@ -29,6 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlab.llm.quality_rules import SPACE
+from fieldlab.llm.shingles import codes_and_starts, mixed, token_codes
 from fieldlab.session import materialize
 
 #: Words whose probabilities are sent to every task.
@@ -37,6 +43,11 @@ DISCOUNT, STRENGTH = 0.6, 1.0
 #: Contexts of three bytes that have a restaurant; rarer ones use their parents'.
 CONTEXTS = 1 << 12
 SWEEPS = 3
+#: Pairs of words that make up this share of all tokens have their own tables. Counters
+#: that find them are two to this power, four times as many as there can be such pairs.
+PAIR_SHARE = 1e-6
+PAIR_BITS = 22
+SLICE = 1 << 16
 #: Added to every count of the smoothed unigram base.
 BASE_COUNT = 0.1
 
@@ -133,16 +144,120 @@ def sampled_spelling(codes: np.ndarray, counts: np.ndarray, rng: np.random.Gener
     return Spelling(symbol, two.reshape(k, k, k), contexts, three)
 
 
+def codes_of(words: list[bytes]) -> np.ndarray:
+    """The code of each word, as `token_codes` has it; the end's is 0."""
+    codes = np.zeros(len(words), np.uint64)
+    codes[[bool(w) for w in words]] = codes_and_starts(b" ".join(w for w in words if w))[0]
+    return codes
+
+
+def pair_codes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token the one before it, which is an end for a text's first, and a code
+    of the two."""
+    before = np.append(np.zeros(1, np.uint64), codes[:-1])
+    return before, mixed(before * np.uint64(3) + codes * np.uint64(5) + np.uint64(1))
+
+
+@dataclass
+class Followers:
+    """By how much a preceding word changes the log10 probability of a word: ``gains`` of
+    the ``pairs`` that have tables, and for other words ``losses`` by preceding word."""
+
+    pairs: np.ndarray
+    gains: np.ndarray
+    contexts: np.ndarray
+    losses: np.ndarray
+
+    def changes(self, texts: list[str | None]) -> np.ndarray:
+        """The sum of the changes over each text's tokens."""
+        if not len(self.pairs):
+            return np.zeros(len(texts))
+        sums = [np.zeros(0)]
+        for codes, sizes in token_codes(texts):
+            before, pairs = pair_codes(codes)
+            at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+            context = np.minimum(np.searchsorted(self.contexts, before), len(self.contexts) - 1)
+            loss = np.where(self.contexts[context] == before, self.losses[context], 0.0)
+            change = np.where(self.pairs[at] == pairs, self.gains[at], loss)
+            sums.append(np.add.reduceat(change, np.cumsum(sizes) - sizes))
+        return np.concatenate(sums)
+
+
+def frequent_pairs(texts: DataFrame, least: int) -> DataFrame:
+    """Pairs of tokens that occur ``least`` times or more: ``pair``, ``before``, ``code``
+    and ``n``. Counters over all texts first tell which pairs can be frequent enough."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(1 << PAIR_BITS, np.int64)
+        for batch in batches:
+            for codes, _ in token_codes(batch["text"].tolist()):
+                np.add.at(counts, (pair_codes(codes)[1] >> np.uint64(64 - PAIR_BITS)).astype(np.int64), 1)
+        parts = np.minimum(counts, least).astype("<u4").reshape(-1, SLICE)
+        yield pd.DataFrame({"slice": range(len(parts)), "counts": [p.tobytes() for p in parts]})
+
+    def enough(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, counts in zip(batch["slice"], batch["counts"]):
+                sums[at] = sums.get(at, 0) + np.frombuffer(counts, "<u4").astype(np.int64)
+        yield pd.DataFrame({"slice": list(sums), "often": [np.packbits(s >= least).tobytes() for s in sums.values()]})
+
+    often = np.zeros(1 << PAIR_BITS, bool)
+    for row in texts.mapInPandas(count, "slice int, counts binary").repartition("slice").mapInPandas(enough, "slice int, often binary").collect():
+        often[row["slice"] * SLICE :][:SLICE] = np.unpackbits(np.frombuffer(row["often"], np.uint8))
+    shared = texts.sparkSession.sparkContext.broadcast(often)
+
+    def exact(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for codes, _ in token_codes(batch["text"].tolist()):
+                before, pairs = pair_codes(codes)
+                here = np.flatnonzero(shared.value[(pairs >> np.uint64(64 - PAIR_BITS)).astype(np.int64)])
+                found, first, n = np.unique(pairs[here], return_index=True, return_counts=True)
+                yield pd.DataFrame({"pair": found.view(np.int64), "before": before[here][first].view(np.int64), "code": codes[here][first].view(np.int64), "n": n})
+
+    counted = texts.mapInPandas(exact, "pair long, before long, code long, n long").groupBy("pair", "before", "code")
+    return counted.agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+
+def fit_followers(texts: DataFrame, words: DataFrame, tokens: int, rng: np.random.Generator, sweeps: int = SWEEPS) -> Followers:
+    """Seat the frequent pairs of ``texts`` in their first words' restaurants, under the
+    parent's chances in ``words`` (code, count, log_chance)."""
+    pairs = frequent_pairs(texts, max(1, int(np.ceil(PAIR_SHARE * tokens))))
+    # There are at most 1 / PAIR_SHARE rows.
+    rows = (
+        pairs.join(words.select("code", "log_chance"), "code")
+        .join(words.select(F.col("code").alias("before"), F.col("count").alias("customers")), "before")
+        .select("pair", "before", "n", "customers", "log_chance")
+        .toPandas()
+        .sort_values("pair")
+    )
+    contexts, first, at = np.unique(rows["before"].to_numpy().view(np.uint64), return_index=True, return_inverse=True)
+    n, all_customers = rows["n"].to_numpy(), rows["customers"].to_numpy()[first].astype(float)
+    parent = 10.0 ** rows["log_chance"].to_numpy()
+    tables, own, passed = np.ones(len(n)), np.zeros(len(n)), np.zeros(len(contexts))
+    for _ in range(sweeps):
+        left = STRENGTH + all_customers - np.bincount(at, n - DISCOUNT * tables, len(contexts))
+        tables = seated(rng, n, left[at] * parent)
+        kept = (n - DISCOUNT * tables) / (STRENGTH + all_customers)[at]
+        own += kept / sweeps
+        passed += (1 - np.bincount(at, kept, len(contexts))) / sweeps
+    codes = rows["pair"].to_numpy().view(np.uint64)
+    order = np.argsort(codes)
+    gains = np.log10(own + passed[at] * parent) - np.log10(parent)
+    return Followers(codes[order], gains[order].astype(np.float32), contexts, np.log10(passed).astype(np.float32))
+
+
 @dataclass
 class Model:
-    """``words`` (word, count, log_chance), and what unseen words need: the log10 share
-    of new tables among customers and the spelling model."""
+    """``words`` (word, count, log_chance), what unseen words need (the log10 share of new
+    tables among customers and the spelling model), and the words' ``followers``."""
 
     words: DataFrame
     tokens: int
     distinct: int
     log_new: float
     spelling: Spelling
+    followers: Followers
 
 
 def fit_language_model(texts: DataFrame, sweeps: int = SWEEPS, seed: int = 11) -> Model:
@@ -182,10 +297,11 @@ def fit_language_model(texts: DataFrame, sweeps: int = SWEEPS, seed: int = 11) -
             counts, chances = batch["count"].to_numpy(), spelling.log_chances(batch["word"].tolist())
             tables = np.mean([seat(counts, chances, rng, new) for _ in range(sweeps)], axis=0)
             chance = (counts - discount * tables + (STRENGTH + discount * new) * 10.0**chances) / (STRENGTH + tokens)
-            yield batch.assign(log_chance=np.log10(chance))
+            yield batch.assign(log_chance=np.log10(chance), code=codes_of(batch["word"].tolist()).view(np.int64))
 
-    known = materialize(words.mapInPandas(predict, "word binary, count long, log_chance double"), "known")
-    return Model(known, tokens, distinct, float(np.log10((STRENGTH + discount * new) / (STRENGTH + tokens))), spelling)
+    known = materialize(words.mapInPandas(predict, "word binary, count long, log_chance double, code long"), "known")
+    followers = fit_followers(texts.select("text"), known, tokens, np.random.default_rng([seed, sweeps]))
+    return Model(known, tokens, distinct, float(np.log10((STRENGTH + discount * new) / (STRENGTH + tokens))), spelling, followers)
 
 
 def score_texts(documents: DataFrame, model: Model, frequent: int = FREQUENT_WORDS) -> DataFrame:
@@ -194,11 +310,11 @@ def score_texts(documents: DataFrame, model: Model, frequent: int = FREQUENT_WOR
     log10 probabilities of the whole text. Rows with equal doc_ids are scored one by one."""
     top = model.words.orderBy(F.desc("count"), "word").limit(frequent).toPandas()
     log_all = float(np.log10(model.tokens + BASE_COUNT * (model.distinct + 1)))
-    shared = documents.sparkSession.sparkContext.broadcast((top["word"].tolist(), np.log10(top["count"].to_numpy() + BASE_COUNT) - log_all, top["log_chance"].to_numpy(), model.spelling))
+    shared = documents.sparkSession.sparkContext.broadcast((top["word"].tolist(), np.log10(top["count"].to_numpy() + BASE_COUNT) - log_all, top["log_chance"].to_numpy(), model.spelling, model.followers))
     log_new = model.log_new
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, base, chance, spelling = shared.value
+        words, base, chance, spelling, followers = shared.value
         find = {w: i for i, w in enumerate(words)}.get
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
@@ -219,7 +335,7 @@ def score_texts(documents: DataFrame, model: Model, frequent: int = FREQUENT_WOR
                     "n_tokens": np.concatenate([sizes, np.zeros(len(rare), np.int64)]),
                     "n_known": np.concatenate([np.bincount(own[hit], minlength=len(texts)), np.zeros(len(rare), np.int64)]),
                     "base": np.concatenate([total(base), np.full(len(rare), np.log10(BASE_COUNT) - log_all)]),
-                    "score": np.concatenate([total(chance), log_new + spelling.log_chances(left)]),
+                    "score": np.concatenate([total(chance) + followers.changes(some["text"].tolist()), log_new + spelling.log_chances(left)]),
                 })
                 row += len(texts)
 

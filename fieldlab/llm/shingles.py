@@ -9,6 +9,7 @@ billion share a code with a chance of about one in forty.
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -34,7 +35,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _word_codes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+def codes_and_starts(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The codes of the words in ``data`` and where they start."""
     space = np.frombuffer(b"\1" + data.translate(SPACES) + b"\1", np.uint8)
     edge = np.flatnonzero(space[1:] != space[:-1])
@@ -52,7 +53,7 @@ def shingle_sets(texts: list[str], width: int) -> list[np.ndarray]:
         some.append(text.encode("utf-8", "surrogatepass").lower())
         size += len(some[-1])
         if size >= CHARS_AT_ONCE or i == len(texts):
-            codes, start = _word_codes(b" ".join(some))
+            codes, start = codes_and_starts(b" ".join(some))
             first = np.searchsorted(start, np.cumsum([0, *(len(t) + 1 for t in some)])).tolist()
             parts = np.zeros(max(0, len(codes) - width + 1), np.uint64)
             for k in range(width):
@@ -73,5 +74,19 @@ def word_codes(texts: list[str | None]) -> list[np.ndarray]:
     out = []
     for text in texts:
         data = (text or "").encode("utf-8", "surrogatepass").lower()
-        out.append(_word_codes(data)[0] if data else np.zeros(0, np.uint64))
+        out.append(codes_and_starts(data)[0] if data else np.zeros(0, np.uint64))
     return out
+
+
+def token_codes(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The codes of all texts' words in order, with a 0 at each text's end, and the
+    number of codes of each text; some texts at a time."""
+    some, size = [], 0
+    for i, text in enumerate(texts, 1):
+        some.append((text or "").encode("utf-8", "surrogatepass").lower())
+        size += len(some[-1])
+        if size >= CHARS_AT_ONCE or i == len(texts):
+            codes, start = codes_and_starts(b" ".join(some))
+            first = np.searchsorted(start, np.cumsum([0, *(len(t) + 1 for t in some)]))
+            yield np.insert(codes, first[1:], 0), np.diff(first) + 1
+            some, size = [], 0

@@ -6,10 +6,11 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fieldlab.llm.language_model import score_corpus
+from fieldlab.llm.language_model import fit_language_model, pair_codes, score_corpus, score_texts
 from fieldlab.llm.personal_data import added_spans, base_spans, find_personal_data, fit_field, masked, written
 from fieldlab.llm.quality_classifier import classify_quality
 from fieldlab.llm.quality_rules import apply_quality_rules
@@ -100,6 +101,20 @@ def test_language_model_counts_and_prefers_known_text(documents):
         assert r.score < 0
 
 
+def test_language_model_knows_which_words_follow(documents):
+    model = fit_language_model(documents(["red fox", "blue whale", None] * 20).select("text"))
+    scores = {r.doc_id: r.score for r in score_texts(documents(["red fox", "red whale"]), model).collect()}
+    assert scores[0] > scores[1] + 0.5
+    words, found = {bytes(r.word): r for r in model.words.collect()}, model.followers
+    total = 0.0
+    for row in words.values():
+        pair = pair_codes(np.array([words[b"red"].code, row.code], np.int64).view(np.uint64))[1][1]
+        change = found.gains[found.pairs == pair] if pair in found.pairs else found.losses[found.contexts == np.uint64(words[b"red"].code % 2**64)]
+        total += 10 ** (row.log_chance + float(change[0]))
+    assert 0.9 < total <= 1.0001
+    assert score_corpus(documents(["a"]).where("false"), fold("doc_id", 10) == 0).isEmpty()
+
+
 def test_classifiers_learn_and_survive_missing_labels(spark, documents):
     plain = sentences(8, 300)
     texts = [t + " you vilewort" if i % 5 == 0 else t.replace(" ", "## ") if i % 5 == 1 else t for i, t in enumerate(plain)] + ODD
