@@ -59,7 +59,7 @@ def activity_windowing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_activity_windows(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the window table, clustered by experiment."""
-    activity_windowing(spark, data_dir).write.mode("overwrite").parquet(out_dir)
+    activity_windowing(spark, data_dir).write.parquet(out_dir)
 
 
 WINDOWS_CTES = """

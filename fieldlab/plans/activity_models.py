@@ -60,9 +60,9 @@ def train_activity_tree(spark: SparkSession, data_dir: str, out_dir: str) -> Non
     """Fit the tree and write the model, the test predictions and the rules."""
     points = labelled_points(spark, data_dir)
     model, data = fit_activity_tree(points)
-    model.write().overwrite().save(f"{out_dir}/model")
-    tree_predictions(model, data).write.mode("overwrite").parquet(f"{out_dir}/predictions")
-    _rules(spark, data_dir, model).write.mode("overwrite").parquet(f"{out_dir}/rules")
+    model.write().save(f"{out_dir}/model")
+    tree_predictions(model, data).write.parquet(f"{out_dir}/predictions")
+    _rules(spark, data_dir, model).write.parquet(f"{out_dir}/rules")
 
 
 def activity_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,6 +146,6 @@ def train_activity_regression(spark: SparkSession, data_dir: str, out_dir: str)
     """Fit the weights, write them and the test predictions."""
     points = labelled_points(spark, data_dir)
     weights = linear.least_squares(_linear_factor(points), FEATURE_COUNT)
-    _weights_table(spark, data_dir, weights).write.mode("overwrite").parquet(f"{out_dir}/weights")
-    _scores(points, weights).write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    _weights_table(spark, data_dir, weights).write.parquet(f"{out_dir}/weights")
+    _scores(points, weights).write.parquet(f"{out_dir}/predictions")
 

@@ -70,8 +70,8 @@ def census_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_census_clean(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the typed table and the quarantined records with their reason."""
     cleaned, quarantined = clean_and_quarantine(records(spark, data_dir))
-    cleaned.write.mode("overwrite").parquet(f"{out_dir}/records")
-    quarantined.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    cleaned.write.parquet(f"{out_dir}/records")
+    quarantined.write.parquet(f"{out_dir}/quarantine")
 
 
 CENSUS_CLEAN_SQL = """

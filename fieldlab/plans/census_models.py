@@ -140,18 +140,18 @@ def train_income_classifier(spark: SparkSession, data_dir: str, out_dir: str) ->
     """Fit everything and write the encoder, both models, the fold assignments,
     the test predictions and the class counts per split."""
     prepared = prepare(spark, data_dir)
-    prepared.encoder.write().overwrite().save(f"{out_dir}/encoder")
-    prepared.train.select("record_id", "fold").write.mode("overwrite").parquet(f"{out_dir}/folds")
+    prepared.encoder.write().save(f"{out_dir}/encoder")
+    prepared.train.select("record_id", "fold").write.parquet(f"{out_dir}/folds")
     base = logistic(BASE_REG).fit(prepared.train)
-    base.write().overwrite().save(f"{out_dir}/base_model")
+    base.write().save(f"{out_dir}/base_model")
     cv_model = cross_validate(prepared)
     best = _best_reg(cv_model)
     tuned = _refitted(cv_model, best, prepared)
-    tuned.write().overwrite().save(f"{out_dir}/tuned_model")
+    tuned.write().save(f"{out_dir}/tuned_model")
     tuned.transform(prepared.test).select(
         "record_id", "label", "prediction", vector_to_array("probability")[1].alias("probability")
-    ).write.mode("overwrite").parquet(f"{out_dir}/test_predictions")
-    labelled_split(spark, data_dir).groupBy("split", "label").count().write.mode("overwrite").parquet(
+    ).write.parquet(f"{out_dir}/test_predictions")
+    labelled_split(spark, data_dir).groupBy("split", "label").count().write.parquet(
         f"{out_dir}/class_counts"
     )
     prepared.train.unpersist()

@@ -73,13 +73,12 @@ def thermistor_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_thermistor_temperature(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write the temperature table, clustered by device and sorted by block."""
+    """Write the temperature table to a new folder, in ranges of device and block."""
     (
         thermistor_temperature(spark, data_dir)
-        .repartition("device_id")
+        .repartitionByRange("device_id", "block_no")
         .sortWithinPartitions("device_id", "block_no")
-        .write.mode("overwrite")
-        .parquet(out_dir)
+        .write.parquet(out_dir)
     )
 
 
@@ -139,7 +138,7 @@ def sound_peak_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_sound_peak_alerts(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the alert table."""
-    sound_peak_alerts(spark, data_dir).write.mode("overwrite").parquet(out_dir)
+    sound_peak_alerts(spark, data_dir).write.parquet(out_dir)
 
 
 SOUND_PEAK_ALERTS_SQL = "WITH RECURSIVE " + _KIND_BLOCKS_CTES.format(kind="sound") + """,

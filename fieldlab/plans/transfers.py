@@ -26,9 +26,9 @@ def transfer_receive_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_receive_outputs(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the per-transfer report, the break log and the resend list."""
     frames, manifest = _tables(spark, data_dir)
-    fr.transfer_report(frames, manifest).write.mode("overwrite").parquet(f"{out_dir}/report")
-    fr.sequence_breaks(frames, manifest).write.mode("overwrite").parquet(f"{out_dir}/breaks")
-    fr.missing_frames(frames, manifest).write.mode("overwrite").parquet(f"{out_dir}/resend")
+    fr.transfer_report(frames, manifest).write.parquet(f"{out_dir}/report")
+    fr.sequence_breaks(frames, manifest).write.parquet(f"{out_dir}/breaks")
+    fr.missing_frames(frames, manifest).write.parquet(f"{out_dir}/resend")
 
 
 def sequence_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +44,8 @@ def missing_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_resend_list(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write the resend list, clustered by transfer."""
-    missing_frames(spark, data_dir).repartition("transfer_id").write.mode("overwrite").parquet(out_dir)
+    """Write the resend list to a new folder, in ranges of transfer and frame."""
+    missing_frames(spark, data_dir).repartitionByRange("transfer_id", "frame_id").write.parquet(out_dir)
 
 
 def merge_retransmits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,13 +67,13 @@ def reassemble_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_reassembled_files(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write rebuilt files as chunk rows, one folder per transfer."""
+    """Write rebuilt files as chunk rows to a new folder, with one folder per transfer.
+    A long file's chunks are written by several tasks."""
     (
         reassemble_files(spark, data_dir)
-        .repartition("transfer_id")
+        .repartitionByRange("transfer_id", "chunk_no")
         .sortWithinPartitions("transfer_id", "chunk_no")
-        .write.mode("overwrite")
-        .partitionBy("transfer_id")
+        .write.partitionBy("transfer_id")
         .parquet(out_dir)
     )
 
@@ -111,7 +111,7 @@ def frame_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_quarantine(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write flagged frames to a quarantine table partitioned by reason."""
-    frame_validation(spark, data_dir).write.mode("overwrite").partitionBy("reason").parquet(out_dir)
+    frame_validation(spark, data_dir).write.partitionBy("reason").parquet(out_dir)
 
 
 _REPLAY_CTES = """

@@ -209,7 +209,7 @@ def finish_device_stream(spark: SparkSession, source_dir: str, data_dir: str, ou
     rest = complete.join(last, "device_id", "left").where(
         F.col("_last").isNull() | (F.col("block_no") > F.col("_last"))
     ).drop("_last")
-    rest.write.mode("overwrite").parquet(flush_dir)
+    rest.write.parquet(flush_dir)
     return spark.read.parquet(out_dir).unionByName(spark.read.parquet(flush_dir))
 
 
