@@ -117,10 +117,15 @@ class Graph:
 
 
 def graph(texts: list[str], bases: list[list[Span]]) -> Graph:
-    """Build the field's graph; each repeated token is linked to its last occurrence."""
+    """Build the field's graph.
+
+    Tokens that repeat each other are linked to the first one that a pattern labels, of
+    each label, or to the first of all if there is none. So what a pattern finds is one
+    link away from every repeat, however many there are.
+    """
     tokens, labels, shapes, chain, skip = [], [], [], [], []
     for i, (text, base) in enumerate(zip(texts, bases)):
-        last, end = {}, -2
+        repeats, end = {}, -2
         by_start, k = sorted(base, key=lambda s: s[1]), 0
         for m in candidates(text):
             me, (start, stop) = len(tokens), m.span()
@@ -132,10 +137,11 @@ def graph(texts: list[str], bases: list[list[Span]]) -> Graph:
             if start - end == 1:
                 chain.append((me - 1, me))
             if key := repeat_key(m[0]):
-                if key in last:
-                    skip.append((last[key], me))
-                last[key] = me
+                repeats.setdefault(key, []).append(me)
             end = stop
+        for same in repeats.values():
+            firsts = {labels[k]: k for k in reversed(same) if labels[k]} or {0: same[0]}
+            skip += [(first, k) for first in firsts.values() for k in same if k != first]
     pairs = lambda x: np.array(x, np.int64).reshape(-1, 2)
     return Graph(tokens, np.array(labels, np.int64), np.array(shapes, float).reshape(len(tokens), len(shape("0"))), pairs(chain), pairs(skip))
 
@@ -150,9 +156,10 @@ class Field:
     chain: np.ndarray
     skip: np.ndarray
 
-    def label_probabilities(self, g: Graph, rounds: int = 8) -> np.ndarray:
+    def label_probabilities(self, g: Graph, still: float = 1e-3, rounds: int = 500) -> np.ndarray:
         """Each token's label probabilities after loopy message passing; tokens in base
-        spans keep their label."""
+        spans keep their label. Messages are passed until none changes by more than
+        ``still``; ``rounds`` only ends those that would swing for ever."""
         own = g.shapes @ self.weights.T + self.bias
         fixed = np.flatnonzero(g.labels)
         own[fixed] = -30.0
@@ -166,9 +173,12 @@ class Field:
         for _ in range(rounds if len(a) else 0):
             back = np.concatenate([messages[half:], messages[:half]])
             sent = _log_sum((belief[a] - back)[:, :, None] + together, 1)[:, 0]
-            messages = 0.5 * messages + 0.5 * (sent - _log_sum(sent))
+            change = sent - _log_sum(sent) - messages
+            messages = messages + 0.5 * change
             belief = own.copy()
             np.add.at(belief, b, messages)
+            if np.abs(change).max() <= still:
+                break
         return np.exp(belief - _log_sum(belief))
 
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldlab.llm.language_model import fit_language_model, pair_codes, score_corpus, score_texts
-from fieldlab.llm.personal_data import added_spans, base_spans, find_personal_data, fit_field, masked, written
+from fieldlab.llm.personal_data import KINDS, Field, added_spans, base_spans, find_personal_data, fit_field, masked, shape, written
 from fieldlab.llm.quality_classifier import classify_quality
 from fieldlab.llm.quality_rules import apply_quality_rules
 from fieldlab.llm.search import search
@@ -88,6 +88,14 @@ def test_personal_data_is_found_repeated_and_masked(documents):
     assert find_personal_data(table).count() == 5 + len(ODD)
 
 
+def test_every_repeat_of_a_number_is_found():
+    # A made-up number, given once as the pattern wants it and then many times without its plus sign.
+    text = "Call +19885552485" + ", or 19885552485 again" * 40
+    n = len(KINDS) + 1
+    field = Field(np.zeros((n, len(shape("0")))), np.zeros(n), np.zeros((n, n)), 4.0 * np.eye(n))
+    assert len(added_spans([text], [base_spans(text)], field)[0]) == 40
+
+
 def test_language_model_counts_and_prefers_known_text(documents):
     texts = sentences(6, 60) + ODD
     rows = score_corpus(documents(texts), fold("doc_id", 10) == 0).collect()
