@@ -7,14 +7,16 @@ are the restaurants for two, one and none, down to equal chances. How many table
 serve a dish is sampled by Gibbs sweeps of the Chinese restaurant process, and the
 predictive probabilities of several sweeps are averaged.
 
-A pair of words has its own table count if it makes up a certain share of all tokens,
-which bounds the number of such pairs at every size of the corpus; the customers of
-rarer pairs are served by the parent.
+Every word and every pair of words in the training texts has its customers and tables,
+in tables that Spark counts and seats; only the spelling statistics, whose number the
+256 byte values bound, pass through the driver. For scoring, the most frequent words and
+pairs (a bounded number) are sent to all tasks, and the tokens that are left meet their
+chances in a join.
 
-Word counts cover all training texts. Spark counts and seats the words; only the
-spelling statistics, whose number the 256 byte values bound, pass through the driver.
-For scoring, the most frequent words (a bounded number) are sent to all tasks, and the
-tokens that are left meet their counts in a join.
+The chance of a word after another is ``passed * parent + own``: what the first word's
+restaurant passes to the parent, and what the pair's own customers add. Its logarithm is
+summed in three parts: the parent's chance, what is passed, which depends on the first
+word alone, and the gain of a pair that was seen.
 
 A text's tokens are its words, runs of characters other than ASCII white space with A-Z
 in lower case, and one end, which is the empty word.
@@ -40,14 +42,11 @@ from fieldlab.session import materialize
 #: Words whose probabilities are sent to every task.
 FREQUENT_WORDS = 100_000
 DISCOUNT, STRENGTH = 0.6, 1.0
-#: Contexts of three bytes that have a restaurant; rarer ones use their parents'.
-CONTEXTS = 1 << 12
 SWEEPS = 3
-#: Pairs of words that make up this share of all tokens have their own tables. Counters
-#: that find them are two to this power, four times as many as there can be such pairs.
+#: Pairs of words that make up this share of all tokens are sent to every task.
 PAIR_SHARE = 1e-6
-PAIR_BITS = 22
-SLICE = 1 << 16
+#: Tokens whose pairs are counted at once.
+TOKENS_AT_ONCE = 1 << 21
 #: Added to every count of the smoothed unigram base.
 BASE_COUNT = 0.1
 
@@ -72,14 +71,16 @@ def seated(rng: np.random.Generator, customers: np.ndarray, opening: np.ndarray,
 
 @dataclass
 class Spelling:
-    """log10 probability of a byte after two others, and after three for the ``contexts``
-    that have a restaurant; ``symbol`` numbers the bytes seen, and all others share the
-    last number."""
+    """log10 probability of a byte after two others; of the four bytes in ``codes``, that of
+    the last after three; and what the three bytes in ``contexts`` pass to the two for other
+    bytes. ``symbol`` numbers the bytes seen, and all others share the last number."""
 
     symbol: np.ndarray
     after_two: np.ndarray
-    contexts: np.ndarray
+    codes: np.ndarray
     after_three: np.ndarray
+    contexts: np.ndarray
+    passed: np.ndarray
 
     def log_chances(self, words: list[bytes]) -> np.ndarray:
         """log10 probability of each word's bytes and its end."""
@@ -87,12 +88,17 @@ class Spelling:
             return np.zeros(0)
         codes, first = spelled(words)
         a, b, c = (self.symbol[(codes >> s) & 255] for s in (16, 8, 0))
-        chances = self.after_two[a, b, c]
-        if len(self.contexts):
-            at = np.minimum(np.searchsorted(self.contexts, codes >> 8), len(self.contexts) - 1)
-            own = np.flatnonzero(self.contexts[at] == codes >> 8)
-            chances[own] = self.after_three[at[own], c[own]]
-        return np.add.reduceat(chances, first)
+        chances = self.after_two[a, b, c] + found(self.contexts, self.passed, codes >> 8)
+        own = found(self.codes, self.after_three, codes)
+        return np.add.reduceat(np.where(own < 0, own, chances), first)
+
+
+def found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The values of the wanted keys, which are sorted; 0 for missing ones."""
+    if not len(keys):
+        return np.zeros(len(wanted))
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], 0.0)
 
 
 def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -106,42 +112,41 @@ def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sampled_spelling(codes: np.ndarray, counts: np.ndarray, rng: np.random.Generator, sweeps: int = 6) -> Spelling:
-    """The spelling restaurants' averaged predictions after Gibbs sweeps over all levels."""
+    """The spelling restaurants' averaged predictions after Gibbs sweeps over all levels,
+    from the sorted ``codes`` of four bytes and their ``counts``."""
     seen = np.unique(np.concatenate([*((codes >> s) & 255 for s in (0, 8, 16, 24)), [32]]))
     symbol = np.full(256, len(seen), np.int64)
     symbol[seen] = np.arange(len(seen))
     k = len(seen) + 1
-    after, at = np.unique(codes >> 8, return_inverse=True)
-    often = np.bincount(at, counts, len(after))
-    contexts = np.sort(after[np.argsort(-often, kind="stable")[:CONTEXTS]])
-    parent = symbol[(contexts >> 8) & 255] * k + symbol[contexts & 255]
-    here = np.isin(codes >> 8, contexts)
-    customers = np.zeros((len(contexts), k))
-    customers[np.searchsorted(contexts, codes[here] >> 8), symbol[codes[here] & 255]] = counts[here]
-    direct = np.zeros((k * k, k))
-    np.add.at(direct, (symbol[(codes[~here] >> 16) & 255] * k + symbol[(codes[~here] >> 8) & 255], symbol[codes[~here] & 255]), counts[~here])
+    contexts, at = np.unique(codes >> 8, return_inverse=True)
+    customers = np.bincount(at, counts, len(contexts))
+    parent = (symbol[(codes >> 16) & 255] * k + symbol[(codes >> 8) & 255], symbol[codes & 255])
     # The restaurant above each one of a level, and the customers that each level has.
-    above = [None, np.zeros(k, np.int64), np.tile(np.arange(k), k), parent]
-    levels = [np.zeros((1, k)), np.zeros((k, k)), direct, customers]
-    tables = [np.minimum(x, 1) for x in levels]
-    sums, kept = [np.zeros_like(direct), np.zeros_like(customers)], 0
+    above = [None, np.zeros(k, np.int64), np.tile(np.arange(k), k)]
+    levels = [np.zeros((1, k)), np.zeros((k, k)), np.zeros((k * k, k))]
+    tables, last = [np.zeros_like(x) for x in levels], np.minimum(counts, 1)
+    two, three, passed, kept = np.zeros_like(levels[2]), np.zeros(len(codes)), np.zeros(len(contexts)), 0
     for sweep in range(sweeps):
         for level in (2, 1, 0):
-            levels[level] = direct.copy() if level == 2 else np.zeros_like(levels[level])
-            np.add.at(levels[level], above[level + 1], tables[level + 1])
+            levels[level] = np.zeros_like(levels[level])
+            np.add.at(levels[level], *((parent, last) if level == 2 else (above[level + 1], tables[level + 1])))
             tables[level] = np.clip(tables[level], levels[level] > 0, levels[level])
         chance = np.full((1, k), 1 / 256)
-        for level in range(4):
+        for level in range(3):
             drawn = chance if level == 0 else chance[above[level]]
             opening = (STRENGTH + DISCOUNT * tables[level].sum(1, keepdims=True)) * drawn
             tables[level] = seated(rng, levels[level].ravel(), opening.ravel()).reshape(drawn.shape)
             opening = (STRENGTH + DISCOUNT * tables[level].sum(1, keepdims=True)) * drawn
             chance = (levels[level] - DISCOUNT * tables[level] + opening) / (STRENGTH + levels[level].sum(1, keepdims=True))
-            if level >= 2 and sweep >= sweeps // 2:
-                sums[level - 2] += chance
-        kept += sweep >= sweeps // 2
-    two, three = (np.log10(x / kept).astype(np.float32) for x in sums)
-    return Spelling(symbol, two.reshape(k, k, k), contexts, three)
+        last = seated(rng, counts, (STRENGTH + DISCOUNT * np.bincount(at, last, len(contexts)))[at] * chance[parent])
+        if sweep >= sweeps // 2:
+            share = (STRENGTH + DISCOUNT * np.bincount(at, last, len(contexts))) / (STRENGTH + customers)
+            two += chance
+            three += (counts - DISCOUNT * last) / (STRENGTH + customers)[at] + share[at] * chance[parent]
+            passed += share
+            kept += 1
+    two, three, passed = (np.log10(x / kept).astype(np.float32) for x in (two, three, passed))
+    return Spelling(symbol, two.reshape(k, k, k), codes, three, contexts, passed)
 
 
 def codes_of(words: list[bytes]) -> np.ndarray:
@@ -151,113 +156,101 @@ def codes_of(words: list[bytes]) -> np.ndarray:
     return codes
 
 
-def pair_codes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each token the one before it, which is an end for a text's first, and a code
-    of the two."""
-    before = np.append(np.zeros(1, np.uint64), codes[:-1])
-    return before, mixed(before * np.uint64(3) + codes * np.uint64(5) + np.uint64(1))
+def preceding(codes: np.ndarray) -> np.ndarray:
+    """For each token the one before it, which is an end for a text's first."""
+    return np.append(np.zeros(1, np.uint64), codes[:-1])
 
 
-@dataclass
-class Followers:
-    """By how much a preceding word changes the log10 probability of a word: ``gains`` of
-    the ``pairs`` that have tables, and for other words ``losses`` by preceding word."""
+def pair_code(before: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """A code for each two tokens."""
+    return mixed(before * np.uint64(3) + codes * np.uint64(5) + np.uint64(1))
 
-    pairs: np.ndarray
-    gains: np.ndarray
-    contexts: np.ndarray
-    losses: np.ndarray
-
-    def changes(self, texts: list[str | None]) -> np.ndarray:
-        """The sum of the changes over each text's tokens."""
-        if not len(self.pairs):
-            return np.zeros(len(texts))
-        sums = [np.zeros(0)]
-        for codes, sizes in token_codes(texts):
-            before, pairs = pair_codes(codes)
-            at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-            context = np.minimum(np.searchsorted(self.contexts, before), len(self.contexts) - 1)
-            loss = np.where(self.contexts[context] == before, self.losses[context], 0.0)
-            change = np.where(self.pairs[at] == pairs, self.gains[at], loss)
-            sums.append(np.add.reduceat(change, np.cumsum(sizes) - sizes))
-        return np.concatenate(sums)
-
-
-def frequent_pairs(texts: DataFrame, least: int) -> DataFrame:
-    """Pairs of tokens that occur ``least`` times or more: ``pair``, ``before``, ``code``
-    and ``n``. Counters over all texts first tell which pairs can be frequent enough."""
+
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """How often (``n``) each token ``code`` follows the token ``before``."""
+
+    def counted(held: list[np.ndarray]) -> pd.DataFrame:
+        before, codes = np.concatenate(held, axis=1)
+        _, first, n = np.unique(pair_code(before, codes), return_index=True, return_counts=True)
+        return pd.DataFrame({"before": before[first].view(np.int64), "code": codes[first].view(np.int64), "n": n})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(1 << PAIR_BITS, np.int64)
+        held, size = [], 0
         for batch in batches:
             for codes, _ in token_codes(batch["text"].tolist()):
-                np.add.at(counts, (pair_codes(codes)[1] >> np.uint64(64 - PAIR_BITS)).astype(np.int64), 1)
-        parts = np.minimum(counts, least).astype("<u4").reshape(-1, SLICE)
-        yield pd.DataFrame({"slice": range(len(parts)), "counts": [p.tobytes() for p in parts]})
-
-    def enough(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for at, counts in zip(batch["slice"], batch["counts"]):
-                sums[at] = sums.get(at, 0) + np.frombuffer(counts, "<u4").astype(np.int64)
-        yield pd.DataFrame({"slice": list(sums), "often": [np.packbits(s >= least).tobytes() for s in sums.values()]})
+                held.append(np.stack([preceding(codes), codes]))
+                size += len(codes)
+                if size >= TOKENS_AT_ONCE:
+                    yield counted(held)
+                    held, size = [], 0
+        if held:
+            yield counted(held)
+
+    return texts.mapInPandas(count, "before long, code long, n long").groupBy("before", "code").agg(F.sum("n").alias("n"))
+
+
+def with_values(rows: DataFrame, key: str, values: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Join ``values`` (code, ...) to the code in ``key``. Those of ``frequent`` words are sent
+    to all tasks, so that no task has to take all rows of one word."""
+    values, frequent = values.withColumnRenamed("code", key), F.broadcast(frequent.select(F.col("code").alias(key)))
+    often = rows.join(F.broadcast(values.join(frequent, key)), key)
+    return often.unionByName(rows.join(frequent, key, "left_anti").join(values, key))
+
+
+def fit_followers(texts: DataFrame, words: DataFrame, frequent: DataFrame, seed: int, sweeps: int = SWEEPS) -> tuple[DataFrame, DataFrame]:
+    """Seat all pairs of tokens in their first words' restaurants, under the parent's
+    chances in ``words`` (code, log_chance).
+
+    Returns the ``tables`` of each restaurant by the first word's ``code``, and for each
+    ``pair`` its count ``n`` and ``gain``."""
+    pairs = materialize(count_pairs(texts), "pairs")
+    chances = words.select("code", "log_chance")
+    # A single customer always has one table.
+    single = materialize(pairs.groupBy(F.col("before").alias("code")).agg(F.count_if(F.col("n") == 1).alias("single"), F.count("*").alias("tables")), "single")
+    several = materialize(with_values(pairs.where("n > 1"), "code", chances, frequent), "several")
+    tables = single.select("code", F.col("tables").cast("double"))
+
+    def seatings(tables: DataFrame, sweep: int, draws: int) -> DataFrame:
+        def seat(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            rng = np.random.default_rng([seed, sweep, TaskContext.get().partitionId()])
+            for batch in batches:
+                opening = ((STRENGTH + DISCOUNT * batch["tables"]) * 10.0 ** batch["log_chance"]).to_numpy()
+                yield batch.assign(seated=np.mean([seated(rng, batch["n"].to_numpy(), opening) for _ in range(draws)], axis=0)).drop(columns="tables")
 
-    often = np.zeros(1 << PAIR_BITS, bool)
-    for row in texts.mapInPandas(count, "slice int, counts binary").repartition("slice").mapInPandas(enough, "slice int, often binary").collect():
-        often[row["slice"] * SLICE :][:SLICE] = np.unpackbits(np.frombuffer(row["often"], np.uint8))
-    shared = texts.sparkSession.sparkContext.broadcast(often)
+        return with_values(several, "before", tables, frequent).select("before", "code", "n", "log_chance", "tables").mapInPandas(seat, "before long, code long, n long, log_chance double, seated double")
 
-    def exact(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for codes, _ in token_codes(batch["text"].tolist()):
-                before, pairs = pair_codes(codes)
-                here = np.flatnonzero(shared.value[(pairs >> np.uint64(64 - PAIR_BITS)).astype(np.int64)])
-                found, first, n = np.unique(pairs[here], return_index=True, return_counts=True)
-                yield pd.DataFrame({"pair": found.view(np.int64), "before": before[here][first].view(np.int64), "code": codes[here][first].view(np.int64), "n": n})
+    def totals(seats: DataFrame) -> DataFrame:
+        sums = seats.groupBy(F.col("before").alias("code")).agg(F.sum("seated").alias("seated"))
+        return materialize(single.join(sums, "code", "left").select("code", (F.col("single") + F.coalesce("seated", F.lit(0.0))).alias("tables")), "tables")
 
-    counted = texts.mapInPandas(exact, "pair long, before long, code long, n long").groupBy("pair", "before", "code")
-    return counted.agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    for sweep in range(sweeps - 1):
+        tables = totals(seatings(tables, sweep, 1))
+    seats = materialize(seatings(tables, sweeps, sweeps), "seats")
+    tables = totals(seats)
 
+    def gain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            passed = (STRENGTH + DISCOUNT * batch["tables"]) * 10.0 ** batch["log_chance"]
+            codes = pair_code(*(batch[c].to_numpy().view(np.uint64) for c in ("before", "code")))
+            yield pd.DataFrame({"pair": codes.view(np.int64), "n": batch["n"], "gain": np.log10(1 + (batch["n"] - DISCOUNT * batch["seated"]) / passed)})
 
-def fit_followers(texts: DataFrame, words: DataFrame, tokens: int, rng: np.random.Generator, sweeps: int = SWEEPS) -> Followers:
-    """Seat the frequent pairs of ``texts`` in their first words' restaurants, under the
-    parent's chances in ``words`` (code, count, log_chance)."""
-    pairs = frequent_pairs(texts, max(1, int(np.ceil(PAIR_SHARE * tokens))))
-    # There are at most 1 / PAIR_SHARE rows.
-    rows = (
-        pairs.join(words.select("code", "log_chance"), "code")
-        .join(words.select(F.col("code").alias("before"), F.col("count").alias("customers")), "before")
-        .select("pair", "before", "n", "customers", "log_chance")
-        .toPandas()
-        .sort_values("pair")
-    )
-    contexts, first, at = np.unique(rows["before"].to_numpy().view(np.uint64), return_index=True, return_inverse=True)
-    n, all_customers = rows["n"].to_numpy(), rows["customers"].to_numpy()[first].astype(float)
-    parent = 10.0 ** rows["log_chance"].to_numpy()
-    tables, own, passed = np.ones(len(n)), np.zeros(len(n)), np.zeros(len(contexts))
-    for _ in range(sweeps):
-        left = STRENGTH + all_customers - np.bincount(at, n - DISCOUNT * tables, len(contexts))
-        tables = seated(rng, n, left[at] * parent)
-        kept = (n - DISCOUNT * tables) / (STRENGTH + all_customers)[at]
-        own += kept / sweeps
-        passed += (1 - np.bincount(at, kept, len(contexts))) / sweeps
-    codes = rows["pair"].to_numpy().view(np.uint64)
-    order = np.argsort(codes)
-    gains = np.log10(own + passed[at] * parent) - np.log10(parent)
-    return Followers(codes[order], gains[order].astype(np.float32), contexts, np.log10(passed).astype(np.float32))
+    alone = with_values(pairs.where("n = 1"), "code", chances, frequent).withColumn("seated", F.lit(1.0))
+    gains = with_values(seats.unionByName(alone), "before", tables, frequent).mapInPandas(gain, "pair long, n long, gain float")
+    return tables, materialize(gains, "gains")
 
 
 @dataclass
 class Model:
-    """``words`` (word, count, log_chance), what unseen words need (the log10 share of new
-    tables among customers and the spelling model), and the words' ``followers``."""
+    """``words`` (word, code, count, log_chance, and ``log_passed`` for the word after them),
+    what unseen words need (the log10 share of new tables among customers and the spelling
+    model), and the ``gains`` (pair, n, gain) of words that follow each other."""
 
     words: DataFrame
     tokens: int
     distinct: int
     log_new: float
     spelling: Spelling
-    followers: Followers
+    gains: DataFrame
 
 
 def fit_language_model(texts: DataFrame, sweeps: int = SWEEPS, seed: int = 11) -> Model:
@@ -300,8 +293,11 @@ def fit_language_model(texts: DataFrame, sweeps: int = SWEEPS, seed: int = 11) -
             yield batch.assign(log_chance=np.log10(chance), code=codes_of(batch["word"].tolist()).view(np.int64))
 
     known = materialize(words.mapInPandas(predict, "word binary, count long, log_chance double, code long"), "known")
-    followers = fit_followers(texts.select("text"), known, tokens, np.random.default_rng([seed, sweeps]))
-    return Model(known, tokens, distinct, float(np.log10((STRENGTH + discount * new) / (STRENGTH + tokens))), spelling, followers)
+    frequent = materialize(known.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).select("code"), "frequent")
+    tables, gains = fit_followers(texts.select("text"), known, frequent, seed)
+    passed = F.log10((STRENGTH + DISCOUNT * F.col("tables")) / (STRENGTH + F.col("count")))
+    known = materialize(known.join(tables, "code").withColumn("log_passed", passed).drop("tables"), "followed")
+    return Model(known, tokens, distinct, float(np.log10((STRENGTH + discount * new) / (STRENGTH + tokens))), spelling, gains)
 
 
 def score_texts(documents: DataFrame, model: Model, frequent: int = FREQUENT_WORDS) -> DataFrame:
@@ -310,11 +306,15 @@ def score_texts(documents: DataFrame, model: Model, frequent: int = FREQUENT_WOR
     log10 probabilities of the whole text. Rows with equal doc_ids are scored one by one."""
     top = model.words.orderBy(F.desc("count"), "word").limit(frequent).toPandas()
     log_all = float(np.log10(model.tokens + BASE_COUNT * (model.distinct + 1)))
-    shared = documents.sparkSession.sparkContext.broadcast((top["word"].tolist(), np.log10(top["count"].to_numpy() + BASE_COUNT) - log_all, top["log_chance"].to_numpy(), model.spelling, model.followers))
+    # There are at most 1 / PAIR_SHARE rows.
+    often = model.gains.where(F.col("n") >= PAIR_SHARE * model.tokens).select("pair", "gain").toPandas()
+    pairs, order = often["pair"].to_numpy().view(np.uint64), np.argsort(often["pair"].to_numpy().view(np.uint64))
+    chances = (top["log_chance"] + top["log_passed"]).to_numpy()
+    shared = documents.sparkSession.sparkContext.broadcast((top["word"].tolist(), np.log10(top["count"].to_numpy() + BASE_COUNT) - log_all, chances, model.spelling, pairs[order], often["gain"].to_numpy()[order]))
     log_new = model.log_new
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, base, chance, spelling, followers = shared.value
+        words, base, chance, spelling, pairs, gains = shared.value
         find = {w: i for i, w in enumerate(words)}.get
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
@@ -328,19 +328,28 @@ def score_texts(documents: DataFrame, model: Model, frequent: int = FREQUENT_WOR
                 hit, rare = at >= 0, np.flatnonzero(at < 0)
                 total = lambda x: np.bincount(own[hit], x[at[hit]], len(texts))
                 left = [tokens[i] for i in rare]
+                codes = np.concatenate([c for c, _ in token_codes(some["text"].tolist())])
+                follows = pair_code(preceding(codes), codes)
+                gain = found(pairs, gains, follows)
+                other = np.flatnonzero(gain == 0)
+                rows, none = row + np.arange(len(texts)), np.zeros(len(rare) + len(other), np.int64)
                 yield pd.DataFrame({
-                    "row": np.concatenate([row + np.arange(len(texts)), row + own[rare]]),
-                    "doc_id": pd.array([*some["doc_id"], *repeat(None, len(rare))], "Int64"),
-                    "word": [None] * len(texts) + left,
-                    "n_tokens": np.concatenate([sizes, np.zeros(len(rare), np.int64)]),
-                    "n_known": np.concatenate([np.bincount(own[hit], minlength=len(texts)), np.zeros(len(rare), np.int64)]),
-                    "base": np.concatenate([total(base), np.full(len(rare), np.log10(BASE_COUNT) - log_all)]),
-                    "score": np.concatenate([total(chance) + followers.changes(some["text"].tolist()), log_new + spelling.log_chances(left)]),
+                    "row": np.concatenate([rows, row + own[rare], row + own[other]]),
+                    "doc_id": pd.array([*some["doc_id"], *repeat(None, len(none))], "Int64"),
+                    # A pair's word is a space, which no word is; a text's own row has none.
+                    "word": [None] * len(texts) + left + [b" "] * len(other),
+                    "code": np.concatenate([rows, codes[rare].view(np.int64), follows[other].view(np.int64)]),
+                    "n_tokens": np.concatenate([sizes, none]),
+                    "n_known": np.concatenate([np.bincount(own[hit], minlength=len(texts)), none]),
+                    "base": np.concatenate([total(base), np.full(len(rare), np.log10(BASE_COUNT) - log_all), np.zeros(len(other))]),
+                    "score": np.concatenate([total(chance) + np.bincount(own, gain, len(texts)), log_new + spelling.log_chances(left), np.zeros(len(other))]),
                 })
                 row += len(texts)
 
-    parts = documents.select("doc_id", "text").mapInPandas(score, "row long, doc_id long, word binary, n_tokens long, n_known long, base double, score double")
-    joined = parts.join(model.words, "word", "left")
+    parts = documents.select("doc_id", "text").mapInPandas(score, "row long, doc_id long, word binary, code long, n_tokens long, n_known long, base double, score double")
+    words = model.words.select("code", "word", "count", (F.col("log_chance") + F.col("log_passed")).alias("log_chance"))
+    gains = model.gains.select(F.col("pair").alias("code"), F.lit(b" ").alias("word"), F.lit(None).cast("long").alias("count"), F.col("gain").cast("double").alias("log_chance"))
+    joined = parts.join(words.unionByName(gains), ["code", "word"], "left")
     met = F.col("count").isNotNull()
     return joined.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"),

@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fieldlab.llm.language_model import fit_language_model, pair_codes, score_corpus, score_texts
+from fieldlab.llm import language_model
+from fieldlab.llm.language_model import fit_language_model, pair_code, sampled_spelling, score_corpus, score_texts
 from fieldlab.llm.personal_data import KINDS, Field, added_spans, base_spans, find_personal_data, fit_field, masked, shape, written
 from fieldlab.llm.quality_classifier import classify_quality
 from fieldlab.llm.quality_rules import apply_quality_rules
@@ -113,16 +114,28 @@ def test_language_model_knows_which_words_follow(documents):
     model = fit_language_model(documents(["red fox", "blue whale", None] * 20).select("text"))
     scores = {r.doc_id: r.score for r in score_texts(documents(["red fox", "red whale"]), model).collect()}
     assert scores[0] > scores[1] + 0.5
-    words, found = {bytes(r.word): r for r in model.words.collect()}, model.followers
+    words, gains = {bytes(r.word): r for r in model.words.collect()}, {r.pair: r.gain for r in model.gains.collect()}
     total = 0.0
     for row in words.values():
-        pair = pair_codes(np.array([words[b"red"].code, row.code], np.int64).view(np.uint64))[1][1]
-        change = found.gains[found.pairs == pair] if pair in found.pairs else found.losses[found.contexts == np.uint64(words[b"red"].code % 2**64)]
-        total += 10 ** (row.log_chance + float(change[0]))
+        pair = pair_code(*np.array([[words[b"red"].code], [row.code]], np.int64).view(np.uint64)).view(np.int64)[0]
+        total += 10 ** (row.log_chance + words[b"red"].log_passed + gains.get(pair, 0.0))
     assert 0.9 < total <= 1.0001
     assert score_corpus(documents(["a"]).where("false"), fold("doc_id", 10) == 0).isEmpty()
 
 
+def test_language_model_keeps_every_pair_and_spelling(documents, monkeypatch):
+    # As in a large corpus, where a pair that occurs a few times is a tiny share of all tokens.
+    monkeypatch.setattr(language_model, "PAIR_SHARE", 0.01)
+    texts = sentences(7, 60)
+    model = fit_language_model(documents(texts).select("text"))
+    tokens = [["", *t.split(), ""] for t in texts]
+    assert model.gains.count() == len({pair for t in tokens for pair in zip(t, t[1:])})
+    scores = {r.doc_id: r.score for r in score_texts(documents([texts[0], " ".join(reversed(texts[0].split()))]), model).collect()}
+    assert scores[0] > scores[1] + 10
+    codes = (np.arange(6000) << 8) | 97
+    assert len(sampled_spelling(codes, np.ones(len(codes)), np.random.default_rng(1)).contexts) == 6000
+
+
 def test_classifiers_learn_and_survive_missing_labels(spark, documents):
     plain = sentences(8, 300)
     texts = [t + " you vilewort" if i % 5 == 0 else t.replace(" ", "## ") if i % 5 == 1 else t for i, t in enumerate(plain)] + ODD
