@@ -85,11 +85,13 @@ def classify_quality(documents: DataFrame, labels: DataFrame, rounds: int = 2, t
         return views.select("doc_id", *(F.lit(1.0).alias(c) for c in ("text_score", "page_score", "score")))
     pool = bounded_sample(views.join(known, "doc_id", "left_anti"), "doc_id", training_rows).persist()
     handed = {"text": labelled, "page": labelled}
+    fit = lambda: (_fitted(handed["text"], TEXT_VIEW, "label"), _fitted(handed["page"], PAGE_VIEW, "label"))
+    by_text, by_page = fit()
     for _ in range(rounds):
-        by_text, by_page = _fitted(handed["text"], TEXT_VIEW, "label"), _fitted(handed["page"], PAGE_VIEW, "label")
         guessed = by_page(by_text(pool, "text_score"), "page_score")
         sure = lambda score: guessed.where((F.col(score) >= SURE) | (F.col(score) <= 1 - SURE)).withColumn("label", F.round(score)).drop("text_score", "page_score")
         handed = {"text": labelled.unionByName(sure("page_score")), "page": labelled.unionByName(sure("text_score"))}
+        by_text, by_page = fit()
     both = lambda rows: by_page(by_text(rows, "text_score"), "page_score")
     logits = lambda rows: rows.withColumns({f"{v}_logit": F.log((F.col(f"{v}_score") + 1e-6) / (1 + 1e-6 - F.col(f"{v}_score"))) for v in ("text", "page")})
     combined = _fitted(logits(both(labelled)), ["text_logit", "page_logit"], "label")

@@ -149,6 +149,13 @@ def test_classifiers_learn_and_survive_missing_labels(spark, documents):
     assert {r.score for r in score_toxicity(table, labels.limit(0), fold("doc_id", 5)).collect()} == {0.5}
 
 
+def test_quality_classifiers_learn_from_each_other_in_every_round(spark, documents):
+    table = documents([t.replace(" ", "## ") if i % 5 == 1 else t for i, t in enumerate(sentences(9, 200))])
+    labels = spark.createDataFrame([(i, int(i % 5 != 1)) for i in range(60)], "doc_id long, quality int")
+    alone, taught = ({r.doc_id: r.page_score for r in classify_quality(table, labels, rounds=n).collect()} for n in (0, 1))
+    assert max(abs(alone[i] - taught[i]) for i in alone) > 0.01
+
+
 def test_urls_follow_the_longest_rule(spark):
     urls = ["http://A.example.COM/en/1?x=/", "https://www.example.com/en/2", "http://m.x.net/fr/9#a", "http://x.com", "no url", None, "http://x.org/en/"]
     rows = {r.page_id: r for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()}
