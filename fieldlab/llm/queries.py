@@ -1,7 +1,8 @@
 """The corpus operators applied to whole tables of a data folder.
 
-Each function takes the session and the folder that holds ``documents``, ``labels`` and
-``pages`` as Parquet, and returns one row per document, page or piece.
+Each function takes the session and the folder that holds ``documents``, ``labels``,
+``pages`` and ``conversations`` as Parquet, and returns one row per document, page or piece
+unless it says otherwise.
 """
 
 from __future__ import annotations
@@ -10,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlab.llm.bpe import decode_column, encode_column
+from fieldlab.llm.conversation_trie import prefix_trie, share_beginnings, turn_sequences
+from fieldlab.llm.credentials import find_credentials
+from fieldlab.llm.divergence import source_divergence
 from fieldlab.llm.language_model import score_corpus
 from fieldlab.llm.packing import pack_documents
 from fieldlab.llm.personal_data import find_personal_data
@@ -20,6 +24,7 @@ from fieldlab.llm.similarity_join import similar_documents
 from fieldlab.llm.toxicity import score_toxicity
 from fieldlab.llm.training import fold
 from fieldlab.llm.url_filter import judge_urls
+from fieldlab.session import materialize
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -95,3 +100,24 @@ def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every text under a model of nine tenths of them."""
     return score_corpus(_table(spark, data_dir, "documents"), fold("doc_id", 10) == 0)
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary is from every other source of its language, and the
+    200 terms that it favours most."""
+    return source_divergence(_table(spark, data_dir, "documents"))
+
+
+def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in every document: counts by kind, a digest of the spans that exact
+    patterns find, and all spans."""
+    found = find_credentials(_table(spark, data_dir, "documents"))
+    counts = [F.col("credentials.found")[i].alias(f"n_{kind}") for i, kind in enumerate(("assign", "access", "hex"))]
+    return found.select("doc_id", *counts, F.sha2(F.encode("credentials.base", "utf-8"), 256).alias("base_sha256"), F.col("credentials.spans").alias("spans"))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trie of all beginnings of conversations, after each has taken over up to eight
+    turns of the first one of its family of five; one row per beginning."""
+    sequences = share_beginnings(turn_sequences(_table(spark, data_dir, "conversations")))
+    return prefix_trie(materialize(sequences, "sequences"))
