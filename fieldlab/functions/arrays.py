@@ -93,13 +93,14 @@ def entropy(v: Column, abs_sum: Column) -> Column:
 
 def pearson(x: Column, y: Column, mx: Column, my: Column) -> Column:
     """Pearson correlation of two equal-length arrays about precomputed means;
-    NULL when either is constant."""
+    NULL when either is constant or has a NULL element."""
     dx, dy = deviations(x, mx), deviations(y, my)
     cov = F.aggregate(F.zip_with(dx, dy, lambda a, b: a * b), F.lit(0.0), lambda acc, t: acc + t)
     r = cov / F.sqrt(sum_squares_about(x, mx) * sum_squares_about(y, my))
     # A constant such as 0.1 has a rounded mean, so its deviations need not be 0.
     varies = (F.array_max(x) > F.array_min(x)) & (F.array_max(y) > F.array_min(y))
-    return F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    # greatest and least would skip a NULL.
+    return F.when(varies & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def magnitude_area(x: Column, y: Column, z: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fieldlab.functions.text import stripped
 from fieldlab.operators.scan import DEFAULT_WIDTH, ranged_distinct, with_position, with_running_before
 from fieldlab.session import materialize
 
@@ -23,7 +24,7 @@ BLOCK_COLUMNS = ["device_id", "block_no", "first_seq", "last_seq", "ts", "mean_l
 
 def devices_of_kind(devices: DataFrame, kind: str) -> DataFrame:
     """Device ids whose hand-typed kind, trimmed and case-folded, equals ``kind``."""
-    return devices.where(F.lower(F.trim(F.col("kind"))) == kind.lower()).select("device_id")
+    return devices.where(F.lower(stripped(F.col("kind"))) == kind.lower()).select("device_id")
 
 
 def block_average(reads: DataFrame, n: int = 10, width: int = DEFAULT_WIDTH) -> DataFrame:

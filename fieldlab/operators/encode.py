@@ -12,13 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldlab.functions.text import stripped
+
 
 def long_categories(df: DataFrame, id_col: str, columns: Sequence[str]) -> DataFrame:
     """(id, column_name, column_order, category) for each listed text column,
     values trimmed, NULL kept."""
     order = F.create_map(*[x for i, c in enumerate(columns) for x in (F.lit(c), F.lit(i))])
     return (
-        df.select(id_col, *[F.trim(F.col(c)).alias(c) for c in columns])
+        df.select(id_col, *[stripped(F.col(c)).alias(c) for c in columns])
         .unpivot(id_col, list(columns), "column_name", "category")
         .withColumn("column_order", order[F.col("column_name")])
     )
@@ -52,6 +54,19 @@ def indicator(index: Column, width: Column) -> Column:
     )
 
 
+def full_width_indicator(df: DataFrame, id_col: str, column: str) -> DataFrame:
+    """(id, ``<column>_index``, ``<column>_vector``) of each row: its category's index as in
+    :func:`category_index`, and an indicator with an element for every category, the last
+    one included. Both are NULL where the value is."""
+    long = long_categories(df, id_col, [column])
+    index = category_index(long).select("category", "category_index", "k")
+    return long.join(index, "category", "left").select(
+        id_col,
+        F.col("category_index").alias(f"{column}_index"),
+        F.when(F.col("category_index").isNotNull(), indicator(F.col("category_index"), F.col("k"))).alias(f"{column}_vector"),
+    )
+
+
 def one_hot_long(long: DataFrame, index: DataFrame) -> DataFrame:
     """Each (id, column) with its category index and drop-last indicator vector.
     A NULL or unindexed value gets NULL for both; ``k`` is always filled."""

@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fieldlab.functions.text import stripped
+
 
 def trimmed(col: str) -> Column:
     """The column with leading and trailing spaces removed, NULL kept."""
-    return F.trim(F.col(col))
+    return stripped(F.col(col))
 
 
 def group_count(df: DataFrame, key: Column, name: str, out: str = "record_count") -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldlab.functions.text import stripped
 from fieldlab.operators.intervals import (
     AXES,
     WINDOW_SIZE,
@@ -94,7 +95,7 @@ def segments_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct segment with its trimmed activity name and length in samples."""
     segments = distinct_segments(read_table(spark, data_dir, "activity_segments"))
     names = read_table(spark, data_dir, "activity_names").select(
-        "activity_id", F.trim("name").alias("activity_name")
+        "activity_id", stripped("name").alias("activity_name")
     )
     return segments.join(names, "activity_id", "left").select(
         "experiment_id", "start_sample", "end_sample", "subject_id", "activity_id", "activity_name",
@@ -120,7 +121,7 @@ def segment_duration_by_activity(spark: SparkSession, data_dir: str) -> DataFram
         F.count_if(F.col("sample_count") < WINDOW_SIZE).alias("short_segments"),
     )
     names = read_table(spark, data_dir, "activity_names").select(
-        "activity_id", F.trim("name").alias("activity_name")
+        "activity_id", stripped("name").alias("activity_name")
     )
     zero = F.lit(0).cast("long")
     samples = F.coalesce(F.col("labelled_samples"), zero)
@@ -180,7 +181,7 @@ def window_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = read_table(spark, data_dir, "activity_names").select(
         F.explode(F.array(F.lit("train"), F.lit("test"))).alias("split"),
         "activity_id",
-        F.trim("name").alias("activity_name"),
+        stripped("name").alias("activity_name"),
     )
     windows = F.coalesce(F.col("_w"), F.lit(0).cast("long"))
     return (
@@ -216,7 +217,7 @@ def feature_catalog_table(names: DataFrame) -> DataFrame:
     parts = F.split(F.col("name"), "-", 3)
     occurrences = F.count(F.lit(1)).over(same)
     repeat_no = F.row_number().over(same.orderBy("feature_no"))
-    return names.select("feature_no", F.trim(F.col("name")).alias("name")).select(
+    return names.select("feature_no", stripped(F.col("name")).alias("name")).select(
         "feature_no",
         "name",
         F.element_at(parts, 1).alias("signal"),

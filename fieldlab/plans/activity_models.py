@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlab.functions.text import stripped
 from fieldlab.operators import linear, trees
 from fieldlab.operators.evaluate import error_rate, regression_metrics
 from fieldlab.plans.activity import FEATURE_COUNT, labelled_points
@@ -81,7 +82,7 @@ def activity_tree_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rules(spark: SparkSession, data_dir: str, model) -> DataFrame:
     names = read_table(spark, data_dir, "feature_names").select(
-        "feature_no", F.trim("name").alias("feature_name")
+        "feature_no", stripped("name").alias("feature_name")
     )
     return trees.tree_nodes(spark, model).join(names, "feature_no", "left").select(
         "node_id", "depth", "is_leaf", "feature_no", "feature_name", "threshold", "predicted_id",
@@ -103,7 +104,7 @@ def _linear_factor(points: DataFrame) -> linear.Factor:
 def _weights_table(spark: SparkSession, data_dir: str, weights) -> DataFrame:
     rows = [(i + 1, float(w)) for i, w in enumerate(weights)]
     table = spark.createDataFrame(rows, "feature_no int, weight double")
-    names = read_table(spark, data_dir, "feature_names").select("feature_no", F.trim("name").alias("feature_name"))
+    names = read_table(spark, data_dir, "feature_names").select("feature_no", stripped("name").alias("feature_name"))
     return table.join(names, "feature_no", "left").select("feature_no", "feature_name", "weight")
 
 

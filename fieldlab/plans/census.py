@@ -7,9 +7,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlab.functions.text import stripped
 from fieldlab.operators import encode, profile
 from fieldlab.operators.evaluate import area_under_roc_integral
-from fieldlab.session import materialize
+from fieldlab.session import materialize, scratch_dir
+from fieldlab.sources import delimited
 from fieldlab.sources.tables import read_table
 
 # The census text features, in encoding order, and the continuous features.
@@ -38,7 +40,7 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalized_income():
     """Income trimmed and stripped of one trailing '.'."""
-    return F.regexp_replace(F.trim(F.col("income")), r"\.$", "")
+    return F.regexp_replace(stripped(F.col("income")), r"\.$", "")
 
 
 def clean_and_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -47,13 +49,13 @@ def clean_and_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     income = normalized_income()
     usable = income.isin(LOW_INCOME, HIGH_INCOME)
     cleaned = raw.where(usable).select(
-        "record_id", "age", F.trim("workclass").alias("workclass"), "fnlwgt",
-        F.trim("education").alias("education"), "educational_num",
-        F.trim("marital_status").alias("marital_status"),
-        F.trim("occupation").alias("occupation"), F.trim("relationship").alias("relationship"),
-        F.trim("race").alias("race"), F.trim("gender").alias("gender"),
+        "record_id", "age", stripped("workclass").alias("workclass"), "fnlwgt",
+        stripped("education").alias("education"), "educational_num",
+        stripped("marital_status").alias("marital_status"),
+        stripped("occupation").alias("occupation"), stripped("relationship").alias("relationship"),
+        stripped("race").alias("race"), stripped("gender").alias("gender"),
         "capital_gain", "capital_loss", "hours_per_week",
-        F.trim("native_country").alias("native_country"),
+        stripped("native_country").alias("native_country"),
         (income == HIGH_INCOME).alias("income_high"),
     )
     quarantined = raw.where(~usable | income.isNull()).withColumn(
@@ -201,7 +203,7 @@ CENSUS_AGE_OVER_40_COUNT_SQL = "SELECT count(*) AS record_count FROM census_reco
 def drop_rare_categories(df: DataFrame, column: str, min_count: int) -> DataFrame:
     """Rows whose trimmed ``column`` value occurs at least ``min_count`` times;
     rows with NULL are kept. The counts are one small aggregate joined back."""
-    key = F.trim(F.col(column))
+    key = stripped(F.col(column))
     rare = (
         df.where(F.col(column).isNotNull())
         .groupBy(key.alias("_key"))
@@ -330,7 +332,7 @@ def feature_vectors(raw: DataFrame) -> DataFrame:
     coded = usable.select(
         "record_id",
         F.when(income == HIGH_INCOME, 1.0).otherwise(0.0).alias("label"),
-        *[F.trim(F.col(c)).alias(f"_v_{c}") for c in TEXT_FEATURES],
+        *[stripped(F.col(c)).alias(f"_v_{c}") for c in TEXT_FEATURES],
         *CONTINUOUS_FEATURES,
     )
     parts = []
@@ -420,3 +422,79 @@ SELECT column_name, CAST(sum(pos) AS BIGINT) AS positives, CAST(sum(neg) AS BIGI
             THEN sum(pos * (below + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS area_under_roc
 FROM ranked GROUP BY 1
 """
+
+
+def load_census_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Census records from CSV files: every column is read as text, the id becomes an
+    integer and the numeric columns single-precision numbers, NULL where the text is no
+    number; all other text stays as it is. Adds the work class's index and its full-width
+    indicator."""
+    text = delimited.read_text_columns(spark, path)
+    typed = delimited.cast_columns(delimited.cast_columns(text, ["record_id"], "bigint"), NUMERIC_COLUMNS, "float")
+    return typed.join(encode.full_width_indicator(typed, "record_id", "workclass"), "record_id")
+
+
+def census_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The census records written as CSV files and loaded from them."""
+    folder = scratch_dir(spark, "census-csv")
+    delimited.write_csv(records(spark, data_dir), f"{folder}/records")
+    delimited.write_inferred_types(spark, f"{folder}/records", f"{folder}/types")
+    return load_census_csv(spark, f"{folder}/records")
+
+
+CENSUS_CSV_LOAD_SQL = "WITH " + _INDEX_CTES + """
+SELECT r.record_id, CAST(r.age AS FLOAT) AS age, r.workclass, CAST(r.fnlwgt AS FLOAT) AS fnlwgt, r.education,
+       CAST(r.educational_num AS FLOAT) AS educational_num, r.marital_status, r.occupation, r.relationship, r.race,
+       r.gender, CAST(r.capital_gain AS FLOAT) AS capital_gain, CAST(r.capital_loss AS FLOAT) AS capital_loss,
+       CAST(r.hours_per_week AS FLOAT) AS hours_per_week, r.native_country, r.income,
+       i.category_index AS workclass_index,
+       CASE WHEN i.category_index IS NOT NULL THEN
+         list_transform(range(i.k), lambda j: CASE WHEN j = i.category_index THEN 1.0 ELSE 0.0 END)
+       END AS workclass_vector
+FROM census_records r
+LEFT JOIN idx i ON i.column_name = 'workclass' AND i.category = trim(r.workclass)
+"""
+
+
+def repeated_people(raw: DataFrame) -> DataFrame:
+    """Each person with several records: the records, and how many of them the split puts
+    on either side. Records are one person's when all other columns are equal, text
+    without outer white space; a person whose records lie on both sides leaks from
+    training into test."""
+    text = [c for c, kind in raw.dtypes if kind == "string" and c != "income"]
+    words = [stripped(c).alias(c) for c in text]
+    same = [c for c in raw.columns if c != "record_id"]
+    known = encode.hash_split(raw.select("record_id", *words, normalized_income().alias("income"), *NUMERIC_COLUMNS), "record_id", seed=SPLIT_SEED)
+    people = known.groupBy(*same).agg(
+        F.min("record_id").alias("first_record_id"),
+        F.sort_array(F.collect_list("record_id")).alias("record_ids"),
+        F.count(F.lit(1)).alias("copies"),
+        F.count_if(F.col("split") == "train").alias("train_copies"),
+        F.count_if(F.col("split") == "test").alias("test_copies"),
+    )
+    return people.where("copies > 1").select(
+        "first_record_id", "record_ids", "copies", "train_copies", "test_copies",
+        ((F.col("train_copies") > 0) & (F.col("test_copies") > 0)).alias("leaks"),
+    )
+
+
+def census_repeated_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People recorded more than once, and whether their copies leak into the test set."""
+    return repeated_people(records(spark, data_dir))
+
+
+CENSUS_REPEATED_PEOPLE_SQL = """
+WITH r AS (
+  SELECT record_id, age, fnlwgt, educational_num, capital_gain, capital_loss, hours_per_week,
+         trim(workclass) AS w, trim(education) AS e, trim(marital_status) AS m, trim(occupation) AS o,
+         trim(relationship) AS l, trim(race) AS c, trim(gender) AS g, trim(native_country) AS n,
+         regexp_replace(trim(income), '\\.$', '') AS i,
+         CAST('0x' || substr(md5('1234:' || record_id), 1, 8) AS BIGINT) / 4294967296.0 < 0.8 AS train
+  FROM census_records
+), people AS (
+  SELECT min(record_id) AS first_record_id, list_sort(list(record_id)) AS record_ids, count(*) AS copies,
+         count(*) FILTER (train) AS train_copies, count(*) FILTER (NOT train) AS test_copies
+  FROM r GROUP BY age, fnlwgt, educational_num, capital_gain, capital_loss, hours_per_week, w, e, m, o, l, c, g, n, i
+)
+SELECT *, train_copies > 0 AND test_copies > 0 AS leaks FROM people WHERE copies > 1
+"""

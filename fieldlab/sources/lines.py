@@ -1,4 +1,4 @@
-"""Text sources for the activity data set's plain-text files, and CSV.
+"""Text sources for the activity data set's plain-text files.
 
 Those files carry no keys: line i of the feature file, the label file
 and the subject file describe the same window. :func:`scan_lines` gives every
@@ -94,19 +94,3 @@ def read_feature_lines(spark: SparkSession, path: str) -> DataFrame:
     """(line_no, features array<double>) from lines of space-separated values."""
     values = F.transform(_fields(F.col("value")), lambda t: t.cast("double"))
     return scan_lines(spark, path).select("line_no", values.alias("features"))
-
-
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file with a header row and inferred column types."""
-    return spark.read.csv(path, header=True, inferSchema=True)
-
-
-def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file with a header row; every column read as text."""
-    return spark.read.csv(path, header=True)
-
-
-def cast_columns(df: DataFrame, columns: list[str], dtype: str) -> DataFrame:
-    """Cast the listed columns in one projection; malformed text becomes NULL."""
-    return df.withColumns({c: F.col(c).try_cast(dtype) for c in columns})
-

@@ -8,8 +8,8 @@ import tempfile
 
 import pytest
 
+from fieldlab.sources.delimited import cast_columns
 from fieldlab.sources.lines import (
-    cast_columns,
     read_activity_name_lines,
     read_feature_lines,
     read_segment_lines,
