@@ -128,3 +128,23 @@ def segment_windows(
         "activity_id",
         *arrays,
     )
+
+
+def recording_windows(samples: DataFrame, columns: Sequence[str] = AXES, size: int = WINDOW_SIZE, hop: int = WINDOW_HOP) -> DataFrame:
+    """Windows throughout whole recordings: from each experiment's first sample number on,
+    one every ``hop`` numbers, if all its ``size`` samples have a row. Each has an array of
+    its values per column, where a NULL value is a NULL element; repeated samples count
+    once."""
+    first = samples.groupBy("experiment_id").agg(F.min("sample_no").alias("_first"))
+    last_window = F.floor((F.col("sample_no") - F.col("_first")) / F.lit(hop))
+    earliest = F.greatest(last_window - (-(-size // hop) - 1), F.lit(0))
+    placed = (
+        samples.join(first, "experiment_id")
+        .withColumn("_window", F.explode(F.sequence(earliest, last_window)))
+        .withColumn("window_start", F.col("_first") + F.col("_window") * hop)
+        .where(F.col("sample_no") < F.col("window_start") + size)
+    )
+    rows = placed.groupBy("experiment_id", "window_start").agg(F.sort_array(F.collect_set(F.struct("sample_no", *columns))).alias("_rows"))
+    return rows.where(F.size("_rows") == size).select(
+        "experiment_id", "window_start", (F.col("window_start") + size - 1).alias("window_end"), *(F.col("_rows")[c].alias(c) for c in columns)
+    )

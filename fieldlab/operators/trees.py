@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,11 @@ def fit_tree(train: DataFrame, label: str = "label", features: str = "features",
     ).fit(train)
 
 
+def predicted_class(class_offset: int = 1) -> Column:
+    """The class id of a transformed row, whose prediction counts from 0."""
+    return (F.col("prediction") + class_offset).cast("int")
+
+
 NODE_SCHEMA = T.StructType(
     [
         T.StructField("node_id", T.LongType()),

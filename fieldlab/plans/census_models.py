@@ -16,15 +16,19 @@ from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlab.functions.text import stripped
 from fieldlab.operators.encode import hash_fold, hash_split
 from fieldlab.operators.evaluate import accuracy
 from fieldlab.plans.census import (
     CONTINUOUS_FEATURES,
+    HIGH_INCOME,
+    LOW_INCOME,
     SPLIT_SEED,
     TEXT_FEATURES,
     clean_and_quarantine,
     records,
 )
+from fieldlab.session import materialize, scratch_dir
 
 BASE_REG = 0.3
 GRID_REGS = [0.01, 0.5]
@@ -119,42 +123,67 @@ def _test_report(model: LogisticRegressionModel, test: DataFrame) -> tuple[int,
     return int(acc.rows), acc.accuracy, auc
 
 
-def census_income_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out accuracy and area under ROC of the base and the tuned model."""
-    prepared = prepare(spark, data_dir)
-    base = logistic(BASE_REG).fit(prepared.train)
-    cv_model = cross_validate(prepared)
-    best = _best_reg(cv_model)
-    tuned = _refitted(cv_model, best, prepared)
-    rows = []
-    for name, reg, model in (("base", BASE_REG, base), ("tuned", best, tuned)):
-        n, acc, auc = _test_report(model, prepared.test)
-        rows.append((name, reg, n, acc, auc))
-    prepared.train.unpersist()
-    return spark.createDataFrame(
-        rows, "model string, reg_param double, test_rows bigint, accuracy double, area_under_roc double"
-    )
+REPORT = "model string, reg_param double, test_rows bigint, accuracy double, area_under_roc double"
 
 
-def train_income_classifier(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Fit everything and write the encoder, both models, the fold assignments,
-    the test predictions and the class counts per split."""
+def train_income_classifier(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Fit the encoder and both models and write them to a new folder, with the fold
+    assignments, the test predictions, the class counts per split and the report of
+    held-out accuracy and area under ROC, which is returned."""
     prepared = prepare(spark, data_dir)
     prepared.encoder.write().save(f"{out_dir}/encoder")
     prepared.train.select("record_id", "fold").write.parquet(f"{out_dir}/folds")
     base = logistic(BASE_REG).fit(prepared.train)
-    base.write().save(f"{out_dir}/base_model")
     cv_model = cross_validate(prepared)
     best = _best_reg(cv_model)
     tuned = _refitted(cv_model, best, prepared)
-    tuned.write().save(f"{out_dir}/tuned_model")
+    rows = []
+    for name, reg, model in (("base", BASE_REG, base), ("tuned", best, tuned)):
+        model.write().save(f"{out_dir}/{name}_model")
+        rows.append((name, reg, *_test_report(model, prepared.test)))
     tuned.transform(prepared.test).select(
         "record_id", "label", "prediction", vector_to_array("probability")[1].alias("probability")
     ).write.parquet(f"{out_dir}/test_predictions")
-    labelled_split(spark, data_dir).groupBy("split", "label").count().write.parquet(
-        f"{out_dir}/class_counts"
-    )
+    labelled_split(spark, data_dir).groupBy("split", "label").count().write.parquet(f"{out_dir}/class_counts")
     prepared.train.unpersist()
+    spark.createDataFrame(rows, REPORT).write.parquet(f"{out_dir}/report")
+    return spark.read.parquet(f"{out_dir}/report")
+
+
+def census_income_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy and area under ROC of the base and the tuned model, which are
+    saved with their predictions."""
+    return train_income_classifier(spark, data_dir, scratch_dir(spark, "income-classifier"))
+
+
+def predict_income(raw: DataFrame, model_dir: str) -> DataFrame:
+    """The income class of census records by the tuned model that
+    :func:`train_income_classifier` saved in ``model_dir``; nothing is fitted.
+
+    A record's result depends on that record alone. Both columns are NULL where a
+    continuous value is missing; a missing or unknown category has its own place in the
+    model.
+    """
+    encoder = PipelineModel.load(f"{model_dir}/encoder")
+    model = LogisticRegressionModel.load(f"{model_dir}/tuned_model")
+    known = F.lit(True)
+    for c in CONTINUOUS_FEATURES:
+        known = known & F.col(c).isNotNull()
+    rows = raw.select("record_id", known.alias("_known"), *(stripped(c).alias(c) for c in TEXT_FEATURES),
+                      *(F.coalesce(c, F.lit(0)).alias(c) for c in CONTINUOUS_FEATURES))
+    probability = F.when(F.col("_known"), vector_to_array("probability")[1])
+    return model.transform(encoder.transform(rows)).select("record_id", probability.alias("probability")).withColumn(
+        "predicted_income", F.when(F.col("probability") > 0.5, HIGH_INCOME).when(F.col("probability").isNotNull(), LOW_INCOME)
+    )
+
+
+def census_missing_income(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The predicted income class of records whose own label is missing or unusable, by
+    the classifier saved in ``model_dir``; without one, it is trained and saved first."""
+    if model_dir is None:
+        model_dir = scratch_dir(spark, "income-classifier")
+        train_income_classifier(spark, data_dir, model_dir)
+    return predict_income(clean_and_quarantine(records(spark, data_dir))[1], model_dir)
 
 
 def feature_names(fitted: PipelineModel) -> list[str]:
@@ -183,6 +212,7 @@ def census_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin, probability of high income and predicted class of each test record."""
     prepared = prepare(spark, data_dir)
     model = logistic(BASE_REG).fit(prepared.train)
+    prepared.train.unpersist()
     return model.transform(prepared.test).select(
         "record_id", "label",
         vector_to_array("rawPrediction")[1].alias("margin"),
@@ -222,13 +252,14 @@ def census_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = prepare(spark, data_dir)
     cv_model = cross_validate(prepared)
     tuned = _refitted(cv_model, _best_reg(cv_model), prepared)
-    prepared.train.unpersist()
-    labels = (
+    labels = materialize(
         prepared.train.select(F.lit("train").alias("split"), "label")
         .unionByName(prepared.test.select(F.lit("test").alias("split"), "label"))
         .groupBy("split", "label")
-        .agg(F.count(F.lit(1)).alias("records"))
+        .agg(F.count(F.lit(1)).alias("records")),
+        "class-counts",
     )
+    prepared.train.unpersist()
     predicted = (
         tuned.transform(prepared.test)
         .groupBy(F.col("prediction").alias("label"))

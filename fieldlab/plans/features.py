@@ -20,19 +20,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.classification import DecisionTreeClassificationModel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldlab.functions import arrays as A
 from fieldlab.functions import window_features as wf
 from fieldlab.functions.filters import GRAVITY_03HZ, LOWPASS_20HZ, cascade
+from fieldlab.functions.text import stripped
 from fieldlab.functions.window_features import MOTION_COLUMNS, XYZ
 from fieldlab.operators import signals as sg
 from fieldlab.operators import trees
 from fieldlab.operators.evaluate import error_rate
-from fieldlab.operators.intervals import AXES, segment_windows
-from fieldlab.plans.activity import subject_split
+from fieldlab.operators.intervals import AXES, WINDOW_HOP, label_samples, recording_windows, segment_windows
+from fieldlab.plans.activity import SAMPLE_RATE_HZ, subject_split
+from fieldlab.session import materialize, scratch_dir
 from fieldlab.sources.tables import read_table
 
 
@@ -100,19 +103,6 @@ def gravity_angles(windows: DataFrame) -> DataFrame:
     )
 
 
-_FEATURE_SCHEMA = T.StructType(
-    [
-        T.StructField("experiment_id", T.LongType()),
-        T.StructField("window_start", T.LongType()),
-        T.StructField("window_end", T.LongType()),
-        T.StructField("subject_id", T.IntegerType()),
-        T.StructField("activity_id", T.IntegerType()),
-        T.StructField("features", T.ArrayType(T.DoubleType())),
-    ]
-)
-_ID_COLUMNS = ["experiment_id", "window_start", "window_end", "subject_id", "activity_id"]
-
-
 def _batch_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         if pdf.empty:
@@ -121,15 +111,17 @@ def _batch_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             c: np.vstack([np.asarray(v, dtype=float) for v in pdf[c]]) for c in MOTION_COLUMNS
         }
         values = wf.feature_matrix(signals)
-        out = pdf[_ID_COLUMNS].reset_index(drop=True)
+        out = pdf.drop(columns=MOTION_COLUMNS).reset_index(drop=True)
         out["features"] = list(values)
         yield out
 
 
 def feature_vectors(windows: DataFrame) -> DataFrame:
-    """Per window, the 561 features as one array<double> (undefined values 0),
-    computed batch by batch on the executors."""
-    return windows.select(*_ID_COLUMNS, *MOTION_COLUMNS).mapInPandas(_batch_features, _FEATURE_SCHEMA)
+    """Per window, its other columns and the 561 features as one array<double>
+    (undefined values 0), computed batch by batch on the executors."""
+    kept = [f for f in windows.schema if f.name not in (*MOTION_COLUMNS, "window_no")]
+    schema = T.StructType([*kept, T.StructField("features", T.ArrayType(T.DoubleType()))])
+    return windows.select(*(f.name for f in kept), *MOTION_COLUMNS).mapInPandas(_batch_features, schema)
 
 
 def feature_names() -> list[str]:
@@ -142,17 +134,16 @@ def activity_feature_extraction(spark: SparkSession, data_dir: str) -> DataFrame
     return feature_vectors(motion_windows(spark, data_dir))
 
 
-def activity_tree_on_raw_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the 12-class tree on features extracted from raw samples (training
-    subjects) and report its error on held-out subjects."""
+def train_raw_sample_tree(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Fit the 12-class tree on features extracted from raw samples of training subjects,
+    write it to a new folder, and return a report of its error on held-out subjects."""
     points = subject_split(activity_feature_extraction(spark, data_dir)).select(
         "split", "activity_id", (F.col("activity_id") - 1).cast("double").alias("class_index"), "features"
     )
     points = trees.as_vectors(points).cache()
     model = trees.fit_tree(points.where(F.col("split") == "train"), label="class_index")
-    predicted = model.transform(points.where(F.col("split") == "test")).withColumn(
-        "predicted_id", (F.col("prediction") + 1).cast("int")
-    )
+    model.write().save(f"{out_dir}/model")
+    predicted = model.transform(points.where(F.col("split") == "test")).withColumn("predicted_id", trees.predicted_class())
     counts = {r.split: r["count"] for r in points.groupBy("split").count().collect()}
     err = error_rate(predicted, "activity_id", "predicted_id").collect()[0]
     points.unpersist()
@@ -160,3 +151,84 @@ def activity_tree_on_raw_samples(spark: SparkSession, data_dir: str) -> DataFram
         [(counts.get("train", 0), counts.get("test", 0), err.error, model.depth, model.numNodes)],
         "train_rows bigint, test_rows bigint, test_error double, depth int, node_count int",
     )
+
+
+def activity_tree_on_raw_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the 12-class tree on features extracted from raw samples (training
+    subjects), save it, and report its error on held-out subjects."""
+    return train_raw_sample_tree(spark, data_dir, scratch_dir(spark, "raw-sample-tree"))
+
+
+def recognise_windows(samples: DataFrame, segments: DataFrame, names: DataFrame, model_dir: str) -> DataFrame:
+    """The activity of every complete window of whole recordings, by the tree that
+    :func:`train_raw_sample_tree` saved in ``model_dir``, beside the activity of the
+    labelled segment that contains the whole window, if one does."""
+    windows = recording_windows(motion_samples(samples), MOTION_COLUMNS)
+    model = DecisionTreeClassificationModel.load(f"{model_dir}/model")
+    points = trees.as_vectors(feature_vectors(windows))
+    recognised = model.transform(points).select("experiment_id", "window_start", "window_end", trees.predicted_class().alias("predicted_id"))
+    recognised = materialize(recognised, "recognised")
+    starts = recognised.withColumn("sample_no", F.col("window_start"))
+    labelled = label_samples(starts, segments, distinct=False).where("window_end <= end_sample").select("experiment_id", "window_start", "activity_id")
+    named = names.select(F.col("activity_id").alias("predicted_id"), stripped("name").alias("predicted_name"))
+    return recognised.join(labelled, ["experiment_id", "window_start"], "left").join(named, "predicted_id", "left").select(
+        "experiment_id", "window_start", "window_end", "predicted_id", "predicted_name", "activity_id"
+    )
+
+
+def recording_activity_recognition(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The activity throughout whole recordings, also where nobody labelled it, by the
+    tree saved in ``model_dir``; without one, it is trained and saved first. The windows
+    are written before they are returned."""
+    if model_dir is None:
+        model_dir = scratch_dir(spark, "raw-sample-tree")
+        train_raw_sample_tree(spark, data_dir, model_dir)
+    samples, segments, names = (read_table(spark, data_dir, f"activity_{t}") for t in ("samples", "segments", "names"))
+    return materialize(recognise_windows(samples, segments, names, model_dir), "recognised-windows")
+
+
+def activity_segments_of(windows: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Join recognised windows to a timeline of segments, and count how many of a
+    segment's samples are labelled by hand, and alike.
+
+    A window speaks for its first half, or for all of it when no window follows half a
+    window later. ``labelled`` has (experiment_id, sample_no, activity_id).
+    """
+    key = ["experiment_id", "window_start"]
+    follows = windows.select("experiment_id", (F.col("window_start") - WINDOW_HOP).alias("window_start"), F.lit(True).alias("_follows"))
+    spans = windows.join(follows, key, "left").select(
+        "experiment_id", F.col("window_start").alias("start_sample"), "predicted_id", "predicted_name",
+        F.when(F.col("_follows"), F.col("window_start") + WINDOW_HOP - 1).otherwise(F.col("window_end")).alias("end_sample"),
+    )
+    # Windows are few: one for 64 samples of a recording.
+    in_order = Window.partitionBy("experiment_id").orderBy("start_sample")
+    before = F.lag(F.struct("end_sample", "predicted_id")).over(in_order)
+    goes_on = (before["end_sample"] + 1 == F.col("start_sample")) & (before["predicted_id"] == F.col("predicted_id"))
+    marked = spans.withColumn("_new", F.when(goes_on, 0).otherwise(1))
+    marked = materialize(marked.withColumn("_segment", F.sum("_new").over(in_order)), "spans")
+    segments = marked.groupBy("experiment_id", "_segment").agg(
+        F.min("start_sample").alias("start_sample"), F.max("end_sample").alias("end_sample"),
+        F.min("predicted_id").alias("activity_id"), F.min("predicted_name").alias("activity_name"),
+    )
+    # A sample lies in the span of the window that starts last before it, or of the one before.
+    start = F.col("sample_no") - F.pmod(F.col("sample_no") - F.col("_first"), F.lit(WINDOW_HOP))
+    first = windows.groupBy("experiment_id").agg(F.min("window_start").alias("_first"))
+    near = labelled.join(first, "experiment_id").select("experiment_id", "sample_no", F.col("activity_id").alias("_label"), F.explode(F.array(start, start - WINDOW_HOP)).alias("start_sample"))
+    inside = near.join(marked, ["experiment_id", "start_sample"]).where("sample_no <= end_sample").groupBy("experiment_id", "_segment").agg(
+        F.count(F.lit(1)).alias("labelled_samples"), F.count_if(F.col("_label") == F.col("predicted_id")).alias("agreeing_samples")
+    )
+    zero = F.lit(0).cast("long")
+    return segments.join(inside, ["experiment_id", "_segment"], "left").select(
+        "experiment_id", "start_sample", "end_sample", "activity_id", "activity_name",
+        ((F.col("end_sample") - F.col("start_sample") + 1) / SAMPLE_RATE_HZ).alias("seconds"),
+        F.coalesce("labelled_samples", zero).alias("labelled_samples"), F.coalesce("agreeing_samples", zero).alias("agreeing_samples"),
+    )
+
+
+def activity_timeline(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Whole recordings as a timeline of recognised activities, with the samples on which
+    hand-made labels agree. The timeline is written before it is returned."""
+    windows = recording_activity_recognition(spark, data_dir, model_dir)
+    samples, segments = (read_table(spark, data_dir, f"activity_{t}") for t in ("samples", "segments"))
+    labelled = label_samples(samples.select("experiment_id", "sample_no"), segments)
+    return materialize(activity_segments_of(windows, labelled), "timeline")
