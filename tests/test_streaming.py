@@ -13,7 +13,7 @@ from conftest import rows_of
 from fieldlab.operators import frames as fr
 from fieldlab.operators.blocks import block_average, peaks_with_holdoff
 from fieldlab.sources.tables import SCHEMAS
-from fieldlab.streaming import ingest, stateful
+from fieldlab.streaming import delivery, ingest, stateful
 
 EPOCH = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -144,3 +144,27 @@ def test_reads_landing_days_late_are_not_lost(spark):
     assert means.keys() == set(range(1, 7))
     for block, mean in means.items():
         assert abs(mean - (10 * block - 4.5) / 100) < 1e-6
+
+
+def test_files_are_delivered_once_with_resent_frames(spark):
+    tmp = _folder("stream-files-")
+    _tables(spark, tmp)
+    schema = SCHEMAS["udp_frames"]
+    # Made-up frames: transfer 10 has six frames, 11 has four, 12 is empty, 99 is not listed.
+    frame = lambda transfer, arrival, frame_id: (transfer, arrival, frame_id, 2, bytes([64 + frame_id]) * (2 + frame_id % 2))
+    landings = [
+        ([frame(10, 1, 1), frame(10, 2, 3), frame(10, 3, 3), frame(10, 4, 6), frame(10, 5, 9), frame(99, 1, 1), frame(11, 1, 2)], []),
+        ([frame(10, 6, 5), frame(11, 2, 1)], [frame(10, 7, 2)]),  # one of two missing frames, then a stop
+        ([], [frame(10, 8, 4), frame(11, 3, 4)]),
+        ([frame(10, 9, 4)], [frame(10, 10, 1)]),  # late copies change nothing
+    ]
+    src, more, out, ckpt = _folder("src-"), _folder("more-"), _folder("out-"), _folder("ck-")
+    for originals, resent in landings:
+        _land(spark, originals, schema, src)
+        _land(spark, resent, schema, more)
+        delivery.start_file_delivery(spark, src, more, tmp, out, ckpt).awaitTermination()
+    assert [tuple(r) for r in delivery.delivered_files(spark, tmp, out).collect()] == [(10, "a.bin", 6, 12, 2, 8)]
+    assert [bytes(r.content) for r in spark.read.parquet(f"{out}/files").collect()] == [b"AABBCCDDEEFF"]
+    requests = _folder("rq-") + "/r"
+    delivery.write_frames_to_request(spark, src, more, tmp, requests)
+    assert [tuple(r) for r in spark.read.parquet(requests).collect()] == [(11, 3)]
