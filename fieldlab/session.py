@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Folders of the materialised tables that are still in use.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """Return a fresh, unused path under the session's checkpoint directory.
@@ -46,7 +50,20 @@ def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     spark = df.sparkSession
     path = scratch_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    written = spark.read.parquet(path)
+    _FOLDERS[written] = path
+    return written
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the folders of materialised tables whose last reader has run.
+
+    Only tables that :func:`materialize` returned have one; others are left alone.
+    """
+    for table in tables:
+        if path := _FOLDERS.pop(table, None):
+            folder = table.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
