@@ -57,15 +57,20 @@ def replay(frames: DataFrame, manifest: DataFrame, width: int = DEFAULT_WIDTH) -
     )
 
 
-def sequence_breaks(frames: DataFrame, manifest: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Every break the receiver logs, numbered per transfer in arrival order."""
-    breaks = replay(frames, manifest, width).where(~F.col("accepted"))
+def breaks_of(replayed: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Every break in frames from :func:`replay`, numbered per transfer in arrival order."""
+    breaks = replayed.where(~F.col("accepted"))
     return with_position(breaks, ["transfer_id"], "arrival_no", "break_no", width).select(
         "transfer_id", "break_no", "arrival_no", "expected_id",
         F.col("frame_id").alias("received_id"),
     )
 
 
+def sequence_breaks(frames: DataFrame, manifest: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Every break the receiver logs, numbered per transfer in arrival order."""
+    return breaks_of(replay(frames, manifest, width), width)
+
+
 def expected_ids(manifest: DataFrame) -> DataFrame:
     """(transfer_id, frame_id) for every id 1..total_frames of announced transfers."""
     return explode_id_range(
@@ -81,14 +86,17 @@ def missing_frames(frames: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def transfer_report(frames: DataFrame, manifest: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Per listed transfer: frames read, breaks, accepted bytes, missing ids, status."""
-    read = replay(frames, manifest, width).groupBy("transfer_id").agg(
+    return report_of(replay(frames, manifest, width), missing_frames(frames, manifest), manifest)
+
+
+def report_of(replayed: DataFrame, missing_ids: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The report of frames from :func:`replay` and ids from :func:`missing_frames`."""
+    read = replayed.groupBy("transfer_id").agg(
         F.count(F.lit(1)).alias("frames_read"),
         F.count_if(~F.col("accepted")).alias("breaks"),
         F.sum(F.when(F.col("accepted"), F.col("length")).otherwise(F.lit(0))).alias("bytes_received"),
     )
-    missing = missing_frames(frames, manifest).groupBy("transfer_id").agg(
-        F.count(F.lit(1)).alias("missing_count")
-    )
+    missing = missing_ids.groupBy("transfer_id").agg(F.count(F.lit(1)).alias("missing_count"))
     zero = F.lit(0).cast("long")
     report = (
         manifest.select("transfer_id", "total_frames")

@@ -1,8 +1,8 @@
 """No-intercept least squares over a distributed table of points.
 
 Each task reduces its rows of [X | y] to the triangular factor R of a QR
-decomposition (tall-skinny QR), and the factors are merged in two further rounds
-of fewer tasks. Only the (p + 1) x (p + 1) factor reaches the driver: it
+decomposition (tall-skinny QR). While there are more factors than the driver may take,
+each task merges `FAN_IN` of them into one. Only the (p + 1) x (p + 1) factor reaches the driver: it
 holds everything the least-squares solution and the gradient descent need,
 since [X | y]' [X | y] = R' R.
 """
@@ -14,10 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fieldlab.session import discard, materialize
+
 _R_SCHEMA = T.StructType(
     [
         T.StructField("r", T.ArrayType(T.DoubleType())),
@@ -27,8 +29,8 @@ _R_SCHEMA = T.StructType(
     ]
 )
 
-#: Tasks of the successive rounds that merge the partitions' factors.
-MERGING_TASKS = (32, 4)
+#: Factors that one task, or at the end the driver, merges at once.
+FAN_IN = 8
 
 
 def _qr_r(a: np.ndarray) -> np.ndarray:
@@ -51,17 +53,14 @@ def _partition_factor(width: int):
     return reduce
 
 
-def _merge_factors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    stack, n, width = [], 0, None
-    for pdf in batches:
-        for r, rows, cols, count in zip(pdf["r"], pdf["rows"], pdf["cols"], pdf["n"]):
-            width = int(cols)
-            stack.append(np.asarray(r, dtype=float).reshape(int(rows), width))
-            n += int(count)
-    if width is None:
-        return
-    r = _qr_r(np.vstack(stack))
-    yield pd.DataFrame({"r": [r.ravel().tolist()], "rows": [r.shape[0]], "cols": [width], "n": [n]})
+def _stacked(factors: pd.DataFrame) -> np.ndarray:
+    return np.vstack([np.asarray(r, dtype=float).reshape(rows, cols) for r, rows, cols in zip(factors["r"], factors["rows"], factors["cols"])])
+
+
+def _merge_factors(factors: pd.DataFrame) -> pd.DataFrame:
+    """One factor for a few of them."""
+    r = _qr_r(_stacked(factors))
+    return pd.DataFrame({"r": [r.ravel().tolist()], "rows": [r.shape[0]], "cols": [r.shape[1]], "n": [factors["n"].sum()]})
 
 
 @dataclass
@@ -89,13 +88,19 @@ def qr_factor(points: DataFrame, features: str, label: str, dims: int) -> Factor
     parts = points.select(F.col(features).alias("_x"), F.col(label).cast("double").alias("_y")).mapInPandas(
         _partition_factor(width), _R_SCHEMA
     )
-    for tasks in MERGING_TASKS:
-        parts = parts.repartition(tasks).mapInPandas(_merge_factors, _R_SCHEMA)
-    rows = parts.collect()
-    stack = [np.asarray(r.r, dtype=float).reshape(r.rows, r.cols) for r in rows if r.rows]
-    n = int(sum(r.n for r in rows))
-    r = _qr_r(np.vstack(stack)) if stack else np.zeros((0, width))
-    return Factor(r, n)
+    parts = materialize(parts.where("n > 0").withColumn("part", F.spark_partition_id()), "factors")
+    while parts.count() > FAN_IN:
+        # Each factor's place among all is its place in order of the tasks that made them.
+        places = parts.select("part", (F.row_number().over(Window.orderBy("part")) - 1).alias("place"))
+        groups = parts.join(places, "part").groupBy(F.floor(F.col("place") / FAN_IN).alias("group"))
+        merged = groups.applyInPandas(lambda key, factors: _merge_factors(factors).assign(part=key[0]), T.StructType([*_R_SCHEMA, T.StructField("part", T.LongType())]))
+        before, parts = parts, materialize(merged, "factors")
+        discard(before)
+    factors = parts.toPandas()
+    discard(parts)
+    if factors.empty:
+        return Factor(np.zeros((0, width)), 0)
+    return Factor(_qr_r(_stacked(factors)), int(factors["n"].sum()))
 
 
 def least_squares(factor: Factor, dims: int) -> np.ndarray:

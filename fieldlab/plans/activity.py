@@ -15,7 +15,7 @@ from fieldlab.operators.intervals import (
     label_samples as label_by_segment,
     segment_windows,
 )
-from fieldlab.session import scratch_dir
+from fieldlab.session import scratch_dir, write_table
 from fieldlab.sources.points import (
     read_dense_points,
     read_libsvm_points,
@@ -52,15 +52,11 @@ FROM samples s JOIN segs g
 """
 
 
-def activity_windowing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full, half-overlapping 128-sample windows of every segment, six arrays each."""
+def activity_windowing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Full, half-overlapping 128-sample windows of every segment, six arrays each, written
+    to ``out_dir``."""
     samples, segments = _samples_and_segments(spark, data_dir)
-    return segment_windows(samples, segments)
-
-
-def write_activity_windows(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write the window table, clustered by experiment."""
-    activity_windowing(spark, data_dir).write.parquet(out_dir)
+    return write_table(segment_windows(samples, segments), out_dir, "windows")
 
 
 WINDOWS_CTES = """
@@ -278,9 +274,13 @@ def labelled_points(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def window_training_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled windows as (window_id, split, label, features)."""
-    return labelled_points(spark, data_dir).select("window_id", "split", "label", "features")
+def window_training_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Labelled windows as (window_id, split, label, features), also written as text lines
+    to a folder of ``out_dir`` per split. Fails, and writes nothing, when a label has no
+    feature row."""
+    points = labelled_points(spark, data_dir)
+    write_training_points(points, out_dir or scratch_dir(spark, "training-points"))
+    return points.select("window_id", "split", "label", "features")
 
 
 def write_training_points(points: DataFrame, out_dir: str) -> None:

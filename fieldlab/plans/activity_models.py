@@ -11,6 +11,7 @@ from fieldlab.functions.text import stripped
 from fieldlab.operators import linear, trees
 from fieldlab.operators.evaluate import error_rate, regression_metrics
 from fieldlab.plans.activity import FEATURE_COUNT, labelled_points
+from fieldlab.session import scratch_dir, write_table
 from fieldlab.sources.tables import read_table
 
 TREE_DEPTH = 5
@@ -44,12 +45,19 @@ def tree_predictions(model, data: DataFrame) -> DataFrame:
     )
 
 
-def activity_tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and test the 12-class tree; report split sizes, test error and size."""
+def activity_tree_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train and test the 12-class tree; report split sizes, test error and size.
+
+    The fitted tree, the test predictions and the rules are written to the folders
+    ``model``, ``predictions`` and ``rules`` of ``out_dir``."""
+    out_dir = out_dir or scratch_dir(spark, "activity-tree")
     points = labelled_points(spark, data_dir).cache()
     model, data = fit_activity_tree(points)
+    model.write().save(f"{out_dir}/model")
+    predictions = write_table(tree_predictions(model, data), f"{out_dir}/predictions", "predictions")
+    write_table(_rules(spark, data_dir, model), f"{out_dir}/rules", "rules")
     counts = {r.split: r["count"] for r in points.groupBy("split").count().collect()}
-    err = error_rate(tree_predictions(model, data), "activity_id", "predicted_id").collect()[0]
+    err = error_rate(predictions, "activity_id", "predicted_id").collect()[0]
     points.unpersist()
     schema = "train_rows bigint, test_rows bigint, test_error double, depth int, node_count int"
     return spark.createDataFrame(
@@ -57,15 +65,6 @@ def activity_tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def train_activity_tree(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Fit the tree and write the model, the test predictions and the rules."""
-    points = labelled_points(spark, data_dir)
-    model, data = fit_activity_tree(points)
-    model.write().save(f"{out_dir}/model")
-    tree_predictions(model, data).write.parquet(f"{out_dir}/predictions")
-    _rules(spark, data_dir, model).write.parquet(f"{out_dir}/rules")
-
-
 def activity_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted activity of every held-out window."""
     model, data = fit_activity_tree(labelled_points(spark, data_dir))
@@ -138,15 +137,13 @@ def window_linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scores(points, weights)
 
 
-def activity_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five regression metrics of the least-squares model on held-out subjects."""
-    return regression_metrics(window_linear_scores(spark, data_dir)).withColumnRenamed("rows", "test_rows")
-
-
-def train_activity_regression(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Fit the weights, write them and the test predictions."""
+def activity_linear_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Five regression metrics of the least-squares model on held-out subjects. The weights
+    and the test predictions are written to ``weights`` and ``predictions`` in ``out_dir``."""
+    out_dir = out_dir or scratch_dir(spark, "activity-regression")
     points = labelled_points(spark, data_dir)
     weights = linear.least_squares(_linear_factor(points), FEATURE_COUNT)
-    _weights_table(spark, data_dir, weights).write.parquet(f"{out_dir}/weights")
-    _scores(points, weights).write.parquet(f"{out_dir}/predictions")
+    write_table(_weights_table(spark, data_dir, weights), f"{out_dir}/weights", "weights")
+    predictions = write_table(_scores(points, weights), f"{out_dir}/predictions", "predictions")
+    return regression_metrics(predictions).withColumnRenamed("rows", "test_rows")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldlab.functions.text import stripped
 from fieldlab.operators import encode, profile
 from fieldlab.operators.evaluate import area_under_roc_integral
-from fieldlab.session import materialize, scratch_dir
+from fieldlab.session import materialize, scratch_dir, write_table
 from fieldlab.sources import delimited
 from fieldlab.sources.tables import read_table
 
@@ -64,16 +64,15 @@ def clean_and_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return cleaned, quarantined
 
 
-def census_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, trimmed census records with a normalised income label."""
-    return clean_and_quarantine(records(spark, data_dir))[0]
+def census_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed, trimmed census records with a normalised income label.
 
-
-def write_census_clean(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write the typed table and the quarantined records with their reason."""
+    They are written to the folder ``records`` of ``out_dir``, and records that are set
+    aside to ``quarantine``, with the reason."""
     cleaned, quarantined = clean_and_quarantine(records(spark, data_dir))
-    cleaned.write.parquet(f"{out_dir}/records")
-    quarantined.write.parquet(f"{out_dir}/quarantine")
+    out_dir = out_dir or scratch_dir(spark, "census-clean")
+    write_table(quarantined, f"{out_dir}/quarantine", "quarantine")
+    return write_table(cleaned, f"{out_dir}/records", "records")
 
 
 CENSUS_CLEAN_SQL = """

@@ -28,7 +28,7 @@ from fieldlab.plans.census import (
     clean_and_quarantine,
     records,
 )
-from fieldlab.session import materialize, scratch_dir
+from fieldlab.session import materialize, scratch_dir, write_table
 
 BASE_REG = 0.3
 GRID_REGS = [0.01, 0.5]
@@ -221,9 +221,11 @@ def census_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def census_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean held-out area under ROC over five folds for each penalty."""
+def census_cross_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mean held-out area under ROC over five folds for each penalty. The fold of every
+    training record is written to ``out_dir``."""
     prepared = prepare(spark, data_dir)
+    write_table(prepared.train.select("record_id", "fold"), out_dir, "folds")
     cv_model = cross_validate(prepared)
     prepared.train.unpersist()
     best = _best_reg(cv_model)
@@ -231,12 +233,14 @@ def census_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "reg_param double, fold_count int, mean_auc double, is_best boolean")
 
 
-def census_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The winning penalty refitted on all training rows, with its test accuracy."""
+def census_best_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The winning penalty refitted on all training rows, with its test accuracy. The model
+    is saved in ``out_dir``."""
     prepared = prepare(spark, data_dir)
     cv_model = cross_validate(prepared)
     best = _best_reg(cv_model)
     model = _refitted(cv_model, best, prepared)
+    model.write().save(out_dir or scratch_dir(spark, "best-model"))
     prepared.train.unpersist()
     acc = accuracy(model.transform(prepared.test)).collect()[0]
     return spark.createDataFrame(

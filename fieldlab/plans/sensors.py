@@ -15,6 +15,7 @@ from fieldlab.functions.thermistor import divider_resistance, thermistor_celsius
 from fieldlab.operators import blocks as bl
 from fieldlab.operators.blocks import block_average, devices_of_kind, peaks_with_holdoff
 from fieldlab.operators.scan import ranged_distinct, with_previous
+from fieldlab.session import write_table
 from fieldlab.sources.tables import read_table
 
 BLOCK_SIZE = 10
@@ -67,19 +68,12 @@ SELECT device_id, block_no, first_seq, last_seq, ts, mean_level FROM blocks WHER
 """
 
 
-def thermistor_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thermistor blocks with divider resistance and temperature in Celsius."""
-    return with_temperature(block_average(_reads_of_kind(spark, data_dir, "thermistor"), BLOCK_SIZE))
-
-
-def write_thermistor_temperature(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write the temperature table to a new folder, in ranges of device and block."""
-    (
-        thermistor_temperature(spark, data_dir)
-        .repartitionByRange("device_id", "block_no")
-        .sortWithinPartitions("device_id", "block_no")
-        .write.parquet(out_dir)
-    )
+def thermistor_temperature(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Thermistor blocks with divider resistance and temperature in Celsius, written to
+    ``out_dir`` in ranges of device and block."""
+    blocks = block_average(_reads_of_kind(spark, data_dir, "thermistor"), BLOCK_SIZE)
+    ordered = with_temperature(blocks).repartitionByRange("device_id", "block_no").sortWithinPartitions("device_id", "block_no")
+    return write_table(ordered, out_dir, "temperatures")
 
 
 _KIND_BLOCKS_CTES = """
@@ -130,15 +124,11 @@ WHERE mean_level > 0 AND (before IS NULL OR mean_level > before)
 """
 
 
-def sound_peak_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sound sensor, new maximum block levels with a three-second hold-off."""
+def sound_peak_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per sound sensor, new maximum block levels with a three-second hold-off, written to
+    ``out_dir``."""
     blocks = block_average(_reads_of_kind(spark, data_dir, "sound"), BLOCK_SIZE)
-    return peaks_with_holdoff(blocks, 0.0, HOLDOFF_MS)
-
-
-def write_sound_peak_alerts(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write the alert table."""
-    sound_peak_alerts(spark, data_dir).write.parquet(out_dir)
+    return write_table(peaks_with_holdoff(blocks, 0.0, HOLDOFF_MS), out_dir, "alerts")
 
 
 SOUND_PEAK_ALERTS_SQL = "WITH RECURSIVE " + _KIND_BLOCKS_CTES.format(kind="sound") + """,

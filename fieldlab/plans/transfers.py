@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlab.operators import frames as fr
+from fieldlab.session import discard, materialize, scratch_dir, write_table
 from fieldlab.sources.tables import read_table
 
 FRAMES_PER_CHUNK = 64
@@ -17,18 +18,19 @@ def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "udp_frames"), read_table(spark, data_dir, "transfer_manifest")
 
 
-def transfer_receive_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per requested file: frames read, breaks, bytes accepted, missing frames, status."""
-    frames, manifest = _tables(spark, data_dir)
-    return fr.transfer_report(frames, manifest)
-
+def transfer_receive_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per requested file: frames read, breaks, bytes accepted, missing frames, status.
 
-def write_receive_outputs(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write the per-transfer report, the break log and the resend list."""
+    The frames are replayed once. The report, the break log and the resend list are written
+    to the folders ``report``, ``breaks`` and ``resend`` of ``out_dir``."""
     frames, manifest = _tables(spark, data_dir)
-    fr.transfer_report(frames, manifest).write.parquet(f"{out_dir}/report")
-    fr.sequence_breaks(frames, manifest).write.parquet(f"{out_dir}/breaks")
-    fr.missing_frames(frames, manifest).write.parquet(f"{out_dir}/resend")
+    out_dir = out_dir or scratch_dir(spark, "receive-report")
+    replayed = materialize(fr.replay(frames, manifest), "replay")
+    write_table(fr.breaks_of(replayed), f"{out_dir}/breaks", "breaks")
+    missing = write_table(fr.missing_frames(frames, manifest), f"{out_dir}/resend", "resend")
+    report = write_table(fr.report_of(replayed, missing, manifest), f"{out_dir}/report", "report")
+    discard(replayed)
+    return report
 
 
 def sequence_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,15 +39,11 @@ def sequence_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return fr.sequence_breaks(frames, manifest)
 
 
-def missing_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per transfer, the frame ids that never arrived: the resend list."""
+def missing_frames(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per transfer, the frame ids that never arrived: the resend list, written to
+    ``out_dir`` in ranges of transfer and frame."""
     frames, manifest = _tables(spark, data_dir)
-    return fr.missing_frames(frames, manifest)
-
-
-def write_resend_list(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write the resend list to a new folder, in ranges of transfer and frame."""
-    missing_frames(spark, data_dir).repartitionByRange("transfer_id", "frame_id").write.parquet(out_dir)
+    return write_table(fr.missing_frames(frames, manifest).repartitionByRange("transfer_id", "frame_id"), out_dir, "resend")
 
 
 def merge_retransmits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,22 +58,13 @@ def still_missing_after_resend(spark: SparkSession, data_dir: str) -> DataFrame:
     return fr.still_missing(frames, read_table(spark, data_dir, "resent_frames"), manifest)
 
 
-def reassemble_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bytes of every fully received file, in chunks of 64 frames."""
+def reassemble_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bytes of every fully received file, in chunks of 64 frames, written to ``out_dir``
+    with one folder per transfer. A long file's chunks are written by several tasks."""
     merged = merge_retransmits(spark, data_dir)
-    return fr.reassemble(merged, read_table(spark, data_dir, "transfer_manifest"), FRAMES_PER_CHUNK)
-
-
-def write_reassembled_files(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write rebuilt files as chunk rows to a new folder, with one folder per transfer.
-    A long file's chunks are written by several tasks."""
-    (
-        reassemble_files(spark, data_dir)
-        .repartitionByRange("transfer_id", "chunk_no")
-        .sortWithinPartitions("transfer_id", "chunk_no")
-        .write.partitionBy("transfer_id")
-        .parquet(out_dir)
-    )
+    files = fr.reassemble(merged, read_table(spark, data_dir, "transfer_manifest"), FRAMES_PER_CHUNK)
+    ordered = files.repartitionByRange("transfer_id", "chunk_no").sortWithinPartitions("transfer_id", "chunk_no")
+    return write_table(ordered, out_dir, "files", ("transfer_id",))
 
 
 def transfer_loss_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,15 +92,11 @@ def transfer_loss_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def frame_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frames a receiver cannot use as they are, with the first reason."""
+def frame_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Frames a receiver cannot use as they are, with the first reason, written to the
+    quarantine table ``out_dir`` with one folder per reason."""
     frames, manifest = _tables(spark, data_dir)
-    return fr.validate_frames(frames, manifest)
-
-
-def write_quarantine(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write flagged frames to a quarantine table partitioned by reason."""
-    frame_validation(spark, data_dir).write.partitionBy("reason").parquet(out_dir)
+    return write_table(fr.validate_frames(frames, manifest), out_dir, "quarantine", ("reason",))
 
 
 _REPLAY_CTES = """

@@ -55,6 +55,14 @@ def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     return written
 
 
+def write_table(df: DataFrame, path: str | None, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as Parquet to the new folder ``path``, or to one for intermediate
+    results if it is None, and return what was written, with the same columns."""
+    path = path or scratch_dir(df.sparkSession, name)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def discard(*tables: DataFrame) -> None:
     """Delete the folders of materialised tables whose last reader has run.
 
