@@ -67,7 +67,7 @@ def base_spans(text: str) -> list[Span]:
             end = m.end()
             found.append((0, start, end))
         at = text.find("@", max(at + 1, end))
-    found += [(1, *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [(1, *m.span()) for m in IP.finditer(text) if all(len(p) < 4 and int(p or "0") < 256 for p in (q.lstrip("0") for q in m[0].split(".")))]
     found += [(2, *m.span()) for m in CARD.finditer(text) if 16 <= len(d := _digits(m[0])) <= 19 and passes_luhn(d)]
     found += [(3, *m.span()) for m in PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]
     return found
@@ -282,7 +282,8 @@ def personal_data_column(field: Field, text: Column | str) -> Column:
 
 
 def find_personal_data(documents: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """``documents`` with a column ``personal`` as described for `personal_data_column`.
+    """``documents`` with a column ``personal`` as described for `personal_data_column`,
+    which replaces one of that name.
 
     The field is learnt from the table itself. An empty table, or one without personal
     data, gives no more than the patterns find; repeated rows are read one by one.

@@ -89,6 +89,10 @@ def test_personal_data_is_found_repeated_and_masked(documents):
     assert find_personal_data(table).count() == 5 + len(ODD)
 
 
+def test_long_numbers_are_no_addresses():
+    assert base_spans("0" * 5000 + ".1.1.1 " + "9" * 5000 + ".1.1.1") == [(1, 0, 5006)]
+
+
 def test_every_repeat_of_a_number_is_found():
     # A made-up number, given once as the pattern wants it and then many times without its plus sign.
     text = "Call +19885552485" + ", or 19885552485 again" * 40
