@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 
 from fieldlab.llm.pretokenize import piece_starts
 
-#: Pieces whose ids a worker remembers before it starts anew; about 100 MB.
-CACHED_PIECES = 400_000
+#: Bytes of pieces and their ids that a worker remembers before it starts anew, with about
+#: `ENTRY` bytes for each besides its characters and ids.
+CACHED_BYTES = 48_000_000
+ENTRY = 200
 #: Characters that are split in one go.
 CHARS_AT_ONCE = 1_000_000
 
@@ -41,12 +43,15 @@ class Pieces(dict):
     def __init__(self, vocabulary: dict[bytes, int]) -> None:
         # Pieces come already split: the pattern takes each of them whole.
         self._merge = tiktoken.Encoding("pieces", pat_str=r"(?s:.+)", mergeable_ranks=vocabulary, special_tokens={}).encode_ordinary
+        self._bytes = 0
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHED_PIECES:
+        if self._bytes >= CACHED_BYTES:
             self.clear()
+            self._bytes = 0
         ids = self._merge(piece)
         self[piece] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        self._bytes += ENTRY + len(piece) + len(packed)
         return packed
 
 
@@ -125,3 +130,16 @@ def decode_column(spark: SparkSession, ids: Column | str, offsets: Column | str,
         return pd.Series([None if a is None or b is None else own.decode(a, b) for a, b in zip(ids, offsets)], dtype=object)
 
     return decode(ids, offsets)
+
+
+def round_trip_column(spark: SparkSession, text: Column | str, path: str | None = None) -> Column:
+    """A struct of ``ids`` and the ``decoded`` bytes for each text, by one pass of Python."""
+    ranks = spark.sparkContext.broadcast(read_ranks(path))
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        own = encoder(ranks.value)
+        ids = own.encode(texts.fillna("").tolist())
+        return pd.DataFrame({"ids": ids, "decoded": [own.decode(x, own.offsets(x)) for x in ids]}, dtype=object)
+
+    return both(text)

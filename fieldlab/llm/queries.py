@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlab.llm.bpe import decode_column, encode_column
+from fieldlab.llm.bpe import round_trip_column
 from fieldlab.llm.conversation_trie import prefix_trie, share_beginnings, turn_sequences
 from fieldlab.llm.credentials import find_credentials
 from fieldlab.llm.divergence import source_divergence
@@ -50,13 +50,12 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its token ids and of the bytes
     that they decode to."""
     documents = _table(spark, data_dir, "documents")
-    encoded = documents.select("doc_id", encode_column(spark, "text").alias("tokens")).select("doc_id", "tokens.ids", "tokens.offsets")
-    decoded = decode_column(spark, "ids", "offsets")
-    return encoded.select(
+    tokens = documents.select("doc_id", round_trip_column(spark, "text").alias("tokens"))
+    return tokens.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decoded, 256).alias("decoded_sha256"),
+        (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -8,7 +8,7 @@ import random
 import numpy as np
 import tiktoken
 
-from fieldlab.llm.bpe import decode_column, encode_column, encoder, read_ranks
+from fieldlab.llm.bpe import decode_column, encode_column, encoder, read_ranks, round_trip_column
 from fieldlab.llm.packing import pack, pack_documents
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -33,6 +33,8 @@ def test_columns_round_trip_odd_texts(spark, documents):
     tokens = documents(ODD).select("doc_id", encode_column(spark, "text").alias("t")).select("doc_id", "t.*")
     rows = tokens.select("doc_id", decode_column(spark, "ids", "offsets").alias("back")).collect()
     assert [bytes(r.back).decode() for r in sorted(rows)] == [t or "" for t in ODD]
+    rows = documents(ODD).select("doc_id", round_trip_column(spark, "text").alias("t")).collect()
+    assert [bytes(r.t.decoded).decode() for r in sorted(rows)] == [t or "" for t in ODD]
 
 
 def test_packing_holds_every_token_once_with_little_padding():
