@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlab.session import materialize
+from fieldlab.session import discard, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,6 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         near = both.join(labels, both["b"] == labels["vertex"]).groupBy("a").agg(F.min("label").alias("near"))
         spread = labels.join(near, labels["vertex"] == near["a"]).select("vertex", F.col("label").alias("old"), F.least("label", "near").alias("label"))
         jump = labels.select(F.col("vertex").alias("label"), F.col("label").alias("further"))
-        labels = materialize(spread.join(jump, "label", "left").select("vertex", "old", F.least("label", "further").alias("label")), "labels")
+        before, labels = labels, materialize(spread.join(jump, "label", "left").select("vertex", "old", F.least("label", "further").alias("label")), "labels")
+        discard(before)
         if labels.where("label != old").isEmpty():
+            discard(both)
             return labels.select("vertex", F.col("label").alias("component"))

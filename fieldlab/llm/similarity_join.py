@@ -7,10 +7,10 @@ documents, so passages that many documents quote are looked up last.
 
 Similar documents then form groups of bounded size, by a rare shingle that they share. A
 matrix of shingles and groups bounds how much a document can have in common with any
-member of a group, and groups are opened only to documents that pass. Where they meet, each document's overlap with the other group's union of shingles bounds
-its similarity to every member; members are compared, by one matrix product, only with
-documents that pass the bound. A pair of groups passes on a spanning forest of its
-links, never all of them.
+member of a group, and groups are opened only to documents that pass. Where they meet,
+each document's overlap with the other group's union of shingles bounds its similarity to
+every member; members are compared, by one matrix product, only with documents that pass
+the bound. A pair of groups passes on a spanning forest of its links, never all of them.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from fieldlab.llm.components import connected_components
 from fieldlab.llm.quality_rules import bound
 from fieldlab.llm.shingles import mixed, shingle_sets
-from fieldlab.session import materialize
+from fieldlab.session import discard, materialize
 
 #: Counters of the sketch are two to this power; the sketch has a byte for each.
 SKETCH_BITS = 20
@@ -162,8 +162,10 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     copies = materialize(signed.select("doc_id", *digest).join(firsts, digest, "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")), "copies")
 
     looked_up = materialize(signed.join(copies.where("n_shingles > 0").select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi").select("doc_id", "least", "n_shingles", F.explode("rare").alias("shingle")), "lookups")
+    discard(signed)
     shared = looked_up.groupBy("shingle").agg(F.count("*").alias("often")).where("often > 1")
     shared = materialize(looked_up.join(shared, "shingle"), "shared")
+    discard(looked_up)
     # Near copies share most of their rare shingles about equally often: the key is the
     # most shared one that isn't far more common than the usual one.
     held = F.sort_array(F.collect_list(F.struct("often", "shingle")))
@@ -175,16 +177,18 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     groups = materialize(keys.join(members, "key").select("doc_id", "least", "size", F.xxhash64("key", part).alias("group")), "groups")
 
     own = materialize(shared.select("doc_id", "shingle").join(groups, "doc_id"), "own")
+    discard(shared, groups)
     matrix = own.groupBy("shingle", F.col("group").alias("other")).agg(F.count("*").alias("members"), F.min("least").alias("other_least"), F.min("size").alias("smallest"), F.max("size").alias("largest"))
     # Sets of too different sizes cannot be similar.
     alike = f"100 * size >= {percent} * smallest and 100 * largest >= {percent} * size"
     met = own.join(matrix, "shingle").where(alike).where("group != other or members > 1").groupBy("doc_id", "group", "other")
     met = met.agg(F.count("*").alias("common"), F.min(F.least("least", "other_least")).alias("least")).where("common >= least")
     visits = materialize(met.select("doc_id", F.least("group", "other").alias("group"), F.greatest("group", "other").alias("other"), (F.col("group") > F.col("other")).cast("int").alias("side")), "visits")
+    discard(own)
     # A visit without a host, or the other way round, finds nothing.
     both = visits.groupBy("group", "other").agg(F.min("side").alias("low"), F.max("side").alias("high")).where("low < high or group = other")
-    visits = visits.join(both.select("group", "other"), ["group", "other"], "left_semi")
-    wanted = spark.sparkContext.broadcast(marked(visits.select(slot)))
+    met = visits.join(both.select("group", "other"), ["group", "other"], "left_semi")
+    wanted = spark.sparkContext.broadcast(marked(met.select(slot)))
 
     def codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -193,7 +197,7 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
 
     texts = documents.where("text is not null and doc_id is not null").select("doc_id", "text", slot)
     sets = materialize(texts.mapInPandas(codes, "doc_id long, codes binary"), "sets")
-    sides = visits.join(sets, "doc_id").select("group", "other", "side", "doc_id", "codes")
+    sides = met.join(sets, "doc_id").select("group", "other", "side", "doc_id", "codes")
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         for batch in batches:
@@ -217,4 +221,5 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
 
     links = sides.repartition("group", "other").sortWithinPartitions("group", "other").mapInPandas(opened, "a long, b long")
     components = connected_components(links)
+    discard(visits, sets)
     return copies.join(components, copies["first"] == components["vertex"], "left").select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
