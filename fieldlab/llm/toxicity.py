@@ -21,10 +21,8 @@ from pyspark.sql import functions as F
 from fieldlab.llm.training import TRAINING_ROWS, boosted_margin, bounded_sample
 from fieldlab.session import materialize
 
-#: Stems are beginnings of words of these lengths in bytes, which endings may follow; the
-#: lexicon keeps the most telling ones.
+#: Stems are beginnings of words of these lengths in bytes, which endings may follow.
 STEMS = range(4, 11)
-LEXICON_STEMS = 5_000
 #: Second-person words in English, German, French and Spanish.
 SECOND_PERSON = {b"you", b"your", b"yours", b"u", b"du", b"dich", b"dir", b"dein", b"ihr", b"tu", b"toi", b"te", b"vous", b"votre", b"ti", b"usted", b"tus"}
 #: Digits and signs that stand for letters, and marks that enclose words.
@@ -54,7 +52,7 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().translate(PLAIN).split()
 
 
-def learn_lexicon(labelled: DataFrame, most: int = LEXICON_STEMS) -> Lexicon:
+def learn_lexicon(labelled: DataFrame) -> Lexicon:
     """The stems whose documents, of (text, label), are most often toxic, with log odds."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -71,7 +69,7 @@ def learn_lexicon(labelled: DataFrame, most: int = LEXICON_STEMS) -> Lexicon:
     stems = labelled.select("text", "label").mapInPandas(count, "stem binary, toxic long, documents long").groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents"))
     telling = F.log(F.col("toxic") / (F.col("documents") - F.col("toxic") + 0.5)) - odds
     # A few occurrences must be almost all toxic; more of them prove a weaker link.
-    best = stems.where("toxic >= 3").withColumn("weight", telling).where("weight > 2 and weight * toxic > 14").orderBy(F.desc(F.col("weight") * F.col("toxic")), "stem").limit(most)
+    best = stems.where("toxic >= 3").withColumn("weight", telling).where("weight > 2 and weight * toxic > 14")
     return Lexicon({bytes(r["stem"]): r["weight"] for r in best.collect()})
 
 
@@ -111,14 +109,17 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, part: Column, traini
     documents = documents.select("doc_id", "text", part.alias("part"))
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label"))
     teaching = bounded_sample(known.withColumn("part", part).where("part between 1 and 4"), "doc_id", training_rows).persist()
-    lexicon = learn_lexicon(documents.drop("part").join(teaching.where("part <= 2"), "doc_id"))
+    # There are ``training_rows`` labels at most, so they go to the texts, not the other way.
+    lexicon = learn_lexicon(documents.drop("part").join(F.broadcast(teaching.where("part <= 2")), "doc_id"))
     measured = documents.select("doc_id", measures_column("text", lexicon).alias("m"))
     measured = materialize(measured.select("doc_id", *(F.col("m")[i].alias(f) for i, f in enumerate(FEATURES))), "measures")
     taught = measured.join(teaching, "doc_id")
     scored = boosted_margin(taught.where("part = 3"), measured, FEATURES, depth=3)
     checked = scored.join(teaching.where("part = 4"), "doc_id").select("label", F.col("boosted").alias("features"))
     if checked.isEmpty():
+        teaching.unpersist()
         return scored.select("doc_id", F.col("boosted").alias("score"))
     calibrated = IsotonicRegression(featuresCol="boosted", labelCol="label").fit(checked.withColumnRenamed("features", "boosted")).transform(scored)
+    teaching.unpersist()
     # The steps of the calibration leave ties, which the trees' own order breaks.
     return calibrated.select("doc_id", (0.98 * F.col("prediction") + 0.02 * F.col("boosted")).alias("score"))
