@@ -35,7 +35,12 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
     copies = similar_documents(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(COLUMNS)
+    kept = docs.join(copies, "doc_id", "left_anti").select(COLUMNS)
+    repeated = materialize(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    # Rows that repeat an id and its text are one document.
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -82,6 +82,7 @@ def classify_quality(documents: DataFrame, labels: DataFrame, rounds: int = 2, t
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").cast("double").alias("label"))
     labelled = bounded_sample(views.join(known, "doc_id"), "doc_id", training_rows).persist()
     if labelled.select("label").distinct().count() < 2:
+        labelled.unpersist()
         return views.select("doc_id", *(F.lit(1.0).alias(c) for c in ("text_score", "page_score", "score")))
     pool = bounded_sample(views.join(known, "doc_id", "left_anti"), "doc_id", training_rows).persist()
     handed = {"text": labelled, "page": labelled}
@@ -95,4 +96,6 @@ def classify_quality(documents: DataFrame, labels: DataFrame, rounds: int = 2, t
     both = lambda rows: by_page(by_text(rows, "text_score"), "page_score")
     logits = lambda rows: rows.withColumns({f"{v}_logit": F.log((F.col(f"{v}_score") + 1e-6) / (1 + 1e-6 - F.col(f"{v}_score"))) for v in ("text", "page")})
     combined = _fitted(logits(both(labelled)), ["text_logit", "page_logit"], "label")
+    labelled.unpersist()
+    pool.unpersist()
     return combined(logits(both(views)), "score").select("doc_id", "text_score", "page_score", "score")
