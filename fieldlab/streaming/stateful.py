@@ -255,21 +255,24 @@ def _transfer_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.D
     else:
         expected, last_arrival, read, breaks, nbytes, finished = 1, 0, 0, 0, 0, total <= 0
     rows = []
-    if frames is not None:
-        for arrival, frame_id, length in zip(frames["arrival_no"], frames["frame_id"], frames["length"]):
-            if finished or arrival <= last_arrival:
-                continue
-            last_arrival = int(arrival)
-            read += 1
-            if frame_id == expected:
-                nbytes += int(length)
-            else:
-                breaks += 1
-                rows.append(("break", transfer, total, None, None, None, None, breaks, int(arrival),
-                             int(expected), int(frame_id)))
-            expected = int(frame_id) + 1
-            if expected > total:
-                finished = True
+    if frames is not None and not finished:
+        frames = frames[frames["arrival_no"] > last_arrival].drop_duplicates("arrival_no")
+        ids = frames["frame_id"].to_numpy()
+        last = np.flatnonzero(ids >= total)[:1]
+        finished = len(last) > 0
+        if finished:  # nothing is read after the frame that reaches the total
+            frames, ids = frames[: last[0] + 1], ids[: last[0] + 1]
+        if len(ids):
+            wanted = np.concatenate([[expected], ids[:-1] + 1])
+            wrong = np.flatnonzero(ids != wanted)
+            arrivals = frames["arrival_no"].to_numpy()
+            rows = [
+                ("break", transfer, total, None, None, None, None, breaks + k, int(arrivals[i]), int(wanted[i]), int(ids[i]))
+                for k, i in enumerate(wrong, 1)
+            ]
+            read, breaks = read + len(ids), breaks + len(wrong)
+            nbytes += int(frames["length"].to_numpy()[ids == wanted].sum())
+            expected, last_arrival = int(ids[-1]) + 1, int(arrivals[-1])
     state.update((expected, last_arrival, read, breaks, nbytes, finished))
     rows.append(("summary", transfer, total, read, breaks, nbytes, finished, None, None, None, None))
     yield pd.DataFrame(rows, columns=[f.name for f in _MONITOR_OUT.fields])
@@ -329,7 +332,9 @@ def frame_monitor_table(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
         latest = summaries.groupBy("transfer_id").agg(
             F.max_by(F.struct("frames_read", "breaks", "bytes_received", "finished"), "batch_id").alias("s")
         ).select("transfer_id", "s.*")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         latest = spark.createDataFrame(
             [], "transfer_id bigint, frames_read bigint, breaks bigint, bytes_received bigint, finished boolean"
         )
