@@ -16,8 +16,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shared folder. Loops, repeated edges and either direction are fine; edges with a
     null are ignored.
     """
-    edges = edges.where("a is not null and b is not null")
+    # Written once: both directions must come from the same edges, also if a lost task runs again.
+    edges = materialize(edges.where("a is not null and b is not null"), "links")
     both = materialize(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "edges")
+    discard(edges)
     labels = materialize(both.groupBy("a").agg(F.least("a", F.min("b")).alias("label")).withColumnRenamed("a", "vertex"), "labels")
     while True:
         near = both.join(labels, both["b"] == labels["vertex"]).groupBy("a").agg(F.min("label").alias("near"))

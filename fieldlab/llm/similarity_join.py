@@ -219,7 +219,7 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
                 edges = []
         yield pd.DataFrame(edges, columns=["a", "b"], dtype="int64")
 
-    links = sides.repartition("group", "other").sortWithinPartitions("group", "other").mapInPandas(opened, "a long, b long")
+    links = sides.repartition("group", "other").sortWithinPartitions("group", "other", "side", "doc_id").mapInPandas(opened, "a long, b long")
     components = connected_components(links)
     discard(visits, sets)
     return copies.join(components, copies["first"] == components["vertex"], "left").select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
