@@ -10,12 +10,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fieldlab.llm import language_model
+from fieldlab.llm import language_model, search
 from fieldlab.llm.language_model import fit_language_model, pair_code, sampled_spelling, score_corpus, score_texts
 from fieldlab.llm.personal_data import KINDS, Field, added_spans, base_spans, find_personal_data, fit_field, masked, shape, written
 from fieldlab.llm.quality_classifier import classify_quality
 from fieldlab.llm.quality_rules import apply_quality_rules
-from fieldlab.llm.search import search
 from fieldlab.llm.similarity_join import similar_documents
 from fieldlab.llm.toxicity import score_toxicity
 from fieldlab.llm.training import fold
@@ -55,16 +54,35 @@ def test_similar_documents_equal_brute_force(documents, width, percent):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(s), least[i]) for i, s in enumerate(sets)}
 
 
-def test_search_equals_scoring_every_document(documents):
+@pytest.mark.parametrize("shard, terms", [(8192, 1 << 21), (16, 300)])
+def test_search_equals_scoring_every_document(documents, monkeypatch, shard, terms):
+    monkeypatch.setattr(search, "SHARD_DOCUMENTS", shard)
+    monkeypatch.setattr(search, "TERMS_AT_ONCE", terms)
     texts = sentences(4, 150) + ODD
+    texts += texts[:60] + texts[:20] * 3  # exact copies, which tie
     counts = [Counter((t or "").lower().split()) for t in texts]
     often, n = Counter(w for c in counts for w in c), len(texts)
     mean = sum(sum(c.values()) for c in counts) / n
-    rows = search(documents(texts), F.col("doc_id") % 10 == 0, k=5).collect()
+    rows = search.search(documents(texts).withColumn("score", F.lit("x")), F.col("doc_id") % 10 == 0, k=5).collect()
     for query in range(0, n, 10):
         scores = [sum(math.log(1 + (n - often[w] + 0.5) / (often[w] + 0.5)) * c[w] * 2.2 / (c[w] + 1.2 * (0.25 + 0.75 * sum(c.values()) / mean)) for w in counts[query] if w in c) for c in counts]
-        found = [r.score for r in sorted(rows, key=lambda r: r.rank) if r.query_id == query]
-        assert found == pytest.approx([s for s in sorted(scores, reverse=True)[:5] if s > 0], rel=1e-5)
+        best = sorted((-round(s, 9), i) for i, s in enumerate(scores) if s > 0)[:5]
+        found = sorted((r.rank, r.doc_id, r.score) for r in rows if r.query_id == query)
+        assert [(i, d) for i, d, _ in found] == [(i, d) for i, (_, d) in enumerate(best, 1)]
+        assert [s for *_, s in found] == pytest.approx([-s for s, _ in best])
+    assert search.search(documents(["a"]).where("false"), F.lit(True)).isEmpty()
+
+
+def test_search_opens_only_blocks_that_can_matter():
+    rng = np.random.default_rng(3)
+    # Two halves of a shard that share no words.
+    texts = [{*rng.choice(40, 12, replace=False) + 100 * (i >= 512)} for i in range(1024)]
+    postings = sorted((t, i) for i, text in enumerate(texts) for t in text)
+    terms, documents = np.array(postings).T
+    distinct, starts = np.unique(terms, return_index=True)
+    shard = search.Shard(np.arange(1024), np.ones(1024), distinct.astype(np.uint64), np.append(starts, len(terms)), documents, np.ones(len(terms), int))
+    own, found, _ = shard.top([(np.array(sorted(texts[0]), np.uint64), np.ones(12))], 1, np.array([12.0]))
+    assert found[0] == 0 and shard.opened <= shard.held / 2
 
 
 def test_quality_rules_count_and_clean(documents):
