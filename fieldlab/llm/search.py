@@ -37,7 +37,7 @@ GROWTH = 8
 #: Terms that this share of a shard's documents have are common there.
 COMMON_SHARE = 1 / 32
 #: Queries that a shard answers together.
-QUERIES_TOGETHER = 256
+QUERIES_TOGETHER = 64
 #: Sums of 32-bit weights are less than this share away from the exact score.
 ROUNDING = 5e-4
 #: Multiples of it, less their whole part, lie evenly between 0 and 1.
@@ -59,7 +59,7 @@ class Shard:
         self.size = np.diff(starts)
         # The same postings by document.
         order = np.argsort(documents.astype(np.uint16), kind="stable")
-        self.own_terms, self.own_weights = np.repeat(np.arange(len(terms)), self.size)[order], weights[order]
+        self.own_terms, self.own_weights = np.repeat(np.arange(len(terms), dtype=np.int32), self.size)[order], weights[order]
         self.own_starts = np.append(0, np.cumsum(np.bincount(documents, minlength=len(doc_ids))))
         common = np.flatnonzero(self.size >= max(1, COMMON_SHARE * len(doc_ids)))
         self.row = np.full(len(terms), -1)
