@@ -4,6 +4,10 @@ descent, each trained on training subjects and scored on held-out subjects."""
 
 from __future__ import annotations
 
+from functools import reduce
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +15,13 @@ from fieldlab.functions.text import stripped
 from fieldlab.operators import linear, trees
 from fieldlab.operators.evaluate import error_rate, regression_metrics
 from fieldlab.plans.activity import FEATURE_COUNT, labelled_points
-from fieldlab.session import scratch_dir, write_table
+from fieldlab.session import materialize, scratch_dir, write_table
 from fieldlab.sources.tables import read_table
 
 TREE_DEPTH = 5
 TREE_BINS = 32
+#: Trees that are fitted at the same time when each subject needs its own.
+FITS_AT_ONCE = 4
 GD_STEP = 1e-8
 GD_ITERATIONS = 100
 
@@ -65,6 +71,42 @@ def activity_tree_classifier(spark: SparkSession, data_dir: str, out_dir: str |
     )
 
 
+def predict_each_subject(points: DataFrame) -> DataFrame:
+    """Predict the windows of each subject by a tree fitted on those of all others.
+
+    ``points`` has window_id, subject_id, activity_id and features. A subject gets no
+    prediction if there is no other. There are a few dozen subjects at most, so that one fit
+    for each is affordable; several run at a time."""
+    data = materialize(trees.as_vectors(points.withColumn("class_index", (F.col("activity_id") - 1).cast("double"))), "subjects")
+    subjects = [r.subject_id for r in data.select("subject_id").distinct().collect()]
+
+    def predicted(subject: int) -> DataFrame:
+        own = F.col("subject_id") == subject
+        model = trees.fit_tree(data.where(~own), label="class_index", max_depth=TREE_DEPTH, max_bins=TREE_BINS)
+        return model.transform(data.where(own)).withColumn("predicted_id", trees.predicted_class())
+
+    if len(subjects) > 1:
+        with ThreadPool(FITS_AT_ONCE) as pool:
+            data = reduce(DataFrame.union, pool.map(inheritable_thread_target(data.sparkSession)(predicted), subjects))
+    else:
+        data = data.withColumn("predicted_id", F.lit(None).cast("int"))
+    return data.select("window_id", "subject_id", "activity_id", "predicted_id")
+
+
+def activity_error_by_person(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How well the tree does on a new person: per subject, the share of windows that a tree
+    trained on everybody else gets wrong. Every window's prediction is written to ``out_dir``."""
+    points = labelled_points(spark, data_dir).select("window_id", "subject_id", "activity_id", "features")
+    predictions = write_table(predict_each_subject(points), out_dir, "predictions-by-subject")
+    wrong = F.sum((F.col("predicted_id") != F.col("activity_id")).cast("long"))
+    counts = predictions.groupBy("subject_id").agg(F.count("*").alias("test_rows"), wrong.alias("wrong_rows"))
+    total = predictions.count()
+    return counts.select(
+        "subject_id", (F.lit(total) - F.col("test_rows")).cast("long").alias("train_rows"), "test_rows", "wrong_rows",
+        (F.col("wrong_rows") / F.col("test_rows")).alias("test_error"),
+    )
+
+
 def activity_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted activity of every held-out window."""
     model, data = fit_activity_tree(labelled_points(spark, data_dir))

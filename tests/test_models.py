@@ -91,3 +91,14 @@ def test_confusion_and_class_balance_laws(spark):
     test = [r for r in balance if r.split == "test"]
     assert sum(r.records for r in test) == sum(r.predicted for r in test)
     assert all(r.predicted is None for r in balance if r.split == "train")
+
+
+def test_each_subject_is_predicted_by_the_others_alone(spark):
+    rows = [(i, i % 3, 1 + i % 2, [float(i % 2), 0.5]) for i in range(60)]
+    odd = [(i, s, 2 if s == 0 else a, f) for i, s, a, f in rows]  # subject 0's own labels differ
+    schema = "window_id long, subject_id int, activity_id int, features array<double>"
+    first, second = (activity_models.predict_each_subject(spark.createDataFrame(r, schema)).where("subject_id = 0").collect() for r in (rows, odd))
+    assert len(first) == 20 and all(r.predicted_id == r.activity_id for r in first)
+    assert {r.window_id: r.predicted_id for r in first} == {r.window_id: r.predicted_id for r in second}
+    alone = activity_models.predict_each_subject(spark.createDataFrame(rows, schema).where("subject_id = 1"))
+    assert {r.predicted_id for r in alone.collect()} == {None}

@@ -13,7 +13,8 @@ from conftest import rows_of
 from fieldlab.operators import frames as fr
 from fieldlab.operators.blocks import block_average, peaks_with_holdoff
 from fieldlab.sources.tables import SCHEMAS
-from fieldlab.streaming import delivery, ingest, stateful
+from fieldlab.functions.thermistor import divider_resistance, thermistor_celsius
+from fieldlab.streaming import delivery, hourly, ingest, stateful
 
 EPOCH = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -76,6 +77,31 @@ def test_device_streams_equal_batch_after_restart(spark):
         assert rows_of(got.select(*want.columns).toPandas()) == rows_of(want.toPandas())
 
 
+def test_site_hours_close_on_time_and_late_reads_are_set_aside(spark):
+    tmp, src, out, late, ckpt, late_ckpt = (_folder(f"{n}-") for n in ("hours", "src", "out", "late", "ck", "ck"))
+    _tables(spark, tmp)
+    out, late = f"{out}/o", f"{late}/o"
+
+    def read(seq, taken, landed, level=0.5):
+        return 1, seq, EPOCH + dt.timedelta(minutes=taken), level, EPOCH + dt.timedelta(minutes=landed)
+
+    # Made-up reads: a gap in seq, a failed read, two deliveries, and one just before and at the limit.
+    rows = [read(1, 5, 6), read(2, 10, 11, None), read(5, 59, 60, 0.25), read(5, 59, 60, 0.25), read(9, 70, 71), read(7, 30, 119, 0.75),
+            read(6, 20, 120, 0.9), read(6, 20, 120, 0.9), read(12, 190, 191), read(13, 250, 251, 1.0)]
+    written = []
+    for low, high in ((0, 3), (3, 7), (7, 9), (9, 10)):
+        _land(spark, rows[low:high], SCHEMAS["sensor_reads"], src)
+        hourly.start_site_hours(spark, src, tmp, out, ckpt, state_partitions=2).awaitTermination()
+        hourly.start_late_reads(spark, src, tmp, late, late_ckpt, state_partitions=2).awaitTermination()
+        written.append(spark.read.parquet(out).count() if high > 7 else 0)
+    assert written[-1] >= 2  # closed while the stream ran
+    celsius = spark.range(1).select(thermistor_celsius(divider_resistance(F.lit(0.5)))).first()[0]
+    got = {(r.hour.astimezone(dt.timezone.utc) - EPOCH).seconds // 3600: r for r in hourly.site_hours(spark, out, ckpt).collect()}
+    assert {h: (r.site, r.thermistors, r.reads) for h, r in got.items()} == {0: ("a", 1, 3), 1: ("a", 1, 1), 3: ("a", 1, 1), 4: ("a", 1, 1)}
+    assert abs(got[0].mean_celsius - celsius) < 1e-9 and got[4].mean_celsius is None
+    assert [r.seq for r in ingest.read_landed(spark, late).collect()] == [6]
+
+
 def test_frame_monitor_example_across_batches(spark):
     tmp = _folder("stream-frames-")
     _tables(spark, tmp)
