@@ -28,7 +28,7 @@ from fieldlab.llm.shingles import word_codes
 from fieldlab.session import discard, materialize
 
 K1, B = 1.2, 0.75
-SHARD_DOCUMENTS = 8192
+SHARD_DOCUMENTS = 4096
 BLOCK_DOCUMENTS = 64
 #: Terms of the queries that are sent to all shards at once, about.
 TERMS_AT_ONCE = 1 << 21
@@ -65,11 +65,11 @@ class Shard:
         self.row = np.full(len(terms), -1)
         self.row[common] = np.arange(len(common))
         self.blocks = np.arange(0, len(doc_ids), BLOCK_DOCUMENTS)
-        dense = np.zeros((len(common), len(doc_ids)), np.float32)
+        # By block, common term and document in the block.
+        self.dense = np.zeros((len(self.blocks), len(common), BLOCK_DOCUMENTS), np.float32)
         spans = _ranges(starts[common], starts[common + 1])
-        dense[np.repeat(np.arange(len(common)), self.size[common]), documents[spans]] = weights[spans]
-        self.most = np.maximum.reduceat(dense, self.blocks, axis=1)
-        self.dense = [np.ascontiguousarray(dense[:, low : low + BLOCK_DOCUMENTS]) for low in self.blocks]
+        self.dense[documents[spans] // BLOCK_DOCUMENTS, np.repeat(np.arange(len(common)), self.size[common]), documents[spans] % BLOCK_DOCUMENTS] = weights[spans]
+        self.most = self.dense.max(axis=2).T
         #: Blocks that queries opened, and all that they could have.
         self.opened = self.held = 0
 
@@ -94,7 +94,7 @@ class Shard:
         for block, low in enumerate(self.blocks):
             some = np.flatnonzero(reached[:, block])
             if len(some):
-                scores[some, low : low + BLOCK_DOCUMENTS] += asked[some] @ self.dense[block]
+                scores[some, low : low + BLOCK_DOCUMENTS] += (asked[some] @ self.dense[block])[:, : n - low]
         self.opened, self.held = self.opened + reached.sum(), self.held + reached.size
         if n > k:
             first = np.flatnonzero(least == 0)
