@@ -36,8 +36,10 @@ TERMS_AT_ONCE = 1 << 21
 GROWTH = 8
 #: Terms that this share of a shard's documents have are common there.
 COMMON_SHARE = 1 / 32
-#: Queries that a shard answers together.
-QUERIES_TOGETHER = 64
+#: Terms of the queries that a shard answers together, about.
+TERMS_TOGETHER = 20_000
+#: Texts whose words are told apart at once, and hits whose exact scores are added up at once.
+TEXTS_TOGETHER = 256
 #: Sums of 32-bit weights are less than this share away from the exact score.
 ROUNDING = 5e-4
 #: Multiples of it, less their whole part, lie evenly between 0 and 1.
@@ -102,16 +104,20 @@ class Shard:
         own, documents = np.nonzero((scores >= least[:, None]) & (scores > 0))
         hits, chosen = [], np.zeros(len(self.terms))
         for query, some in zip(*_groups(own, documents)):
-            # Every shard adds up a document's terms in the same order: equal texts score the same.
-            low, high = self.own_starts[some], self.own_starts[some + 1]
             np.maximum.at(chosen, found[query], idf[query])
-            spans = _ranges(low, high)
-            exact = np.bincount(np.repeat(np.arange(len(some)), high - low), chosen[self.own_terms[spans]] * self.own_weights[spans])
+            exact = np.concatenate([self._exact(chosen, part) for part in np.array_split(some, 1 + len(some) // TEXTS_TOGETHER)])
             chosen[found[query]] = 0
             best = np.lexsort((self.doc_ids[some], -exact))[:k]
             hits.append((np.full(len(best), query), self.doc_ids[some[best]], exact[best]))
         return tuple(map(np.concatenate, zip(*hits))) if hits else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
 
+    def _exact(self, idf: np.ndarray, documents: np.ndarray) -> np.ndarray:
+        """The documents' scores. Every shard adds up a document's terms in the same order, so
+        that equal texts score the same."""
+        low, high = self.own_starts[documents], self.own_starts[documents + 1]
+        spans = _ranges(low, high)
+        return np.bincount(np.repeat(np.arange(len(documents)), high - low), idf[self.own_terms[spans]] * self.own_weights[spans], len(documents))
+
 
 def _groups(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """The distinct sorted keys, and the values of each."""
@@ -127,7 +133,8 @@ def _ranges(low: np.ndarray, high: np.ndarray) -> np.ndarray:
 
 def term_counts(texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
     """Each text's distinct term codes, and how often it has them."""
-    return [np.unique(codes, return_counts=True) for codes in word_codes(texts)]
+    parts = (texts[low : low + TEXTS_TOGETHER] for low in range(0, len(texts), TEXTS_TOGETHER))
+    return [np.unique(codes, return_counts=True) for part in parts for codes in word_codes(part)]
 
 
 def search(documents: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
@@ -204,6 +211,7 @@ def _answers(shards: DataFrame, asked: DataFrame, k: int) -> DataFrame:
     rows = asked.select("query_id", F.col("terms.term").alias("terms"), F.col("terms.idf").alias("idf")).toPandas()
     ids = rows["query_id"].to_numpy(np.int64)
     queries = shards.sparkSession.sparkContext.broadcast([(np.array(t, np.int64).view(np.uint64), np.array(w)) for t, w in zip(rows["terms"], rows["idf"])])
+    sizes = rows["terms"].map(len).to_numpy(np.int64)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     found, least, low, high = None, np.zeros(len(ids)), 0.0, 2 / max(2, shards.count())
     while low < 1:
@@ -216,8 +224,7 @@ def _answers(shards: DataFrame, asked: DataFrame, k: int) -> DataFrame:
                     distance = (place - np.arange(len(ids)) * GOLDEN) % 1
                     due = np.flatnonzero((distance >= low) & (distance < high))
                     shard = Shard(*(np.frombuffer(x, kind) for x, kind in zip(arrays, kinds))) if len(due) else None
-                    for first in range(0, len(due), QUERIES_TOGETHER):
-                        some = due[first : first + QUERIES_TOGETHER]
+                    for some in _groups(np.cumsum(sizes[due]) // TERMS_TOGETHER, due)[1]:
                         own, doc_ids, scores = shard.top([queries.value[i] for i in some], k, least[some])
                         yield pd.DataFrame({"query_id": ids[some[own]], "doc_id": doc_ids, "score": scores})
 
