@@ -85,6 +85,13 @@ def test_search_opens_only_blocks_that_can_matter():
     assert found[0] == 0 and shard.opened <= shard.held / 2
 
 
+def test_search_bounds_the_scores_of_short_queries():
+    queries = np.arange(0, 100_000, 2)
+    groups = search._together(np.ones(100_000, int), queries)
+    assert np.concatenate(groups).tolist() == queries.tolist()
+    assert max(map(len, groups)) * search.SHARD_DOCUMENTS * 4 <= 8 << 20
+
+
 def test_quality_rules_count_and_clean(documents):
     good = "This line reads well and says something of its own.\nAnother one follows here."
     menu = "Home | News | Sport | About"
