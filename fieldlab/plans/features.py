@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,6 +38,9 @@ from fieldlab.plans.activity import SAMPLE_RATE_HZ, subject_split
 from fieldlab.session import materialize, scratch_dir
 from fieldlab.sources.tables import read_table
 
+#: Windows whose features are computed at once: their statistics take far more memory than they do.
+WINDOWS_TOGETHER = 256
+
 
 def motion_samples(samples: DataFrame) -> DataFrame:
     """Per sample: body acceleration, gravity, body jerk, rotation and rotation
@@ -103,17 +106,15 @@ def gravity_angles(windows: DataFrame) -> DataFrame:
     )
 
 
-def _batch_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        signals = {
-            c: np.vstack([np.asarray(v, dtype=float) for v in pdf[c]]) for c in MOTION_COLUMNS
-        }
-        values = wf.feature_matrix(signals)
-        out = pdf.drop(columns=MOTION_COLUMNS).reset_index(drop=True)
-        out["features"] = list(values)
-        yield out
+def _batch_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for low in range(0, batch.num_rows, WINDOWS_TOGETHER):
+            some = batch.slice(low, WINDOWS_TOGETHER)
+            signals = {c: some[c].flatten().to_numpy(zero_copy_only=False).reshape(some.num_rows, -1) for c in MOTION_COLUMNS}
+            values = wf.feature_matrix(signals)
+            out = {c: some[c] for c in some.schema.names if c not in MOTION_COLUMNS}
+            starts = np.arange(0, values.size + 1, values.shape[1], dtype=np.int32)
+            yield pa.RecordBatch.from_pydict(out | {"features": pa.ListArray.from_arrays(starts, values.ravel())})
 
 
 def feature_vectors(windows: DataFrame) -> DataFrame:
@@ -121,7 +122,7 @@ def feature_vectors(windows: DataFrame) -> DataFrame:
     (undefined values 0), computed batch by batch on the executors."""
     kept = [f for f in windows.schema if f.name not in (*MOTION_COLUMNS, "window_no")]
     schema = T.StructType([*kept, T.StructField("features", T.ArrayType(T.DoubleType()))])
-    return windows.select(*(f.name for f in kept), *MOTION_COLUMNS).mapInPandas(_batch_features, schema)
+    return windows.select(*(f.name for f in kept), *MOTION_COLUMNS).mapInArrow(_batch_features, schema)
 
 
 def feature_names() -> list[str]:

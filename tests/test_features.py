@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from conftest import data_root
@@ -72,3 +73,15 @@ def test_gravity_angles_in_range(spark, sf01):
     for r in signals.window_gravity_angles(spark, sf01).collect():
         for v in r[2:]:
             assert v is None or 0.0 <= v <= np.pi
+
+
+def test_features_are_computed_for_few_windows_at_once():
+    n = 2 * features.WINDOWS_TOGETHER + 3
+    signals = {c: np.random.default_rng(i).normal(size=(n, 128)) for i, c in enumerate(wf.MOTION_COLUMNS)}
+    signals["body_x"][1, 5] = np.nan
+    windows = {c: pa.array([[None if np.isnan(x) else x for x in row] for row in m]) for c, m in signals.items()}
+    parts = list(features._batch_features(iter([pa.RecordBatch.from_pydict({"window_start": pa.array(range(n))} | windows)])))
+    assert max(p.num_rows for p in parts) <= features.WINDOWS_TOGETHER
+    assert [i for p in parts for i in p["window_start"].to_pylist()] == list(range(n))
+    got = np.vstack([np.array(p["features"].to_pylist()) for p in parts])
+    np.testing.assert_allclose(got, wf.feature_matrix(signals), rtol=1e-9, atol=1e-9)
