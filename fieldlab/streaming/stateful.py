@@ -41,9 +41,10 @@ _DEVICE_STATE = T.StructType(
     [
         T.StructField("next_block", T.LongType()),
         T.StructField("last_seq", T.LongType()),
-        T.StructField("seqs", T.ArrayType(T.LongType())),
-        T.StructField("ts_us", T.ArrayType(T.LongType())),
-        T.StructField("levels", T.ArrayType(T.DoubleType())),
+        # The waiting reads in order of seq, as 64-bit numbers.
+        T.StructField("seqs", T.BinaryType()),
+        T.StructField("ts_us", T.BinaryType()),
+        T.StructField("levels", T.BinaryType()),
         T.StructField("maximum", T.DoubleType()),
         T.StructField("hold_until_us", T.LongType()),
     ]
@@ -66,62 +67,43 @@ def _device_step(n: int, mode: str, floor: float, holdoff_us: int):
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         device = int(key[0])
         if state.exists:
-            next_block, last_seq, seqs, ts_us, levels, maximum, hold_until = state.get
-            seqs, ts_us, levels = list(seqs), list(ts_us), list(levels)
+            next_block, last_seq, *waiting, maximum, hold_until = state.get
         else:
-            next_block, last_seq, seqs, ts_us, levels, maximum, hold_until = 1, None, [], [], [], floor, None
-        for pdf in batches:
-            seqs.extend(pdf["seq"].tolist())
-            ts_us.extend(pdf["ts_us"].tolist())
-            levels.extend(pdf["level"].tolist())
-        pending = pd.DataFrame({"seq": seqs, "ts_us": ts_us, "level": levels}, dtype=object)
-        if len(pending):
-            pending = pending.astype({"seq": "int64", "ts_us": "int64", "level": "float64"})
-            if last_seq is not None:
-                pending = pending[pending["seq"] > last_seq]
-            pending = pending.drop_duplicates("seq").sort_values("seq").reset_index(drop=True)
-        out = []
-        if len(pending):
-            seq_all = pending["seq"].to_numpy(dtype=np.int64)
-            level_all = pending["level"].to_numpy(dtype=float)
-            ts_all = pending["ts_us"].to_numpy(dtype=np.int64)
-            ok = ~np.isnan(level_all)
-            v_seq, v_ts, v_level = seq_all[ok], ts_all[ok], level_all[ok]
-            blocks = len(v_seq) // n
-            tenth_seq = v_seq[n - 1:blocks * n:n]
-            tenth_ts = v_ts[n - 1:blocks * n:n]
-            # A block is final when every seq after the previous block's last
-            # one up to its own tenth read is present, however late the reads
-            # land; blocks become final in order, so each block is measured
-            # from the block before it.
-            covered = np.searchsorted(seq_all, tenth_seq, side="right")
-            prev_seq = np.concatenate([[last_seq if last_seq is not None else FIRST_SEQ - 1], tenth_seq[:-1]])
-            prev_covered = np.concatenate([[0], covered[:-1]])
-            final = (covered - prev_covered) == (tenth_seq - prev_seq)
-            count = int(np.argmin(final)) if not final.all() else blocks
-            means = v_level[: count * n].reshape(count, n).mean(axis=1) if count else np.zeros(0)
-            for j in range(count):
-                ts_last, mean = int(tenth_ts[j]), float(means[j])
-                if mode == "blocks":
-                    out.append((device, next_block + j, ts_last, mean))
-                elif hold_until is None or ts_last >= hold_until:
-                    if mean > maximum:
-                        out.append((device, next_block + j, ts_last, mean))
-                        maximum, hold_until = mean, ts_last + holdoff_us
-            if count:
-                last_seq = int(tenth_seq[count - 1])
-                next_block += count
-                pending = pending[pending["seq"] > last_seq].reset_index(drop=True)
-        state.update(
-            (
-                next_block, last_seq,
-                [int(s) for s in pending["seq"]] if len(pending) else [],
-                [int(t) for t in pending["ts_us"]] if len(pending) else [],
-                [float(v) for v in pending["level"]] if len(pending) else [],
-                float(maximum), hold_until,
-            )
-        )
-        yield pd.DataFrame(out, columns=["device_id", "block_no", "ts_us", "mean_level"])
+            next_block, last_seq, waiting, maximum, hold_until = 1, FIRST_SEQ - 1, [b"", b"", b""], floor, None
+        parts = [[np.frombuffer(w, kind) for w, kind in zip(waiting, (np.int64, np.int64, np.float64))]]
+        parts += [[pdf[c].to_numpy() for c in ("seq", "ts_us", "level")] for pdf in batches]
+        seq, ts, level = map(np.concatenate, zip(*parts))
+        seq, first = np.unique(seq, return_index=True)
+        if next_block > 1:  # what is older was delivered before
+            first, seq = first[seq > last_seq], seq[seq > last_seq]
+        ts, level = ts[first], level[first]
+        valid = np.flatnonzero(~np.isnan(level))
+        valid = valid[: len(valid) // n * n].reshape(-1, n)
+        tenth = valid[:, -1]
+        # A block is final when every seq after the previous block's last
+        # one up to its own tenth read is present, however late the reads
+        # land; blocks become final in order, so each block is measured
+        # from the block before it.
+        final = np.diff(tenth, prepend=-1) == np.diff(seq[tenth], prepend=last_seq)
+        count = len(final) if final.all() else int(np.argmin(final))
+        out = pd.DataFrame({
+            "device_id": device, "block_no": next_block + np.arange(count), "ts_us": ts[tenth[:count]], "mean_level": level[valid[:count]].mean(axis=1),
+        })
+        if count:
+            last_seq, next_block, left = int(seq[tenth[count - 1]]), next_block + count, int(tenth[count - 1]) + 1
+            seq, ts, level = seq[left:], ts[left:], level[left:]
+        if mode == "alerts":
+            alerts = []
+            block_ts, means = out["ts_us"].to_numpy(), out["mean_level"].to_numpy()
+            for low in range(0, count, 1024):
+                # The maximum never falls, so few later blocks are looked at one by one.
+                for i in low + np.flatnonzero(means[low : low + 1024] > maximum):
+                    if means[i] > maximum and (hold_until is None or block_ts[i] >= hold_until):
+                        alerts.append(i)
+                        maximum, hold_until = float(means[i]), int(block_ts[i]) + holdoff_us
+            out = out.iloc[alerts]
+        state.update((next_block, last_seq, seq.tobytes(), ts.tobytes(), level.tobytes(), float(maximum), hold_until))
+        yield out
 
     return step
 

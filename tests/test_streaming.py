@@ -7,6 +7,8 @@ import datetime as dt
 import random
 import tempfile
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from conftest import rows_of
@@ -77,6 +79,23 @@ def test_device_streams_equal_batch_after_restart(spark):
         assert rows_of(got.select(*want.columns).toPandas()) == rows_of(want.toPandas())
 
 
+def test_waiting_reads_of_a_device_are_kept_compactly():
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    # Made-up reads: the first one is missing until the end, so that all others wait.
+    n, state, step = 50_000, State(), stateful._device_step(10, "alerts", 0.0, 3_000_000)
+    reads = pd.DataFrame({"seq": np.arange(1, n + 1), "ts_us": np.arange(n) * 1_000_000, "level": np.arange(n) / n})
+    assert not sum(map(len, step((1,), iter([reads[n // 2 :], reads[1 : n // 2]]), state)))
+    assert sum(len(x) for x in state.get if isinstance(x, bytes)) == 24 * (n - 1)
+    alerts = pd.concat(step((1,), iter([reads[:1]]), state))
+    assert alerts["block_no"].tolist() == list(range(1, n // 10 + 1))
+    assert not any(len(x) for x in state.get if isinstance(x, bytes))
+
+
 def test_site_hours_close_on_time_and_late_reads_are_set_aside(spark):
     tmp, src, out, late, ckpt, late_ckpt = (_folder(f"{n}-") for n in ("hours", "src", "out", "late", "ck", "ck"))
     _tables(spark, tmp)
