@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -19,6 +20,7 @@ from fieldlab.llm.similarity_join import similar_documents
 from fieldlab.llm.toxicity import score_toxicity
 from fieldlab.llm.training import fold
 from fieldlab.llm.url_filter import judge_urls
+from fieldlab.session import ensure_checkpoint_dir
 
 ODD = ["", None, " \n ", "one", "One", "two words", "#" * 4000]
 
@@ -28,6 +30,14 @@ def sentences(seed: int, n: int) -> list[str]:
     return [" ".join(f"w{rng.randrange(400)}" for _ in range(rng.randrange(5, 120))) for _ in range(n)]
 
 
+def test_language_model_keeps_only_its_own_tables(spark, documents):
+    folder = ensure_checkpoint_dir(spark).removeprefix("file:")
+    tables = lambda: {f.name for f in Path(folder).iterdir()}
+    before = tables()
+    fit_language_model(documents(sentences(5, 20)).select("text"))
+    assert sorted(name.rsplit("-", 1)[0] for name in tables() - before) == ["followed", "gains"]
+
+
 @pytest.mark.parametrize("width, percent", [(3, 90), (5, 80), (1, 50)])
 def test_similar_documents_equal_brute_force(documents, width, percent):
     texts = sentences(1, 40) + ODD
