@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fieldlab.llm import language_model, search
+from fieldlab.llm import language_model, quality_classifier, search, similarity_join
 from fieldlab.llm.language_model import fit_language_model, pair_code, sampled_spelling, score_corpus, score_texts
 from fieldlab.llm.personal_data import KINDS, Field, added_spans, base_spans, find_personal_data, fit_field, masked, shape, written
 from fieldlab.llm.quality_classifier import classify_quality
@@ -20,7 +20,7 @@ from fieldlab.llm.similarity_join import similar_documents
 from fieldlab.llm.toxicity import score_toxicity
 from fieldlab.llm.training import fold
 from fieldlab.llm.url_filter import judge_urls
-from fieldlab.session import ensure_checkpoint_dir
+from fieldlab.session import ensure_checkpoint_dir, materialize
 
 ODD = ["", None, " \n ", "one", "One", "two words", "#" * 4000]
 
@@ -195,6 +195,21 @@ def test_quality_classifiers_learn_from_each_other_in_every_round(spark, documen
     assert max(abs(alone[i] - taught[i]) for i in alone) > 0.01
 
 
+def test_tasks_hold_few_texts_at_once(spark, documents, monkeypatch):
+    held = {}
+
+    def noted(df, name):
+        held[name] = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+        return materialize(df, name)
+
+    for module in (quality_classifier, similarity_join):
+        monkeypatch.setattr(module, "materialize", noted)
+    table = documents(sentences(4, 20))
+    classify_quality(table, spark.createDataFrame([], "doc_id long, quality int"))
+    similar_documents(table)
+    assert held["views"] <= 1000 and held["signatures"] <= 1000
+
+
 def test_urls_follow_the_longest_rule(spark):
     urls = ["http://A.example.COM/en/1?x=/", "https://www.example.com/en/2", "http://m.x.net/fr/9#a", "http://x.com", "no url", None, "http://x.org/en/"]
     rows = {r.page_id: r for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()}
