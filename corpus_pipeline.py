@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlab.llm.packing import pack_documents
-from fieldlab.llm.personal_data import find_personal_data, masked_column
+from fieldlab.llm.personal_data import find_personal_data
 from fieldlab.llm.quality_classifier import classify_quality
 from fieldlab.llm.quality_rules import apply_quality_rules
 from fieldlab.llm.similarity_join import similar_documents
@@ -45,7 +45,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a placeholder in the place of every piece of personal data."""
-    masked = find_personal_data(docs).withColumn("text", masked_column("text", "personal.spans"))
+    masked = find_personal_data(docs, mask=True).withColumn("text", F.col("personal.masked"))
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 

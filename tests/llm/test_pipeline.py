@@ -29,3 +29,10 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark, documents, tm
     own = encoder(read_ranks())
     for doc, text in ids.items():
         assert b"".join(p[2] for p in pieces if p[0] == doc) == own.encode([text])[0] + b"\1\0\0\0"
+
+
+def test_personal_data_is_found_and_masked_in_one_python_process(spark, documents):
+    # Made-up personal data.
+    docs = corpus_pipeline.mask_personal_data(spark, documents(["Mail jo.b@mail8.example.com now.", None, ""]), "")
+    assert docs._jdf.queryExecution().executedPlan().toString().count("EvalPython") == 1
+    assert [(r.text, r.n_chars) for r in docs.orderBy("doc_id").collect()] == [("Mail [email] now.", 17), (None, None), ("", 0)]
